@@ -99,6 +99,19 @@ def fill_causes(df: DataFrame) -> DataFrame:
     )
 
 
+def cause_fill_report(typed: DataFrame) -> DataFrame:
+    """Analysis rows with their causes after the fill and how many were filled (0 to 5)."""
+    cond = cause_fill_condition()
+    changed = [F.when(cond & F.col(c).isNull(), 1).otherwise(0) for c in CAUSES]
+    filled = sum(changed[1:], changed[0]).cast("long")
+    rows = typed.where(F.col("status") == "analysis")
+    return rows.select(
+        "row_id",
+        *[F.when(cond, F.coalesce(F.col(c), F.lit(0.0))).otherwise(F.col(c)).alias(c) for c in CAUSES],
+        filled.alias("filled"),
+    )
+
+
 def add_derived_columns(df: DataFrame) -> DataFrame:
     """The seven derived columns, computed from typed values after the cause fill."""
     return df.withColumns(

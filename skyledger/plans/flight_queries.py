@@ -12,10 +12,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import analytics, batch_reports, clean, reports, rollups, selection
+from ..operators import (
+    analytics,
+    batch_reports,
+    clean,
+    network,
+    reports,
+    risk_model,
+    rollups,
+    selection,
+    sketches,
+    store,
+)
 from ..operators.selection import Selection
 from ..schema import DEFAULT_MIN_ROUTE_VOLUME, NUMERIC_COLUMNS, TOP_ROUTES
-from ..sources import tables
+from ..sources import landing, tables
 from . import jobs
 
 CLEAN_COLUMNS = [
@@ -53,13 +64,35 @@ def rollup_of(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
 
 # ---------------------------------------------------------------- cleaning
 
+DROP_COLUMNS_SAMPLE = [
+    "row_id", "src_file", "src_line", "Year", "FlightDate", "Reporting_Airline", "Tail_Number",
+    "Flight_Number_Reporting_Airline", "Origin", "OriginCityName", "OriginState", "OriginStateName",
+    "Dest", "DestCityName", "DestState", "DestStateName", "CRSDepTime", "DepTimeBlk", "ArrTimeBlk",
+    "ArrDelay", "Cancelled", "Diverted", "DistanceGroup", "LateAircraftDelay",
+]
+COERCED_SAMPLE = [
+    "row_id", "Month", "DayOfWeek", "Flight_Number_Reporting_Airline", "CRSDepTime", "CRSArrTime",
+    "DepDelay", "ArrDelay", "ArrDel15", "Cancelled", "Diverted", "Distance", "CarrierDelay",
+    "WeatherDelay", "NASDelay", "SecurityDelay", "LateAircraftDelay",
+]
+MERGED_SAMPLE = [
+    "src_file", "src_line", "FlightDate", "Month", "DayOfWeek", "Reporting_Airline",
+    "Flight_Number_Reporting_Airline", "Tail_Number", "Origin", "OriginCityName", "OriginState",
+    "Dest", "DestCityName", "DestState", "CRSDepTime", "CRSArrTime", "DepDelay", "ArrDelay",
+    "ArrDel15", "Cancelled", "CancellationCode", "Diverted", "CarrierDelay", "WeatherDelay",
+    "NASDelay", "SecurityDelay", "LateAircraftDelay",
+]
+
+
 def drop_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean.drop_columns(tables.ontime_raw(spark, data_dir))
+    """Raw rows without the dropped columns; the named report columns, values unchanged."""
+    return clean.drop_columns(tables.ontime_raw(spark, data_dir)).select(*DROP_COLUMNS_SAMPLE)
 
 
 def coerce_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = tables.ontime_raw(spark, data_dir)
-    return clean.coerce_numeric(raw.select("row_id", *[c for c in NUMERIC_COLUMNS if c in raw.columns]))
+    typed = clean.coerce_numeric(raw.select("row_id", *[c for c in NUMERIC_COLUMNS if c in raw.columns]))
+    return typed.select(*COERCED_SAMPLE)
 
 
 def parse_flight_date(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,17 +108,8 @@ def flight_derived_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fill_causes(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw = tables.ontime_raw(spark, data_dir)
-    typed = clean.add_status(clean.coerce_numeric(clean.null_tokens(raw.select(
-        "row_id", "Cancelled", "Diverted", "ArrDel15", *clean.CAUSES))))
-    before = {c: F.col(c).isNull() for c in clean.CAUSES}
-    filled = typed.where(F.col("status") == "analysis").select(
-        "row_id", *clean.CAUSES,
-        sum((F.when(v, 1).otherwise(0) for v in before.values()), F.lit(0)).alias("_nulls"),
-    )
-    filled = clean.fill_causes(filled.withColumn("status", F.lit("analysis")))
-    after_nulls = sum((F.when(F.col(c).isNull(), 1).otherwise(0) for c in clean.CAUSES), F.lit(0))
-    return filled.select("row_id", *clean.CAUSES, (F.col("_nulls") - after_nulls).cast("long").alias("filled"))
+    raw = tables.ontime_raw(spark, data_dir).select("row_id", "Cancelled", "Diverted", "ArrDel15", *clean.CAUSES)
+    return clean.cause_fill_report(clean.add_status(clean.coerce_numeric(raw)))
 
 
 def clean_flights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -294,3 +318,135 @@ def request_top_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     return batch_reports.request_top_routes(
         stacked_rollups(spark, data_dir), tables.report_requests(spark, data_dir)
     )
+
+
+# ---------------------------------------------------------------- further analyses
+
+def cleaned_with(spark: SparkSession, data_dir: str, keep: list[str]) -> DataFrame:
+    """Cleaned rows that also carry some of the columns the cleaning drops."""
+    from ..schema import ALL_DROPPED
+
+    drop = [c for c in ALL_DROPPED if c not in keep]
+    return clean.keep_first(clean.type_flights(tables.ontime_raw(spark, data_dir), drop=drop))
+
+
+def cause_totals_by_airline(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.cause_totals_by_airline(analysis(spark, data_dir))
+
+
+def cancellation_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.cancellation_rates(cleaned(spark, data_dir))
+
+
+def weekend_delay_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.weekend_delay_rate(analysis(spark, data_dir))
+
+
+def arrival_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.arrival_hour_profile(analysis(spark, data_dir))
+
+
+def late_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.late_deliveries(tables.ontime_raw(spark, data_dir))
+
+
+def airline_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.airline_scorecard(cleaned(spark, data_dir))
+
+
+def airport_departure_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.airport_departure_delays(analysis(spark, data_dir))
+
+
+def aircraft_daily_rotation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.aircraft_daily_rotation(analysis(spark, data_dir))
+
+
+def delay_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.delay_histogram(analysis(spark, data_dir))
+
+
+def cancellation_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.cancellation_spikes(cleaned(spark, data_dir))
+
+
+def route_hour_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.route_hour_risk(rollup_rows(spark, data_dir))
+
+
+def taxi_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.taxi_times(analysis(spark, data_dir))
+
+
+def schedule_padding(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.schedule_padding(analysis(spark, data_dir))
+
+
+def distance_group_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    inputs = rollups.rollup_input(analysis(spark, data_dir), keep=["row_id", "DistanceGroup"])
+    return analytics.distance_group_delays(inputs)
+
+
+def cause_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.cause_by_hour(analysis(spark, data_dir))
+
+
+def weekly_delay_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.weekly_delay_trend(analysis(spark, data_dir))
+
+
+def diversion_airports(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = cleaned_with(spark, data_dir, ["Div1Airport", "DivReachedDest", "DivArrDelay"])
+    return analytics.diversion_airports(clean.class_rows(rows, "diverted"))
+
+
+def delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.delay_quantiles(analysis(spark, data_dir))
+
+
+def distinct_tails_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.distinct_tails_approx(cleaned(spark, data_dir))
+
+
+def heavy_routes_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.heavy_routes(rollup_rows(spark, data_dir))
+
+
+def airport_hub_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    return network.hub_rank(analysis(spark, data_dir))
+
+
+def delay_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train, store the model, write test predictions with their log loss; return predictions."""
+    return jobs.run_risk_model(spark, analysis(spark, data_dir))
+
+
+# ---------------------------------------------------------------- store and landing
+
+def rollup_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    return store.rollup_refresh(tables.store_listing(spark, data_dir))
+
+
+def store_listing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return store.store_listing_audit(tables.store_listing(spark, data_dir))
+
+
+def merge_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the landing files, write the merged table and return it."""
+    merged = landing.merge_extracts(tables.landing_lines(spark, data_dir))
+    return jobs.write_and_read(spark, merged, "merged").select(*MERGED_SAMPLE)
+
+
+def landing_file_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.landing_file_check(tables.landing_lines(spark, data_dir))
+
+
+def missing_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.missing_required_columns(tables.landing_lines(spark, data_dir))
+
+
+def incremental_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean ontime_raw into class tables, then upsert the landing batch into them."""
+    return jobs.incremental_clean_demo(
+        spark, tables.ontime_raw(spark, data_dir), tables.landing_lines(spark, data_dir)
+    )

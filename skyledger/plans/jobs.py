@@ -9,12 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import clean
-from ..schema import STATUSES
-from ..workspace import run_folder
+from ..operators import clean, risk_model
+from ..schema import FLIGHT_KEY, STATUSES
+from ..workspace import checkpoint_root, run_folder
 
 CSV_WRITE_OPTIONS = {
     "header": "true",
@@ -115,3 +115,82 @@ def export_clean_csv(
 def read_exported_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Exported CSV read back as text, every value exactly as written."""
     return spark.read.options(**CSV_READ_OPTIONS).csv(folder)
+
+
+# ---------------------------------------------------------------- incremental cleaning
+
+def _key_match(left: DataFrame, right: DataFrame) -> Column:
+    cond = left["status"] == right["status"]
+    for k in FLIGHT_KEY:
+        cond = cond & left[k].eqNullSafe(right[k])
+    return cond
+
+
+def write_class_load(typed_kept: DataFrame, tables_dir: str, load: str) -> None:
+    """Write one load's kept rows into the class tables, replacing only that load.
+
+    Partitions are (status, load) and overwritten dynamically, so running the same
+    load again after a stop replaces its partial output instead of duplicating it.
+    """
+    (typed_kept.withColumn("load", F.lit(load))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("status", "load").parquet(tables_dir))
+
+
+def read_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return spark.read.option("mergeSchema", "true").parquet(tables_dir)
+
+
+def upsert_clean_batch(
+    spark: SparkSession,
+    batch: DataFrame,
+    tables_dir: str,
+    load: str,
+    order: Sequence[str] = ("src_file", "src_line"),
+) -> None:
+    """Merge a batch of raw rows into written class tables, keeping the first copy per class.
+
+    A batch flight whose (status, key) is already kept by an earlier load is
+    dropped, even when its delays differ; existing rows never change.
+    """
+    typed = clean.keep_first(clean.type_flights(batch), order)
+    existing = read_loads(spark, tables_dir).where(F.col("load") != load).select("status", *FLIGHT_KEY)
+    fresh = typed.join(existing, _key_match(typed, existing), "left_anti")
+    write_class_load(fresh, tables_dir, load)
+
+
+def incremental_clean_demo(spark: SparkSession, raw: DataFrame, landing_lines: DataFrame) -> DataFrame:
+    """Clean ``raw`` as the first load, upsert the merged landing batch, return all kept rows."""
+    from ..sources import landing
+
+    out = run_folder(spark, "incremental")
+    tables_dir = f"{out}/flights"
+    write_class_load(clean.clean_flights(raw), tables_dir, "base")
+    upsert_clean_batch(spark, landing.merge_extracts(landing_lines), tables_dir, "landing")
+    return read_loads(spark, tables_dir).select(
+        "src_file", "src_line", "status", "FlightDate", "Reporting_Airline",
+        "Flight_Number_Reporting_Airline", "Origin", "Dest", "CRSDepTime", "ArrDelay", "ArrDel15",
+        "Route", "ScheduledDepHour", "DelayCauseTotal",
+    )
+
+
+# ---------------------------------------------------------------- delay-risk model
+
+def run_risk_model(spark: SparkSession, analysis: DataFrame, out: str | None = None,
+                   reg_param: float = 1e-3) -> DataFrame:
+    """Train on the earlier flights, store the model, write test predictions and log loss."""
+    out = out or run_folder(spark, "risk_model")
+    checkpoint_root(spark)
+    rows = risk_model.model_rows(analysis).checkpoint()
+    model = risk_model.train(rows, reg_param)
+    model.model.write().overwrite().save(f"{out}/model")
+    test = rows.where(F.col("is_test"))
+    model.predict(test).write.mode("overwrite").parquet(f"{out}/predictions")
+    predictions = spark.read.parquet(f"{out}/predictions")
+    achieved = risk_model.log_loss(predictions, test)
+    baseline = risk_model.log_loss(risk_model.baseline_predictions(rows), test)
+    spark.createDataFrame(
+        [(achieved, baseline, predictions.count())],
+        "log_loss double, baseline_log_loss double, test_rows long",
+    ).write.mode("overwrite").parquet(f"{out}/metrics")
+    return predictions
