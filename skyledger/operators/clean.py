@@ -195,7 +195,7 @@ def duplicate_flight_keys(raw: DataFrame, order_col: str = "row_id") -> DataFram
         .where(F.col("copies") >= 2)
         .withColumn(
             "delays_differ",
-            (F.col("_lo") != F.col("_hi"))
+            F.coalesce(F.col("_lo") != F.col("_hi"), F.lit(False))
             | ((F.col("_known") > 0) & (F.col("_known") < F.col("copies"))),
         )
         .drop("_lo", "_hi", "_known")
