@@ -29,3 +29,21 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job``, unique per call."""
     return f"{checkpoint_root(spark)}/skyledger/{job}/{uuid.uuid4().hex}"
+
+
+def _filesystem(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def is_committed(spark: SparkSession, folder: str) -> bool:
+    """True when a Spark write job into ``folder`` finished (its ``_SUCCESS`` marker exists)."""
+    fs, path = _filesystem(spark, f"{folder.rstrip('/')}/_SUCCESS")
+    return bool(fs.exists(path))
+
+
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder this process wrote itself earlier in the same run."""
+    fs, path = _filesystem(spark, folder)
+    fs.delete(path, True)
