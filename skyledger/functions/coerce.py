@@ -15,6 +15,10 @@ from ..schema import NULL_TOKENS
 # (or a point and fraction), optional exponent, surrounding white space allowed.
 DECIMAL_PATTERN = r"^\s*([+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?)\s*$"
 
+# The characters a decimal number may hold: digits, exponent marks, signs, the
+# point, and the white space the pattern above allows around it.
+DECIMAL_CHARACTERS = "0123456789eE+-. \t\n\x0b\f\r"
+
 # yyyy-MM-dd, exactly.
 ISO_DATE_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})$"
 
@@ -41,10 +45,14 @@ def to_number(c: str | Column) -> Column:
 
     ``0830`` and ``830`` both give 830 and ``100.0`` gives 100, while ``abc``,
     ``1d``, ``1_000``, ``--`` and ``08:30`` give null. No range check is made.
-    The regular expression gate rejects the suffixes and separators that a bare
-    cast would accept.
+
+    This is the numbers ``DECIMAL_PATTERN`` accepts. A cast alone would also
+    accept ``1d``, ``1f`` and ``Infinity``; a cast of text made only of
+    ``DECIMAL_CHARACTERS`` accepts exactly the pattern's numbers, and checking
+    the characters is cheaper than matching the pattern.
     """
-    return F.regexp_extract(_col(c).cast("string"), DECIMAL_PATTERN, 1).try_cast("double")
+    text = _col(c).cast("string")
+    return F.when(F.translate(text, DECIMAL_CHARACTERS, "") == "", text.try_cast("double"))
 
 
 def to_flight_date(c: str | Column) -> Column:

@@ -26,6 +26,7 @@ from ..functions import (
     to_flight_date,
     to_number,
 )
+from .partitioning import spread_narrow
 from ..schema import (
     ALL_DROPPED,
     CAUSES,
@@ -130,7 +131,7 @@ def add_derived_columns(df: DataFrame) -> DataFrame:
 def type_flights(raw: DataFrame, drop: Sequence[str] = ALL_DROPPED) -> DataFrame:
     """Every raw row typed, classified, cause-filled and derived; repeats still present."""
     require_columns(raw)
-    df = drop_columns(raw, drop)
+    df = spread_narrow(drop_columns(raw, drop))
     # Typed fields need no token check: no token parses as a number or a date.
     df = null_tokens(df, exclude=LINEAGE_COLUMNS + NUMERIC_COLUMNS + ["FlightDate"])
     df = coerce_numeric(df)
@@ -210,6 +211,7 @@ def coercion_failures(raw: DataFrame, order_col: str = "row_id") -> DataFrame:
     """
     checks = [("FlightDate", to_flight_date)] + [(c, to_number) for c in NUMERIC_COLUMNS]
     checks = [(c, fn) for c, fn in checks if c in raw.columns]
+    raw = spread_narrow(raw.select(order_col, *[c for c, _ in checks]))
     failures = []
     for name, fn in checks:
         text = F.col(name).cast("string")

@@ -1,16 +1,19 @@
 """Airport network ranking: a flight-weighted random walk (PageRank) by power iteration.
 
 The edge table (directed airport pairs with flight counts) is built once by one
-aggregation. Each iteration joins the score table with the transition table and
-sums contributions per destination. The mass of airports without departures is
-spread evenly; that mass and the convergence check are one small aggregate per
-iteration, and every iteration's scores are checkpointed to the session's
-checkpoint folder so the lineage never grows.
+aggregation. Each step joins the score table with the transition table, sums
+contributions per destination and spreads the mass of airports without
+departures evenly. Every step is one Spark job: its scores are checkpointed to
+the session's checkpoint folder (so the lineage never grows), and the step's L1
+change and the new dangling mass are observed while that checkpoint is written,
+so no separate job checks convergence.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import uuid
+
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from ..workspace import checkpoint_root
@@ -42,7 +45,11 @@ def hub_rank(
     tolerance: float = 1e-10,
     max_iterations: int = 200,
 ) -> DataFrame:
-    """Score and rank of every airport; scores sum to 1."""
+    """Score and rank of every airport; scores sum to 1.
+
+    Iterates until the L1 change of one step falls below ``tolerance`` or
+    ``max_iterations`` steps have run.
+    """
     spark = analysis.sparkSession
     checkpoint_root(spark)
     nodes, transitions = transition_table(analysis)
@@ -53,21 +60,24 @@ def hub_rank(
         return spark.createDataFrame([], "airport string, score double, rank long")
     teleport = (1.0 - damping) / n
     scores = nodes.withColumn("score", F.lit(1.0 / n)).checkpoint()
-    dangling_mass = scores.where("dangling").agg(F.sum("score")).first()[0] or 0.0
+    dangling_mass = nodes.where("dangling").count() / n
     for _ in range(max_iterations):
         contrib = scores.join(transitions, scores["node"] == transitions["src"]).groupBy("dst").agg(
             F.sum(F.col("score") * F.col("p")).alias("c")
         )
-        new = nodes.join(contrib, nodes["node"] == contrib["dst"], "left").select(
+        new = scores.join(contrib, scores["node"] == contrib["dst"], "left").select(
             "node", "dangling",
             (F.lit(teleport) + F.lit(damping) * (F.coalesce(F.col("c"), F.lit(0.0)) + F.lit(dangling_mass / n)))
             .alias("score"),
-        ).checkpoint()
-        change = new.alias("a").join(scores.alias("b"), "node").agg(
-            F.sum(F.abs(F.col("a.score") - F.col("b.score"))).alias("delta"),
-            F.sum(F.when(F.col("a.dangling"), F.col("a.score"))).alias("dangling"),
-        ).first()
-        scores = new
+            scores["score"].alias("prev"),
+        )
+        step = Observation(f"hub_rank_step_{uuid.uuid4().hex}")
+        scores = new.observe(
+            step,
+            F.sum(F.abs(F.col("score") - F.col("prev"))).alias("delta"),
+            F.sum(F.when(F.col("dangling"), F.col("score"))).alias("dangling"),
+        ).select("node", "dangling", "score").checkpoint()
+        change = step.get
         dangling_mass = change["dangling"] or 0.0
         if change["delta"] is not None and change["delta"] < tolerance:
             break

@@ -1,0 +1,20 @@
+"""Partition-count helpers for inputs that arrive narrower than the cluster.
+
+A Parquet file written as one row group is read by a single task, however many
+cores the cluster has. The cleaning types some forty text columns per row, so a
+narrow scan would run all of that work on one core. Spreading such an input
+round-robin over the cluster's cores costs one small shuffle; an input large
+enough to matter already has more scan partitions than cores and is left alone.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_narrow(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """``df`` over at least ``min_partitions`` partitions (default: the cluster's cores)."""
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

@@ -158,10 +158,11 @@ def finish_report(
         "label": F.when(F.col("result") == "hour", hour_label("ScheduledDepHour"))
         .when(F.col("result") == "month", month_label("Month")),
     })
-    routes = rank_routes(with_ratios.where(is_route), by=[*by, "result"], k=k)
-    others = with_ratios.where(~is_route).withColumn("rank", F.lit(None).cast("long"))
-    ranked = routes.unionByName(others)
-    return ranked.select(*by, *REPORT_COLUMNS)
+    # One window over all parts, ranking only the route rows: splitting the parts
+    # and unioning them back would plan their whole input twice.
+    w = Window.partitionBy(*by, "result").orderBy(*risk_order())
+    ranked = with_ratios.withColumn("rank", F.when(is_route, F.row_number().over(w).cast("long")))
+    return ranked.where(~is_route | (F.col("rank") <= k)).select(*by, *REPORT_COLUMNS)
 
 
 def delay_report(

@@ -7,7 +7,7 @@ or a plain count, so none of them needs a group's rows in one place.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import ratio, whole_number
@@ -52,12 +52,14 @@ def heavy_routes(inputs: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Routes carrying at least ``min_share`` of all rows, with their counts and shares.
 
     Counting per route is one partially aggregated shuffle whose size is bounded
-    by the number of distinct routes; the total comes from that same aggregate as
-    a scalar subquery, so the flights are read once. Counts are exact, which
-    meets any approximate-count tolerance.
+    by the number of distinct routes; the total is a window sum over that small
+    aggregate (one task over one row per route), so the flights are read once.
+    A scalar subquery for the total would plan the flights a second time. Counts
+    are exact, which meets any approximate-count tolerance.
     """
     per_route = inputs.groupBy("Route").agg(F.count(F.lit(1)).alias("flights_est"))
-    total = per_route.agg(F.sum("flights_est")).scalar()
-    return per_route.where(F.col("flights_est") >= F.lit(min_share) * total).select(
-        "Route", "flights_est", ratio(F.col("flights_est"), total).alias("share")
+    total = F.sum("flights_est").over(Window.partitionBy())
+    with_total = per_route.withColumn("_total", total)
+    return with_total.where(F.col("flights_est") >= F.lit(min_share) * F.col("_total")).select(
+        "Route", "flights_est", ratio(F.col("flights_est"), F.col("_total")).alias("share")
     )

@@ -218,7 +218,9 @@ def merge_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rollup_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
-    inputs = rollup_rows(spark, data_dir)
+    # The rollup input is stored once, so the cleaning is not planned again for
+    # each of the check's reads of it.
+    inputs = jobs.write_and_read(spark, rollup_rows(spark, data_dir), "rollup_input")
     return rollups.rollup_consistency(rollups.build_rollups(inputs), inputs)
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -184,8 +185,11 @@ def run_risk_model(spark: SparkSession, analysis: DataFrame, out: str | None = N
     rows = risk_model.model_rows(analysis).checkpoint()
     model = risk_model.train(rows, reg_param)
     model.model.write().overwrite().save(f"{out}/model")
+    # Score with the stored model: it is what later scoring jobs load, and unlike
+    # the freshly fitted one it holds no training summary tied to this session.
+    stored = risk_model.RiskModel(PipelineModel.load(f"{out}/model"), model.columns)
     test = rows.where(F.col("is_test"))
-    model.predict(test).write.mode("overwrite").parquet(f"{out}/predictions")
+    stored.predict(test).write.mode("overwrite").parquet(f"{out}/predictions")
     predictions = spark.read.parquet(f"{out}/predictions")
     achieved = risk_model.log_loss(predictions, test)
     baseline = risk_model.log_loss(risk_model.baseline_predictions(rows), test)
