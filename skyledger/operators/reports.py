@@ -133,7 +133,15 @@ def report_rows(stacked: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         F.when(kind == "state", F.col("OriginState")).alias("OriginState"),
         "flights", "delayed_flights", "arr_delay_total", "dep_delay_total",
     )
-    return keyed.groupBy(*by, "result", "Route", "ScheduledDepHour", "Month", "OriginState").agg(
+    return sum_parts(keyed, by)
+
+
+PART_KEY = ["result", "Route", "ScheduledDepHour", "Month", "OriginState"]
+
+
+def sum_parts(parts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Sum answer-part rows that share ``by`` and the part key (sums of sums stay exact)."""
+    return parts.groupBy(*by, *PART_KEY).agg(
         _sum_long("flights"),
         F.sum("delayed_flights").alias("delayed_flights"),
         F.sum("arr_delay_total").alias("arr_delay_total"),
