@@ -81,6 +81,7 @@ def hub_rank(
         dangling_mass = change["dangling"] or 0.0
         if change["delta"] is not None and change["delta"] < tolerance:
             break
+    # One row per airport: a global order over a table bounded by the airport count.
     order = Window.orderBy(F.col("score").desc(), F.col("node").asc())
     return scores.select(
         F.col("node").alias("airport"), "score", F.row_number().over(order).cast("long").alias("rank")

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -28,8 +29,9 @@ from ..operators import clean, rollups
 from ..schema import FLIGHT_KEY
 from .storage import KeyedTotals, batch_name, read_or_empty, write_batch_partition
 
-# Most distinct keys of one micro-batch that are broadcast to probe the stored keys.
-MAX_BROADCAST_KEYS = 2_000_000
+# Most keys of one micro-batch broadcast to probe the stored keys: a key row
+# (class and six key fields) is about 100 bytes, so at most about 25 MB.
+MAX_BROADCAST_KEYS = 250_000
 # Most distinct flight dates of a batch pushed into the scan of the stored keys.
 MAX_PUSHED_DATES = 5_000
 
@@ -101,9 +103,8 @@ class FlightStream:
             stored = stored.where(cond)
         return stored.select("status", *FLIGHT_KEY)
 
-    def _fresh_rows(self, batch: DataFrame, load: str) -> DataFrame:
-        spark = batch.sparkSession
-        typed = clean.keep_first(clean.type_flights(batch), self.order)
+    def _fresh_rows(self, typed: DataFrame, load: str) -> DataFrame:
+        spark = typed.sparkSession
         keys = typed.select("status", *FLIGHT_KEY)
         stored = self._stored_keys(spark, typed, load)
         if keys.limit(MAX_BROADCAST_KEYS + 1).count() <= MAX_BROADCAST_KEYS:
@@ -119,8 +120,14 @@ class FlightStream:
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         load = batch_name(batch_id)
-        fresh = self._fresh_rows(batch, load)
-        write_batch_partition(fresh.sortWithinPartitions("FlightDate"), self.class_folder, ["status", "load"])
+        # The typed batch feeds the date list, the key count, the key probe and the
+        # write; it is kept for this batch only (recomputed from the source if lost).
+        typed = clean.keep_first(clean.type_flights(batch), self.order).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            fresh = self._fresh_rows(typed, load)
+            write_batch_partition(fresh.sortWithinPartitions("FlightDate"), self.class_folder, ["status", "load"])
+        finally:
+            typed.unpersist()
         if not self.totals:
             return
         written = spark.read.parquet(self.class_folder).where(

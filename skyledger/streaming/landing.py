@@ -18,8 +18,9 @@ from pyspark.sql.streaming import StreamingQuery
 from ..sources import landing
 from .storage import batch_name, read_or_empty, write_batch_partition
 
-# Most ingested file names broadcast to filter a batch; beyond it a shuffle join.
-MAX_BROADCAST_FILES = 1_000_000
+# Most ingested file names broadcast to filter a batch (a name is well under
+# 100 bytes, so at most about 20 MB); beyond it a shuffle join.
+MAX_BROADCAST_FILES = 200_000
 
 
 class LandingIngest:
