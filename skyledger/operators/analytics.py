@@ -172,17 +172,28 @@ def aircraft_daily_rotation(analysis: DataFrame) -> DataFrame:
 
     Legs are ordered by scheduled departure, then row id. Runs of consecutive
     delayed legs are numbered by a running count of on-time legs (gaps and
-    islands), so the whole computation is one shuffle on (tail, day): the two
-    aggregations after the window reuse its partitioning.
+    islands). The running count is a two-level prefix sum, so no (tail, day)
+    group is ever sorted whole in one task, even when a placeholder tail number
+    is shared by a large part of all flights: rows are counted within their
+    (tail, day, scheduled time) and offset by the on-time legs of earlier times,
+    taken from a small table of at most one row per scheduled time of a day.
     """
     legs = analysis.where(
         F.col("Tail_Number").isNotNull() & F.col("FlightDate").isNotNull() & F.col("CRSDepTime").isNotNull()
     ).select("Tail_Number", "FlightDate", "CRSDepTime", "row_id", "Origin", "Dest", "ArrDel15",
              "LateAircraftDelay")
     delayed = F.col("ArrDel15") == 1
-    order = Window.partitionBy("Tail_Number", "FlightDate").orderBy("CRSDepTime", "row_id")
-    marked = legs.withColumn(
-        "_island", F.sum(F.when(delayed, 0).otherwise(1)).over(order)
+    on_time = F.when(delayed, 0).otherwise(1)
+    slot = ["Tail_Number", "FlightDate", "CRSDepTime"]
+    within_slot = Window.partitionBy(*slot).orderBy("row_id")
+    local = legs.withColumn("_local", F.sum(on_time).over(within_slot))
+    per_slot = legs.groupBy(*slot).agg(F.sum(on_time).alias("_slot_on_time"))
+    earlier = Window.partitionBy("Tail_Number", "FlightDate").orderBy("CRSDepTime")
+    offsets = per_slot.select(
+        *slot, (F.sum("_slot_on_time").over(earlier) - F.col("_slot_on_time")).alias("_offset")
+    )
+    marked = local.join(offsets, slot).withColumn(
+        "_island", F.col("_offset") + F.col("_local")
     ).withColumn("_pos", F.struct("CRSDepTime", "row_id"))
     islands = marked.groupBy("Tail_Number", "FlightDate", "_island").agg(
         F.count(F.lit(1)).alias("_legs"),
