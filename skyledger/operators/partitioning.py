@@ -14,7 +14,12 @@ from pyspark.sql import DataFrame
 
 def spread_narrow(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     """``df`` over at least ``min_partitions`` partitions (default: the cluster's cores)."""
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) leave partitioning to the server.
+        return df
+    if current >= target:
         return df
     return df.repartition(target)
