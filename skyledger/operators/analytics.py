@@ -167,6 +167,14 @@ def airport_departure_delays(analysis: DataFrame) -> DataFrame:
     return per_airport.withColumn("state_rank", F.row_number().over(w).cast("long"))
 
 
+def rotation_legs(analysis: DataFrame) -> DataFrame:
+    """The legs the rotation reads: flights with a tail number, a date and a scheduled time."""
+    return analysis.where(
+        F.col("Tail_Number").isNotNull() & F.col("FlightDate").isNotNull() & F.col("CRSDepTime").isNotNull()
+    ).select("Tail_Number", "FlightDate", "CRSDepTime", "row_id", "Origin", "Dest", "ArrDel15",
+             "LateAircraftDelay")
+
+
 def aircraft_daily_rotation(analysis: DataFrame) -> DataFrame:
     """Per aircraft and day: legs, delayed legs, first origin, last destination, longest delay run.
 
@@ -177,11 +185,10 @@ def aircraft_daily_rotation(analysis: DataFrame) -> DataFrame:
     is shared by a large part of all flights: rows are counted within their
     (tail, day, scheduled time) and offset by the on-time legs of earlier times,
     taken from a small table of at most one row per scheduled time of a day.
+    Both levels read the legs, so pass stored legs (``rotation_legs`` written
+    once) when the input is an expensive plan.
     """
-    legs = analysis.where(
-        F.col("Tail_Number").isNotNull() & F.col("FlightDate").isNotNull() & F.col("CRSDepTime").isNotNull()
-    ).select("Tail_Number", "FlightDate", "CRSDepTime", "row_id", "Origin", "Dest", "ArrDel15",
-             "LateAircraftDelay")
+    legs = rotation_legs(analysis)
     delayed = F.col("ArrDel15") == 1
     on_time = F.when(delayed, 0).otherwise(1)
     slot = ["Tail_Number", "FlightDate", "CRSDepTime"]

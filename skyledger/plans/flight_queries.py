@@ -361,7 +361,10 @@ def airport_departure_delays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def aircraft_daily_rotation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analytics.aircraft_daily_rotation(analysis(spark, data_dir))
+    # The legs are stored once, so the two levels of the running count do not
+    # each clean the raw rows.
+    legs = jobs.write_and_read(spark, analytics.rotation_legs(analysis(spark, data_dir)), "rotation_legs")
+    return analytics.aircraft_daily_rotation(legs)
 
 
 def delay_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
