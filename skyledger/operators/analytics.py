@@ -43,6 +43,46 @@ def cause_totals_by_airline(analysis: DataFrame) -> DataFrame:
     )
 
 
+# Delay causes and the short names used for their minute and share columns.
+CAUSE_NAMES = {
+    "CarrierDelay": "carrier",
+    "WeatherDelay": "weather",
+    "NASDelay": "nas",
+    "SecurityDelay": "security",
+    "LateAircraftDelay": "late_aircraft",
+}
+
+
+def route_delay_cause_mix(analysis: DataFrame) -> DataFrame:
+    """Per route, the minutes of each delay cause over its late flights and each cause's share.
+
+    Late flights are analysis flights with ``ArrDel15 = 1``. A missing cause
+    counts as 0 minutes. ``main_cause`` is the cause with the most minutes (ties
+    go to the earlier cause in the order carrier, weather, nas, security,
+    late_aircraft) and is null when a route's late flights carry no cause
+    minutes, as are the shares. One partially aggregated shuffle on the route.
+    """
+    late = analysis.where(F.col("Route").isNotNull() & (F.col("ArrDel15") == 1))
+    per_route = late.groupBy("Route").agg(
+        F.count(F.lit(1)).alias("delayed_flights"),
+        *[F.coalesce(F.sum(c), F.lit(0.0)).alias(f"{n}_minutes") for c, n in CAUSE_NAMES.items()],
+    )
+    minutes = [F.col(f"{n}_minutes") for n in CAUSE_NAMES.values()]
+    total = minutes[0]
+    for m in minutes[1:]:
+        total = total + m
+    with_total = per_route.withColumn("cause_minutes", total)
+    top = F.greatest(*minutes)
+    main = None
+    for n, m in zip(CAUSE_NAMES.values(), minutes):
+        main = F.when(m == top, F.lit(n)) if main is None else main.when(m == top, F.lit(n))
+    return with_total.select(
+        "Route", "delayed_flights", *[f"{n}_minutes" for n in CAUSE_NAMES.values()], "cause_minutes",
+        *[ratio(f"{n}_minutes", "cause_minutes").alias(f"{n}_share") for n in CAUSE_NAMES.values()],
+        F.when(F.col("cause_minutes") > 0, main).alias("main_cause"),
+    )
+
+
 def cancellation_rates(cleaned: DataFrame) -> DataFrame:
     """Cancellation and diversion rates per airline and month, cancellations by reason code."""
     status = F.col("status")

@@ -336,6 +336,10 @@ def cause_totals_by_airline(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.cause_totals_by_airline(analysis(spark, data_dir))
 
 
+def route_delay_cause_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.route_delay_cause_mix(analysis(spark, data_dir))
+
+
 def cancellation_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.cancellation_rates(cleaned(spark, data_dir))
 

@@ -494,6 +494,35 @@ SELECT coalesce(Reporting_Airline, 'Unknown') AS Reporting_Airline, count(*) AS
 FROM analysis GROUP BY 1
 """)
 
+ROUTE_DELAY_CAUSE_MIX_SQL = _with(CLEANED_CTE, """,
+r AS (
+  SELECT Route, count(*) AS delayed_flights,
+    coalesce(sum(CarrierDelay), 0) AS carrier_minutes, coalesce(sum(WeatherDelay), 0) AS weather_minutes,
+    coalesce(sum(NASDelay), 0) AS nas_minutes, coalesce(sum(SecurityDelay), 0) AS security_minutes,
+    coalesce(sum(LateAircraftDelay), 0) AS late_aircraft_minutes
+  FROM analysis WHERE Route IS NOT NULL AND ArrDel15 = 1 GROUP BY Route
+),
+t AS (
+  SELECT *, carrier_minutes + weather_minutes + nas_minutes + security_minutes + late_aircraft_minutes
+    AS cause_minutes,
+    greatest(carrier_minutes, weather_minutes, nas_minutes, security_minutes, late_aircraft_minutes) AS top
+  FROM r
+)
+SELECT Route, delayed_flights, carrier_minutes, weather_minutes, nas_minutes, security_minutes,
+  late_aircraft_minutes, cause_minutes,
+  CASE WHEN cause_minutes <> 0 THEN carrier_minutes / cause_minutes END AS carrier_share,
+  CASE WHEN cause_minutes <> 0 THEN weather_minutes / cause_minutes END AS weather_share,
+  CASE WHEN cause_minutes <> 0 THEN nas_minutes / cause_minutes END AS nas_share,
+  CASE WHEN cause_minutes <> 0 THEN security_minutes / cause_minutes END AS security_share,
+  CASE WHEN cause_minutes <> 0 THEN late_aircraft_minutes / cause_minutes END AS late_aircraft_share,
+  CASE WHEN cause_minutes > 0 THEN
+    CASE WHEN carrier_minutes = top THEN 'carrier' WHEN weather_minutes = top THEN 'weather'
+         WHEN nas_minutes = top THEN 'nas' WHEN security_minutes = top THEN 'security'
+         ELSE 'late_aircraft' END
+  END AS main_cause
+FROM t
+""")
+
 CANCELLATION_RATES_SQL = _with(CLEANED_CTE, """,
 c AS (
   SELECT coalesce(Reporting_Airline, 'Unknown') AS Reporting_Airline,
@@ -766,6 +795,7 @@ REFERENCE_SQL: dict[str, str] = {
     "request_reports": REQUEST_REPORTS_SQL,
     "request_top_routes": REQUEST_TOP_ROUTES_SQL,
     "cause_totals_by_airline": CAUSE_TOTALS_BY_AIRLINE_SQL,
+    "route_delay_cause_mix": ROUTE_DELAY_CAUSE_MIX_SQL,
     "cancellation_rates": CANCELLATION_RATES_SQL,
     "weekend_delay_rate": WEEKEND_DELAY_RATE_SQL,
     "arrival_hour_profile": ARRIVAL_HOUR_PROFILE_SQL,
