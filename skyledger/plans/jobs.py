@@ -58,7 +58,11 @@ def run_clean_job(
         kept_obs,
         *[F.count_if(F.col("status") == s).alias(f"{s}_rows") for s in STATUSES],
     )
-    kept.write.mode("overwrite").partitionBy("status").parquet(f"{out}/flights")
+    # The partitioned write sorts each task's rows by status anyway; the date as a
+    # second key gives row groups tight date ranges for later date filters.
+    kept.sortWithinPartitions("status", "FlightDate").write.mode("overwrite").partitionBy("status").parquet(
+        f"{out}/flights"
+    )
     if side_outputs:
         counts = {**read.get, **kept_obs.get}
         audit = spark.createDataFrame(
