@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
 from . import quality_rules as rules
-from . import simhash_dedup
+from . import decontamination, mixing, sharding, simhash_dedup
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,3 +22,24 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate component of every document."""
     return simhash_dedup.near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document that stand inside benchmark windows, and a digest of the items found."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = decontamination.find_benchmark_passages(docs, read_table(spark, data_dir, "benchmark"), keep_text=False)
+    items = F.col("benchmark_items")
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size(items).cast("long").alias("n_items"),
+        F.sha2(F.array_join(items, ",").cast("binary"), 256).alias("items_sha256"), "contaminated",
+    )
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words the weighted mix takes from every document, beside its source's size and target."""
+    return mixing.words_taken(read_table(spark, data_dir, "documents"))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the shard it belongs to."""
+    return sharding.assign_shards(read_table(spark, data_dir, "documents"))

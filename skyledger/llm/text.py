@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..workspace import checkpoint_root
 
@@ -37,3 +38,23 @@ def stored(df: DataFrame) -> DataFrame:
     """``df`` computed once and kept in the session's shared checkpoint folder."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint()
+
+
+def add_columns(
+    df: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], list[pa.Array]]], fields: str, drop: tuple[str, ...] = ()
+) -> DataFrame:
+    """``df`` without ``drop``, with new columns computed from each Arrow batch of its rows.
+
+    ``make`` runs once in every task and returns the function of a batch; ``fields`` describes
+    the new columns in order. Input columns with their names are replaced.
+    """
+    added = StructType.fromDDL(fields)
+    keep = [k for k, name in enumerate(df.columns) if name not in {*added.names, *drop}]
+    schema = StructType([df.schema.fields[k] for k in keep] + added.fields)
+
+    def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compute = make()
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([*(batch.column(k) for k in keep), *compute(batch)], schema.names)
+
+    return df.mapInArrow(mapped, schema)
