@@ -153,7 +153,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, block_words
         drawn = spark.createDataFrame([], "source_no int, block long, pass int, shard long, slot long")
     else:
         drawn = _draw_slots(spark, table[["source_size", "target", "blocks"]].astype(float), seed)
-    pieces = cut.join(drawn, ["source_no", "block"]).drop("source_no", "block")
+    # The drawn slots come from a few rows but are as many as the blocks: never broadcast them.
+    pieces = cut.join(drawn.hint("merge"), ["source_no", "block"]).drop("source_no", "block")
     return by_source(sizes), pieces
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
 from . import quality_rules as rules
-from . import decontamination, mixing, sharding, simhash_dedup
+from . import decontamination, line_dedup, mixing, sharding, simhash_dedup
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,3 +43,10 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the shard it belongs to."""
     return sharding.assign_shards(read_table(spark, data_dir, "documents"))
+
+
+def shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of every document, how many of them other documents keep instead, and a digest of the rest."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    cleaned = line_dedup.drop_shared_lines(docs)
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
