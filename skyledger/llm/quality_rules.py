@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .text import SPACES, split_words
+from .text import SPACES, once, split_words
 
 SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
@@ -40,15 +40,6 @@ def _count(text: Column, characters: str) -> Column:
     return F.length(text) - F.length(F.translate(text, characters, ""))
 
 
-def _once(value: Column) -> Column:
-    """``value``, computed in the step that names it.
-
-    The optimiser copies a deterministic expression into every filter above it, here into
-    functions that run per word. It leaves one alone that depends on the row's number.
-    """
-    return F.when(F.monotonically_increasing_id() >= 0, value)
-
-
 def _placed_windows(words: Column) -> Column:
     """Hash and start of every three-word window, in order of the hash; ``words`` is a plain column."""
     starts = F.slice(words, F.lit(1), F.greatest(F.size(words) - 2, F.lit(0)))
@@ -91,23 +82,23 @@ def apply_quality_rules(docs: DataFrame, max_loss: float = MAX_LOSS) -> DataFram
     has_word = lambda line: F.trim(line, F.lit(SPACES)) != ""
     chars = lambda lines: F.length(F.translate(F.array_join(lines, ""), SPACES, "")).cast("long")
 
-    parts = docs.withColumns({"_words": _once(split_words(F.col("text"))), "_lines": _once(F.split(text, "\n", -1))})
+    parts = docs.withColumns({"_words": once(split_words(F.col("text"))), "_lines": once(F.split(text, "\n", -1))})
     parts = parts.withColumns({
         "n_words": F.size("_words").cast("long"),
         "word_chars": F.length(F.array_join("_words", "")).cast("long"),
         "n_symbols": _count(text, SYMBOLS).cast("long"),
         "_worded": F.filter("_lines", has_word),
-        "_windows": _once(_placed_windows(F.col("_words"))),
-        "_good": _once(F.filter("_lines", lambda x: ~(has_word(x) & line_fails(x)))),
+        "_windows": once(_placed_windows(F.col("_words"))),
+        "_good": once(F.filter("_lines", lambda x: ~(has_word(x) & line_fails(x)))),
     })
     parts = parts.withColumns({
         "n_dup_lines": (F.size("_worded") - F.size(F.array_distinct("_worded"))).cast("long"),
-        "_at": _once(_repeated_starts(F.col("_windows"))),
+        "_at": once(_repeated_starts(F.col("_windows"))),
         "lines_removed": (F.size("_lines") - F.size("_good")).cast("long"),
         "clean_text": F.array_join("_good", "\n"),
         "kept_share": F.when(F.col("word_chars") > 0, chars(F.col("_good")) / F.col("word_chars")).otherwise(0.0),
     })
-    parts = parts.withColumn("n_repeat_words", _once(_covered_words(F.col("_at"))))
+    parts = parts.withColumn("n_repeat_words", once(_covered_words(F.col("_at"))))
     parts = parts.withColumn(
         "base_failed",
         (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
 from . import quality_rules as rules
-from . import decontamination, line_dedup, mixing, sharding, simhash_dedup
+from . import decontamination, license_scan, line_dedup, mixing, sharding, simhash_dedup
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,3 +50,17 @@ def shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     cleaned = line_dedup.drop_shared_lines(docs)
     return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places of fixed licence phrases and all licence labels of every document."""
+    found = license_scan.scan_licenses(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    places = F.col("phrase_places")
+    labels = F.transform(places, lambda p: p["label"])
+    joined = lambda names: F.array_join(F.array_sort(F.array_distinct(names)), ",")
+    return found.select(
+        "doc_id", "n_words", F.size(places).cast("long").alias("n_base"),
+        F.array_min(F.transform(places, lambda p: p["at"])).alias("first_word"),
+        F.array_max(F.transform(places, lambda p: p["at"])).alias("last_word"),
+        joined(labels).alias("base_labels"), joined(F.concat(labels, F.col("detections"))).alias("labels"), "score",
+    )

@@ -28,6 +28,15 @@ def split_words(text: Column) -> Column:
     return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, SPACE_RUN))
 
 
+def once(value: Column) -> Column:
+    """``value``, computed in the step that names it.
+
+    The optimiser copies a deterministic expression into every filter above it, here into
+    functions that run per word or line. It leaves one alone that depends on the row's number.
+    """
+    return F.when(F.monotonically_increasing_id() >= 0, value)
+
+
 def text_bytes(column: pa.Array) -> Iterator[bytes]:
     """UTF-8 bytes of each text of an Arrow column, one at a time; null gives no bytes."""
     for value in column.cast(pa.large_binary() if pa.types.is_large_string(column.type) else pa.binary()):
