@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
 from . import quality_rules as rules
-from . import decontamination, license_scan, line_dedup, mixing, sharding, simhash_dedup
+from . import decontamination, html_extraction, license_scan, line_dedup, mixing, sharding, simhash_dedup
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,3 +64,9 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_max(F.transform(places, lambda p: p["at"])).alias("last_word"),
         joined(labels).alias("base_labels"), joined(F.concat(labels, F.col("detections"))).alias("labels"), "score",
     )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = html_extraction.extract_main_text(read_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))
