@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
 from . import quality_rules as rules
-from . import decontamination, html_extraction, license_scan, line_dedup, mixing, sharding, simhash_dedup
+from . import decontamination, html_extraction, license_scan, line_dedup, mixing, sharding, simhash_dedup, toxicity
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,3 +70,12 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every web page."""
     pages = html_extraction.extract_main_text(read_table(spark, data_dir, "pages").select("page_id", "url", "html"))
     return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chances of low quality and of toxic language for every document, and the verdict on the latter."""
+    docs, labels = read_table(spark, data_dir, "documents").select("doc_id", "text"), read_table(spark, data_dir, "labels")
+    labels = labels.select("doc_id", (1 - F.col("quality")).alias("low_quality"), "toxic")
+    categories = ("low_quality", "toxic")
+    scored = toxicity.predict_toxicity(docs, *toxicity.train_chain(docs, labels, categories), categories)
+    return scored.select("doc_id", "p_low_quality", "p_toxic", (F.col("p_toxic") >= 0.5).alias("toxic"))
