@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
 from . import quality_rules as rules
-from . import decontamination, html_extraction, license_scan, line_dedup, mixing, sharding, simhash_dedup, toxicity
+from . import context_mixing, decontamination, html_extraction, license_scan, line_dedup, mixing, sharding, simhash_dedup, toxicity
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,3 +79,9 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     categories = ("low_quality", "toxic")
     scored = toxicity.predict_toxicity(docs, *toxicity.train_chain(docs, labels, categories), categories)
     return scored.select("doc_id", "p_low_quality", "p_toxic", (F.col("p_toxic") >= 0.5).alias("toxic"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probabilities of every document; a seventh of the documents, by a hash of the id, is held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    return context_mixing.score_documents(read_table(spark, data_dir, "documents"), held_out)
