@@ -133,23 +133,28 @@ def train_model(texts: DataFrame) -> dict:
     sent = texts.sparkSession.sparkContext.broadcast(code)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(2 * OFFSETS[-1], np.float32)
+        # Both counts of a slot share one number, the ones in its upper half, to be read at once.
+        counts, low, prior = np.zeros(OFFSETS[-1], np.uint64), np.uint64(0xFFFFFFFF), np.float32(PRIOR)
         weights, corrections, total = np.full((4, 3), 0.4), np.zeros(2 * 256 * STEPS), 0
         for data, starts in _pieces(t for batch in batches for t in text_bytes(batch.column(0))):
             node, bit, slots, _ = decisions(data, starts, sent.value)
-            pairs = counts.reshape(-1, 2)
-            odds = [np.log((p[:, 1] + np.float32(PRIOR)) / (p[:, 0] + np.float32(PRIOR))) for p in (pairs[s] for s in slots)]
+            seen = [counts[s] for s in slots]
+            odds = [np.log(((v >> np.uint64(32)).astype(np.float32) + prior) / ((v & low).astype(np.float32) + prior)) for v in seen]
             score, gate = mixed(odds, weights.astype(np.float32))
             error = bit - 1 / (1 + np.exp(-score))
             size = np.bincount(gate, minlength=4) + 1000
             for k in range(3):
                 weights[:, k] += RATE * np.bincount(gate, error * odds[k], 4) / size
             np.add.at(corrections, 2 * correction_cell(node, score) + bit, 1.0)
+            one = np.where(bit, np.uint64(1 << 32), np.uint64(1))
             for s in slots:
-                np.add.at(counts, 2 * s + bit, np.float32(1))
+                np.add.at(counts, s, one)
             total += len(bit)
         state = np.concatenate((weights.ravel() * total, [total], corrections))
-        rows = [(-1, state.tobytes())] + [(k // BLOCK, part.astype(np.float64).tobytes()) for k in range(0, len(counts), BLOCK) if (part := counts[k : k + BLOCK]).any()]
+        rows = [(-1, state.tobytes())]
+        for k in range(0, len(counts), BLOCK):
+            if (part := counts[k : k + BLOCK]).any():
+                rows.append((k // BLOCK, np.column_stack((part & low, part >> np.uint64(32))).astype(np.float32).tobytes()))
         for block, values in rows:
             yield pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([values], pa.binary())], ["block", "counts"])
 
@@ -157,7 +162,7 @@ def train_model(texts: DataFrame) -> dict:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for block, values in zip(batch.column(0).to_pylist(), batch.column(1)):
-                part = np.frombuffer(values.as_py(), np.float64)
+                part = np.frombuffer(values.as_py(), np.float64 if block < 0 else np.float32).astype(np.float64)
                 sums[block] = sums[block] + part if block in sums else part
         for block, part in sums.items():
             if block >= 0:
@@ -173,7 +178,7 @@ def train_model(texts: DataFrame) -> dict:
         if row["block"] < 0:
             state = np.frombuffer(bytes(row["counts"]))
         else:
-            first = row["block"] * BLOCK // 2
+            first = row["block"] * BLOCK
             values = np.frombuffer(bytes(row["counts"]), np.float32)
             odds[first : first + len(values)] = values
     centre = np.tile(1 / (1 + np.exp(-(np.arange(STEPS) + 0.5) * 16 / STEPS + 8)), 256)
