@@ -84,5 +84,5 @@ def month_label(c: str | Column) -> Column:
     """Short English month name for 1..12; null for any other value."""
     pairs = []
     for number, label in MONTH_LABELS.items():
-        pairs += [F.lit(number), F.lit(label)]
-    return F.try_element_at(F.create_map(*pairs), _col(c).cast("int"))
+        pairs += [F.lit(number).cast("long"), F.lit(label)]
+    return F.try_element_at(F.create_map(*pairs), _col(c).try_cast("long"))

@@ -108,25 +108,12 @@ def cancellation_rates(cleaned: DataFrame) -> DataFrame:
 
 
 def weekend_delay_rate(analysis: DataFrame) -> DataFrame:
-    """Delay rate on weekend versus weekday flights for each airline."""
-    weekend = F.col("IsWeekend") == 1
-    late = _zero("ArrDel15")
+    """Delay rate of each airline on weekends (``IsWeekend`` 1) and on weekdays (0)."""
     return (
-        analysis.select(_airline(), "IsWeekend", "ArrDel15")
-        .groupBy("Reporting_Airline")
-        .agg(
-            F.count_if(~weekend).alias("weekday_flights"),
-            F.sum(F.when(~weekend, late).otherwise(0.0)).alias("weekday_delayed"),
-            F.count_if(weekend).alias("weekend_flights"),
-            F.sum(F.when(weekend, late).otherwise(0.0)).alias("weekend_delayed"),
-        )
-        .withColumns({
-            "weekday_delay_rate": ratio("weekday_delayed", "weekday_flights"),
-            "weekend_delay_rate": ratio("weekend_delayed", "weekend_flights"),
-        })
-        .withColumn("weekend_minus_weekday", F.col("weekend_delay_rate") - F.col("weekday_delay_rate"))
-        .select("Reporting_Airline", "weekday_flights", "weekday_delayed", "weekday_delay_rate",
-                "weekend_flights", "weekend_delayed", "weekend_delay_rate", "weekend_minus_weekday")
+        analysis.select(_airline(), F.col("IsWeekend").cast("long").alias("IsWeekend"), "ArrDel15")
+        .groupBy("Reporting_Airline", "IsWeekend")
+        .agg(F.count(F.lit(1)).alias("flights"), F.sum(_zero("ArrDel15")).alias("delayed_flights"))
+        .withColumn("delay_rate", ratio("delayed_flights", "flights"))
     )
 
 
@@ -310,21 +297,19 @@ def route_hour_risk(inputs: DataFrame, min_flights: int = 100) -> DataFrame:
 
 
 def taxi_times(analysis: DataFrame) -> DataFrame:
-    """Average taxi-out time per origin airport and taxi-in time per destination airport.
+    """Taxi-out time of each origin airport (side ``out``) and taxi-in time of each destination (``in``).
 
     Each flight contributes one departure and one arrival; both are emitted by
-    one narrow explode and grouped by airport in a single aggregation.
+    one narrow explode and grouped in a single aggregation. Flights without a
+    time count as flights only.
     """
     sides = analysis.select(F.explode(F.array(
         F.struct(F.col("Origin").alias("airport"), F.lit("out").alias("side"), F.col("TaxiOut").alias("minutes")),
         F.struct(F.col("Dest").alias("airport"), F.lit("in").alias("side"), F.col("TaxiIn").alias("minutes")),
-    )).alias("s")).select("s.*").where(F.col("airport").isNotNull() & F.col("minutes").isNotNull())
-    out, inn = F.col("side") == "out", F.col("side") == "in"
-    return sides.groupBy("airport").agg(
-        F.count_if(out).alias("departures"),
-        F.avg(F.when(out, F.col("minutes"))).alias("avg_taxi_out"),
-        F.count_if(inn).alias("arrivals"),
-        F.avg(F.when(inn, F.col("minutes"))).alias("avg_taxi_in"),
+    )).alias("s")).select("s.*").where(F.col("airport").isNotNull())
+    return sides.groupBy("airport", "side").agg(
+        F.count(F.lit(1)).alias("flights"), F.count("minutes").alias("timed"),
+        F.avg("minutes").alias("avg_minutes"), F.max("minutes").alias("max_minutes"),
     )
 
 
@@ -371,13 +356,15 @@ def cause_by_hour(analysis: DataFrame) -> DataFrame:
 
 
 def weekly_delay_trend(analysis: DataFrame) -> DataFrame:
-    """Weekly delay rate per airline; weeks start on Monday and carry their year."""
+    """Weekly delay rate and average arrival delay per airline; weeks start on Monday."""
+    week = F.to_date(F.date_trunc("week", F.col("FlightDate"))).alias("week_start")
     return (
         analysis.where(F.col("FlightDate").isNotNull())
-        .select(_airline(), F.to_date(F.date_trunc("week", F.col("FlightDate"))).alias("week_start"), "ArrDel15")
+        .select(_airline(), week, "ArrDel15", "ArrDelay")
         .groupBy("Reporting_Airline", "week_start")
-        .agg(F.count(F.lit(1)).alias("flights"), F.sum(_zero("ArrDel15")).alias("delayed_flights"))
-        .withColumn("delay_rate", ratio("delayed_flights", "flights"))
+        .agg(F.count(F.lit(1)).alias("flights"), F.sum(_zero("ArrDel15")).alias("_late"), F.sum(_zero("ArrDelay")).alias("_arr"))
+        .select("Reporting_Airline", "week_start", "flights",
+                ratio("_late", "flights").alias("delay_rate"), ratio("_arr", "flights").alias("avg_arr_delay"))
     )
 
 

@@ -26,7 +26,6 @@ from ..functions import (
     to_flight_date,
     to_number,
 )
-from .partitioning import spread_narrow
 from ..schema import (
     ALL_DROPPED,
     CAUSES,
@@ -74,11 +73,12 @@ def parse_flight_date(df: DataFrame, column: str = "FlightDate") -> DataFrame:
     return df.withColumn(column, to_flight_date(column))
 
 
-def status_expr() -> Column:
+def status_expr(cancelled: str | Column = "Cancelled", diverted: str | Column = "Diverted") -> Column:
     """Flight class: cancelled beats diverted; a flag counts only when it equals 1."""
+    cancelled, diverted = (F.col(c) if isinstance(c, str) else c for c in (cancelled, diverted))
     return (
-        F.when(F.col("Cancelled") == 1, F.lit("cancelled"))
-        .when(F.col("Diverted") == 1, F.lit("diverted"))
+        F.when(cancelled == 1, F.lit("cancelled"))
+        .when(diverted == 1, F.lit("diverted"))
         .otherwise(F.lit("analysis"))
     )
 
@@ -131,7 +131,7 @@ def add_derived_columns(df: DataFrame) -> DataFrame:
 def type_flights(raw: DataFrame, drop: Sequence[str] = ALL_DROPPED) -> DataFrame:
     """Every raw row typed, classified, cause-filled and derived; repeats still present."""
     require_columns(raw)
-    df = spread_narrow(drop_columns(raw, drop))
+    df = drop_columns(raw, drop)
     # Typed fields need no token check: no token parses as a number or a date.
     df = null_tokens(df, exclude=LINEAGE_COLUMNS + NUMERIC_COLUMNS + ["FlightDate"])
     df = coerce_numeric(df)
@@ -153,8 +153,17 @@ def keep_first(
 
 
 def clean_flights(raw: DataFrame, order: Sequence[str | Column] = ("row_id",)) -> DataFrame:
-    """The cleaned flight rows of all three classes, with ``status``; repeats dropped."""
-    return keep_first(type_flights(raw), order)
+    """The cleaned flight rows of all three classes, with ``status``; repeats dropped.
+
+    Only the flight key and the two class flags are typed before the shuffle that drops repeats;
+    the other fields are typed after it, on rows that are kept and evenly spread.
+    """
+    require_columns(raw)
+    typed = {c: to_flight_date(c) if c == "FlightDate" else to_number(c) if c in NUMERIC_COLUMNS else null_if_token(c) for c in FLIGHT_KEY}
+    keys = {f"_key_{c}": value for c, value in typed.items()}
+    keys["_key_status"] = status_expr(to_number("Cancelled"), to_number("Diverted"))
+    first = keep_first(drop_columns(raw).withColumns(keys), order, key=list(keys), by=())
+    return type_flights(first.drop(*keys))
 
 
 def class_rows(cleaned: DataFrame, status: str) -> DataFrame:
@@ -211,7 +220,7 @@ def coercion_failures(raw: DataFrame, order_col: str = "row_id") -> DataFrame:
     """
     checks = [("FlightDate", to_flight_date)] + [(c, to_number) for c in NUMERIC_COLUMNS]
     checks = [(c, fn) for c, fn in checks if c in raw.columns]
-    raw = spread_narrow(raw.select(order_col, *[c for c, _ in checks]))
+    raw = raw.select(order_col, *[c for c, _ in checks])
     failures = []
     for name, fn in checks:
         text = F.col(name).cast("string")

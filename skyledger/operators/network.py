@@ -21,21 +21,22 @@ from ..workspace import checkpoint_root
 DAMPING = 0.85
 
 
-def transition_table(analysis: DataFrame) -> tuple[DataFrame, DataFrame]:
+def airport_pairs(analysis: DataFrame) -> DataFrame:
+    """Flights ``w`` of every directed airport pair ``src``, ``dst``."""
+    known = analysis.where(F.col("Origin").isNotNull() & F.col("Dest").isNotNull())
+    return known.groupBy(F.col("Origin").alias("src"), F.col("Dest").alias("dst")).agg(F.count(F.lit(1)).alias("w"))
+
+
+def transition_table(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(nodes with a dangling flag, transitions ``src -> dst`` with probability ``p``)."""
-    pairs = analysis.where(F.col("Origin").isNotNull() & F.col("Dest").isNotNull()).select(
-        F.col("Origin").alias("src"), F.col("Dest").alias("dst")
-    )
-    weights = pairs.where(F.col("src") != F.col("dst")).groupBy("src", "dst").agg(
-        F.count(F.lit(1)).alias("w")
-    )
+    weights = pairs.where(F.col("src") != F.col("dst"))
     out_w = Window.partitionBy("src")
     transitions = weights.select("src", "dst", (F.col("w") / F.sum("w").over(out_w)).alias("p"))
-    airports = pairs.select(F.col("src").alias("node")).union(pairs.select(F.col("dst").alias("node"))).distinct()
-    has_out = weights.select(F.col("src").alias("node")).distinct().withColumn("_out", F.lit(True))
-    nodes = airports.join(has_out, "node", "left").select(
-        "node", F.col("_out").isNull().alias("dangling")
-    )
+    ends = F.explode(F.array(
+        F.struct(F.col("src").alias("node"), (F.col("src") != F.col("dst")).alias("leaves")),
+        F.struct(F.col("dst").alias("node"), F.lit(False).alias("leaves")),
+    )).alias("end")
+    nodes = pairs.select(ends).groupBy("end.node").agg((~F.max("end.leaves")).alias("dangling"))
     return nodes, transitions
 
 
@@ -47,12 +48,12 @@ def hub_rank(
 ) -> DataFrame:
     """Score and rank of every airport; scores sum to 1.
 
-    Iterates until the L1 change of one step falls below ``tolerance`` or
-    ``max_iterations`` steps have run.
+    Iterates until the L1 change of one step falls below ``tolerance``, and
+    fails if ``max_iterations`` steps do not get there.
     """
     spark = analysis.sparkSession
     checkpoint_root(spark)
-    nodes, transitions = transition_table(analysis)
+    nodes, transitions = transition_table(airport_pairs(analysis).checkpoint())
     nodes = nodes.checkpoint()
     transitions = transitions.checkpoint()
     n = nodes.count()
@@ -81,6 +82,8 @@ def hub_rank(
         dangling_mass = change["dangling"] or 0.0
         if change["delta"] is not None and change["delta"] < tolerance:
             break
+    else:
+        raise RuntimeError(f"the airport scores did not settle in {max_iterations} steps")
     # One row per airport: a global order over a table bounded by the airport count.
     order = Window.orderBy(F.col("score").desc(), F.col("node").asc())
     return scores.select(

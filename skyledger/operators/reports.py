@@ -71,9 +71,11 @@ def top_routes(
     return rank_routes(eligible, k=k).select("rank", *ROUTE_COLUMNS)
 
 
-def display_order() -> list[Column]:
-    """Bar-chart order: lowest delay rate first, busier route first on ties."""
-    return [F.col("delay_rate").asc_nulls_first(), F.col("flights").desc(), F.col("Route").asc()]
+def with_display_order(top: DataFrame) -> DataFrame:
+    """Top routes in bar-chart order: lowest delay rate first, busier route first on ties."""
+    order = Window.orderBy(F.col("delay_rate").asc_nulls_first(), F.col("flights").desc(), F.col("Route").asc())
+    placed = top.select(F.row_number().over(order).cast("long").alias("display_order"), *top.columns)
+    return placed.orderBy("display_order")
 
 
 def hour_profile(hour_rollup: DataFrame, selection: Selection = Selection()) -> DataFrame:
@@ -166,11 +168,12 @@ def finish_report(
         "label": F.when(F.col("result") == "hour", hour_label("ScheduledDepHour"))
         .when(F.col("result") == "month", month_label("Month")),
     })
-    # One window over all parts, ranking only the route rows: splitting the parts
-    # and unioning them back would plan their whole input twice.
-    w = Window.partitionBy(*by, "result").orderBy(*risk_order())
-    ranked = with_ratios.withColumn("rank", F.when(is_route, F.row_number().over(w).cast("long")))
-    return ranked.where(~is_route | (F.col("rank") <= k)).select(*by, *REPORT_COLUMNS)
+    # One window over all parts: the keys of the other parts are null on route rows, so the routes
+    # of a selection are ranked together and every other row is first in a group of its own. The
+    # plain bound on the row number then lets Spark cut each group before the shuffle.
+    w = Window.partitionBy(*by, "result", "ScheduledDepHour", "Month", "OriginState").orderBy(*risk_order())
+    first = with_ratios.withColumn("_place", F.row_number().over(w)).where(F.col("_place") <= k)
+    return first.withColumn("rank", F.when(is_route, F.col("_place").cast("long"))).select(*by, *REPORT_COLUMNS)
 
 
 def delay_report(
@@ -232,10 +235,7 @@ def state_profile_per_month(state_rollup: DataFrame) -> DataFrame:
     return (
         state_rollup.groupBy("Month", "OriginState")
         .agg(_sum_long("flights"), F.sum("dep_delay_total").alias("dep_delay_total"))
-        .withColumns({
-            "avg_dep_delay": ratio("dep_delay_total", "flights"),
-            "month_label": month_label("Month"),
-        })
+        .withColumn("avg_dep_delay", ratio("dep_delay_total", "flights"))
     )
 
 

@@ -52,8 +52,8 @@ def rollup_input(analysis: DataFrame, keep: Sequence[str] = ("row_id",)) -> Data
     )
 
 
-def build_rollups(inputs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """All four rollups, stacked, from rollup input rows in one aggregation.
+def build_rollups(inputs: DataFrame, by: Sequence[str] = (), kinds: Sequence[str] = ROLLUP_KINDS) -> DataFrame:
+    """The rollups of ``kinds`` (all four by default), stacked, from rollup input rows in one aggregation.
 
     ``by`` adds leading grouping columns to every set, which builds the rollups
     of several loads side by side (see :func:`merge_rollups`).
@@ -61,8 +61,9 @@ def build_rollups(inputs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     by = list(by)
     rows = inputs.where(F.col("Month").isNotNull())
     seg = by + SEGMENT
+    sets = [seg + own for own, wanted in ((["Route"], {"route"}), (["ScheduledDepHour"], {"hour"}), ([], {"month", "state"})) if wanted & set(kinds)]
     grouped = rows.groupingSets(
-        [seg + ["Route"], seg + ["ScheduledDepHour"], seg],
+        sets,
         *seg, "Route", "ScheduledDepHour",
     ).agg(
         F.grouping_id().alias("_set"),
@@ -73,12 +74,12 @@ def build_rollups(inputs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
     # _set 1: segment + route, 2: segment + hour, 3: segment alone (month and state).
     grouped = grouped.where(~((F.col("_set") == 2) & F.col("ScheduledDepHour").isNull()))
-    kinds = (
+    owned = (
         F.when(F.col("_set") == 1, F.array(F.lit("route")))
         .when(F.col("_set") == 2, F.array(F.lit("hour")))
-        .otherwise(F.array(F.lit("month"), F.lit("state")))
+        .otherwise(F.array(*[F.lit(k) for k in ("month", "state") if k in kinds]))
     )
-    stacked = grouped.withColumn("rollup", F.explode(kinds))
+    stacked = grouped.withColumn("rollup", F.explode(owned))
     return stacked.select(*by, *[_stacked_column(c) for c in STACKED_COLUMNS])
 
 

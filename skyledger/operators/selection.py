@@ -9,7 +9,7 @@ not read as everything. Matching is exact and case-sensitive.
 from __future__ import annotations
 
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,13 +45,14 @@ class Selection:
     origin_states: tuple | None = None
     dest_states: tuple | None = None
 
+    def __post_init__(self):
+        for field in fields(self):
+            values = normalize_values(getattr(self, field.name))
+            object.__setattr__(self, field.name, None if values is None else tuple(values))
+
     @classmethod
     def of(cls, airlines=None, months=None, origin_states=None, dest_states=None) -> "Selection":
-        def norm(v):
-            n = normalize_values(v)
-            return tuple(n) if n is not None else None
-
-        return cls(norm(airlines), norm(months), norm(origin_states), norm(dest_states))
+        return cls(airlines, months, origin_states, dest_states)
 
     def lists(self) -> dict[str, tuple | None]:
         return {
@@ -117,11 +118,3 @@ def request_popularity(requests: DataFrame) -> DataFrame:
         F.min("requested_at").alias("first_at"),
         F.max("requested_at").alias("last_at"),
     ).select("first_request_id", *keys, "requests", "first_at", "last_at")
-
-
-def segment_columns() -> list[str]:
-    return list(SEGMENT)
-
-
-def as_list(values: Iterable | None) -> list | None:
-    return None if values is None else list(values)

@@ -2,13 +2,12 @@
 
 A data set is fresh when all four rollups exist and the oldest of them is at or
 after the newest source file. Freshness is all or nothing: one stale or missing
-rollup rebuilds all four. Listings may come from a listing table or from the
-``binaryFile`` source over a real store folder (:func:`list_store`).
+rollup rebuilds all four.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..schema import ROLLUP_KINDS
@@ -44,69 +43,30 @@ def rollup_refresh(listing: DataFrame) -> DataFrame:
 
 
 def store_listing_audit(listing: DataFrame) -> DataFrame:
-    """The problems of each stored data set, one row per problem and subject.
+    """The problems of each stored data set, one row per problem.
 
-    Problems: ``listed_twice`` (a path listed more than once), ``unknown_role``,
-    ``no_source`` (a data set without source files), ``missing_rollup`` and
-    ``stale_rollup`` (a rollup file older than the newest source).
+    ``duplicate``: a file listed again with the same values under a higher ``file_id``. Among the
+    other rows: ``unknown_role``, and ``stale_rollup`` for a rollup file older than the newest
+    source of its data set. Per data set: ``no_source`` and ``missing_rollup``.
     """
-    twice = listing.groupBy("dataset", "path").agg(F.count(F.lit(1)).alias("listings")).where(
-        F.col("listings") > 1
-    ).select("dataset", F.lit("listed_twice").alias("problem"), F.col("path").alias("subject"), "listings")
-    unknown = unique_files(listing).where(~F.col("role").isin(ROLES)).select(
-        "dataset", F.lit("unknown_role").alias("problem"), F.col("path").alias("subject"),
-        F.lit(None).cast("long").alias("listings"),
+    values = Window.partitionBy("dataset", "path", "role", "size_bytes", "modified_at").orderBy("file_id")
+    numbered = listing.withColumn("_copy", F.row_number().over(values))
+    per_set = rollup_refresh(listing).select("dataset", "newest_source_at")
+    files = numbered.join(per_set, "dataset")
+    is_rollup = F.col("role").isin(ROLLUP_KINDS)
+    issue = (
+        F.when(F.col("_copy") > 1, "duplicate")
+        .when(~F.coalesce(F.col("role").isin(ROLES), F.lit(False)), "unknown_role")
+        .when(is_rollup & (F.col("modified_at") < F.col("newest_source_at")), "stale_rollup")
     )
-    decisions = rollup_refresh(listing)
-    no_source = decisions.where(F.col("newest_source_at").isNull()).select(
-        "dataset", F.lit("no_source").alias("problem"), F.lit(None).cast("string").alias("subject"),
-        F.lit(None).cast("long").alias("listings"),
+    found = files.select("dataset", issue.alias("issue"), "role", "file_id", "path").where("issue IS NOT NULL")
+    whole_set = [F.lit(None).cast("long").alias("file_id"), F.lit(None).cast("string").alias("path")]
+    no_source = per_set.where(F.col("newest_source_at").isNull()).select(
+        "dataset", F.lit("no_source").alias("issue"), F.lit(None).cast("string").alias("role"), *whole_set
     )
-    present = unique_files(listing).where(F.col("role").isin(ROLLUP_KINDS)).select("dataset", "role").distinct()
-    expected = decisions.select("dataset", F.explode(F.array(*[F.lit(k) for k in ROLLUP_KINDS])).alias("role"))
+    present = listing.where(is_rollup).select("dataset", "role").distinct()
+    expected = per_set.select("dataset", F.explode(F.array(*[F.lit(k) for k in ROLLUP_KINDS])).alias("role"))
     missing = expected.join(present, ["dataset", "role"], "left_anti").select(
-        "dataset", F.lit("missing_rollup").alias("problem"), F.col("role").alias("subject"),
-        F.lit(None).cast("long").alias("listings"),
+        "dataset", F.lit("missing_rollup").alias("issue"), "role", *whole_set
     )
-    stale = unique_files(listing).where(F.col("role").isin(ROLLUP_KINDS)).join(
-        decisions.select("dataset", "newest_source_at"), "dataset"
-    ).where(F.col("modified_at") < F.col("newest_source_at")).select(
-        "dataset", F.lit("stale_rollup").alias("problem"), F.col("path").alias("subject"),
-        F.lit(None).cast("long").alias("listings"),
-    )
-    return twice.unionByName(unknown).unionByName(no_source).unionByName(missing).unionByName(stale)
-
-
-def list_store(spark: SparkSession, store_root: str) -> DataFrame:
-    """List a store folder laid out as ``<dataset>/flights_clean/*.parquet`` and
-    ``<dataset>/rollups/<kind>/*.parquet`` with the ``binaryFile`` source.
-
-    Only file metadata is read (the content column is never selected), so the
-    listing costs one pass over the file index, not over the data.
-    """
-    root = store_root.rstrip("/")
-    files = (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.parquet")
-        .load(root)
-        .select("path", "length", "modificationTime")
-    )
-    rel = F.regexp_replace(F.col("path"), r"^.*?" + _escape(root.split("://")[-1]) + "/", "")
-    dataset = F.regexp_extract(rel, r"^([^/]+)/", 1)
-    kind = F.regexp_extract(rel, r"^[^/]+/rollups/([^/]+)/", 1)
-    role = F.when(F.regexp_extract(rel, r"^[^/]+/(flights_clean)/", 1) != "", F.lit("source")).when(
-        kind != "", kind
-    ).otherwise(F.lit("other"))
-    return files.select(
-        F.xxhash64("path").alias("file_id"),
-        dataset.alias("dataset"),
-        F.col("path"),
-        role.alias("role"),
-        F.col("length").alias("size_bytes"),
-        F.col("modificationTime").alias("modified_at"),
-    )
-
-
-def _escape(text: str) -> str:
-    return "".join("\\" + ch if ch in r".^$*+?{}[]\|()" else ch for ch in text)
+    return found.unionByName(no_source).unionByName(missing)

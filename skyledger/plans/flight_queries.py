@@ -184,7 +184,7 @@ def build_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stored_kind(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    stacked = rollups.build_rollups(rollup_rows(spark, data_dir)).where(F.col("rollup") == kind)
+    stacked = rollups.build_rollups(rollup_rows(spark, data_dir), kinds=[kind])
     folder = jobs.store_rollups(spark, stacked)
     return rollups.rollup_kind(jobs.read_stored_rollups(spark, folder), kind)
 
@@ -256,7 +256,7 @@ def top_routes_display(
     spark: SparkSession, data_dir: str, selection_: Selection = Selection(),
     min_route_volume: int = DEFAULT_MIN_ROUTE_VOLUME,
 ) -> DataFrame:
-    return top_routes(spark, data_dir, selection_, min_route_volume).orderBy(*reports.display_order())
+    return reports.with_display_order(top_routes(spark, data_dir, selection_, min_route_volume))
 
 
 def hour_profile(spark: SparkSession, data_dir: str, selection_: Selection = Selection()) -> DataFrame:

@@ -304,7 +304,8 @@ top AS (
   QUALIFY rank <= 15
 )"""
 TOP_ROUTES_SQL = _with(ROLLUPS_CTE + _TOP, "SELECT * FROM top")
-TOP_ROUTES_DISPLAY_SQL = TOP_ROUTES_SQL
+TOP_ROUTES_DISPLAY_SQL = _with(ROLLUPS_CTE + _TOP, """
+SELECT row_number() OVER (ORDER BY delay_rate, flights DESC, Route) AS display_order, * FROM top""")
 
 _HOUR_PROFILE = """,
 hour_p AS (
@@ -388,11 +389,10 @@ SELECT Reporting_Airline, Month, CAST(sum(flights) AS BIGINT) AS flights,
 FROM month_r GROUP BY Reporting_Airline, Month
 """)
 
-STATE_PROFILE_PER_MONTH_SQL = _with(ROLLUPS_CTE, f"""
+STATE_PROFILE_PER_MONTH_SQL = _with(ROLLUPS_CTE, """
 SELECT Month, OriginState, CAST(sum(flights) AS BIGINT) AS flights, sum(dep_delay_total) AS dep_delay_total,
-  sum(dep_delay_total) / sum(flights) AS avg_dep_delay, {_MONTH_LABEL.format(m='Month')} AS month_label
-FROM state_r GROUP BY Month, OriginState
-""")
+  sum(dep_delay_total) / sum(flights) AS avg_dep_delay
+FROM state_r GROUP BY Month, OriginState""")
 
 ROUTE_MONTH_TREND_SQL = _with(ROLLUPS_CTE, """,
 rm AS (
@@ -541,23 +541,10 @@ SELECT Reporting_Airline, Month, count(*) AS scheduled,
 FROM c WHERE Month IS NOT NULL GROUP BY Reporting_Airline, Month
 """)
 
-WEEKEND_DELAY_RATE_SQL = _with(CLEANED_CTE, """,
-w AS (
-  SELECT coalesce(Reporting_Airline, 'Unknown') AS Reporting_Airline,
-    count(*) FILTER (WHERE IsWeekend = 0) AS weekday_flights,
-    coalesce(sum(coalesce(ArrDel15, 0)) FILTER (WHERE IsWeekend = 0), 0) AS weekday_delayed,
-    count(*) FILTER (WHERE IsWeekend = 1) AS weekend_flights,
-    coalesce(sum(coalesce(ArrDel15, 0)) FILTER (WHERE IsWeekend = 1), 0) AS weekend_delayed
-  FROM analysis GROUP BY 1
-)
-SELECT Reporting_Airline, weekday_flights, weekday_delayed,
-  CASE WHEN weekday_flights > 0 THEN weekday_delayed / weekday_flights END AS weekday_delay_rate,
-  weekend_flights, weekend_delayed,
-  CASE WHEN weekend_flights > 0 THEN weekend_delayed / weekend_flights END AS weekend_delay_rate,
-  CASE WHEN weekend_flights > 0 THEN weekend_delayed / weekend_flights END
-    - CASE WHEN weekday_flights > 0 THEN weekday_delayed / weekday_flights END AS weekend_minus_weekday
-FROM w
-""")
+WEEKEND_DELAY_RATE_SQL = _with(CLEANED_CTE, """
+SELECT coalesce(Reporting_Airline, 'Unknown') AS Reporting_Airline, IsWeekend, count(*) AS flights,
+  sum(coalesce(ArrDel15, 0)) AS delayed_flights, sum(coalesce(ArrDel15, 0)) / count(*) AS delay_rate
+FROM analysis GROUP BY 1, 2""")
 
 ARRIVAL_HOUR_PROFILE_SQL = _with(CLEANED_CTE, """
 SELECT ScheduledArrHour, count(*) AS flights, sum(coalesce(ArrDel15, 0)) AS delayed_flights,
@@ -665,11 +652,8 @@ s AS (
   SELECT Origin AS airport, 'out' AS side, TaxiOut AS minutes FROM analysis
   UNION ALL SELECT Dest, 'in', TaxiIn FROM analysis
 )
-SELECT airport, count(*) FILTER (WHERE side = 'out') AS departures,
-  avg(minutes) FILTER (WHERE side = 'out') AS avg_taxi_out,
-  count(*) FILTER (WHERE side = 'in') AS arrivals, avg(minutes) FILTER (WHERE side = 'in') AS avg_taxi_in
-FROM s WHERE airport IS NOT NULL AND minutes IS NOT NULL GROUP BY airport
-""")
+SELECT airport, side, count(*) AS flights, count(minutes) AS timed, avg(minutes) AS avg_minutes, max(minutes) AS max_minutes
+FROM s WHERE airport IS NOT NULL GROUP BY airport, side""")
 
 SCHEDULE_PADDING_SQL = _with(CLEANED_CTE, """
 SELECT Route, count(*) AS flights, avg(CRSElapsedTime) AS avg_scheduled, avg(ActualElapsedTime) AS avg_actual,
@@ -702,9 +686,8 @@ FROM h
 WEEKLY_DELAY_TREND_SQL = _with(CLEANED_CTE, """
 SELECT coalesce(Reporting_Airline, 'Unknown') AS Reporting_Airline,
   CAST(date_trunc('week', FlightDate) AS DATE) AS week_start, count(*) AS flights,
-  sum(coalesce(ArrDel15, 0)) AS delayed_flights, sum(coalesce(ArrDel15, 0)) / count(*) AS delay_rate
-FROM analysis WHERE FlightDate IS NOT NULL GROUP BY 1, 2
-""")
+  sum(coalesce(ArrDel15, 0)) / count(*) AS delay_rate, sum(coalesce(ArrDelay, 0)) / count(*) AS avg_arr_delay
+FROM analysis WHERE FlightDate IS NOT NULL GROUP BY 1, 2""")
 
 DIVERSION_AIRPORTS_SQL = _with(CLEANED_CTE, f"""
 SELECT Dest, Div1Airport, count(*) AS flights,
@@ -734,25 +717,25 @@ FROM d
 """
 
 STORE_LISTING_AUDIT_SQL = """
-WITH f AS (SELECT DISTINCT dataset, path, role, size_bytes, modified_at FROM store_listing),
+WITH f AS (
+  SELECT *, row_number() OVER (PARTITION BY dataset, path, role, size_bytes, modified_at ORDER BY file_id) AS copy FROM store_listing
+),
 src AS (SELECT dataset, max(modified_at) FILTER (WHERE role = 'source') AS newest FROM f GROUP BY dataset),
 kinds AS (SELECT unnest(['route', 'hour', 'month', 'state']) AS role)
-SELECT dataset, 'listed_twice' AS problem, path AS subject, count(*) AS listings
-FROM store_listing GROUP BY dataset, path HAVING count(*) > 1
+SELECT dataset, 'duplicate' AS issue, role, file_id, path FROM f WHERE copy > 1
 UNION ALL
-SELECT dataset, 'unknown_role', path, NULL FROM f
-WHERE role NOT IN ('source', 'route', 'hour', 'month', 'state')
+SELECT dataset, 'unknown_role', role, file_id, path FROM f
+WHERE copy = 1 AND role NOT IN ('source', 'route', 'hour', 'month', 'state')
 UNION ALL
-SELECT dataset, 'no_source', NULL, NULL FROM src WHERE newest IS NULL
+SELECT f.dataset, 'stale_rollup', f.role, file_id, path FROM f JOIN src USING (dataset)
+WHERE copy = 1 AND f.role IN ('route', 'hour', 'month', 'state') AND f.modified_at < src.newest
 UNION ALL
-SELECT s.dataset, 'missing_rollup', k.role, NULL FROM src s CROSS JOIN kinds k
-WHERE NOT EXISTS (SELECT 1 FROM f WHERE f.dataset = s.dataset AND f.role = k.role)
+SELECT dataset, 'no_source', NULL, NULL, NULL FROM src WHERE newest IS NULL
 UNION ALL
-SELECT f.dataset, 'stale_rollup', f.path, NULL FROM f JOIN src USING (dataset)
-WHERE f.role IN ('route', 'hour', 'month', 'state') AND f.modified_at < src.newest
+SELECT s.dataset, 'missing_rollup', k.role, NULL, NULL FROM src s CROSS JOIN kinds k
+WHERE NOT EXISTS (SELECT 1 FROM f WHERE f.dataset = s.dataset AND f.role = k.role)
 """
 
-# Query name -> SQL stating its result.
 REFERENCE_SQL: dict[str, str] = {
     "drop_columns": DROP_COLUMNS_SQL,
     "coerce_numeric": COERCE_NUMERIC_SQL,
