@@ -106,7 +106,8 @@ def _draw_slots(spark, sources: pd.DataFrame, seed: int) -> DataFrame:
                     block = permuted(number[own] % size, size, seed + row.source_no * MAX_PASSES + turn)
                     yield pd.DataFrame({"source_no": row.source_no, "block": block, "pass": turn, "shard": row.shard, "slot": slot[own]})
 
-    return drawn.mapInPandas(slots, "source_no int, block long, pass int, shard long, slot long")
+    # A few short rows become very many slots, so their number of tasks is set, not left to their size.
+    return drawn.repartition(shards, "shard", "source_no").mapInPandas(slots, "source_no int, block long, pass int, shard long, slot long")
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, block_words: int = BLOCK_WORDS, seed: int = SEED):
