@@ -105,17 +105,27 @@ def correction_cell(node: np.ndarray, total: np.ndarray) -> np.ndarray:
     return node.astype(np.int32) * STEPS + ((total + 8) * (STEPS / 16)).astype(np.int32)
 
 
-def _pieces(texts: Iterator[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Joined token streams of about ``PIECE`` bytes with the starts of their texts."""
-    held, size = [], 0
-    for text in texts:
-        held.append(stream := token_stream(text))
-        size += len(stream)
-        if size >= PIECE:
-            yield np.frombuffer(b"".join(held), np.uint8), np.cumsum([0, *map(len, held[:-1])])
-            held, size = [], 0
+def _pieces(texts: Iterator[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, list[int]]]:
+    """Joined runs of about ``PIECE`` bytes of token streams, the starts of the runs and the number of each run's text.
+
+    A long text is cut into runs of ``PIECE`` bytes, so the arrays made from a piece stay small.
+    """
+    held, owners, size = [], [], 0
+
+    def joined():
+        return np.frombuffer(b"".join(held), np.uint8), np.cumsum([0, *map(len, held[:-1])]), owners
+
+    for number, text in enumerate(texts):
+        stream = token_stream(text)
+        for k in range(0, len(stream), PIECE):
+            held.append(stream[k : k + PIECE])
+            owners.append(number)
+            size += len(held[-1])
+            if size >= PIECE:
+                yield joined()
+                held, owners, size = [], [], 0
     if held:
-        yield np.frombuffer(b"".join(held), np.uint8), np.cumsum([0, *map(len, held[:-1])])
+        yield joined()
 
 
 def train_model(texts: DataFrame) -> dict:
@@ -136,7 +146,7 @@ def train_model(texts: DataFrame) -> dict:
         # Both counts of a slot share one number, the ones in its upper half, to be read at once.
         counts, low, prior = np.zeros(OFFSETS[-1], np.uint64), np.uint64(0xFFFFFFFF), np.float32(PRIOR)
         weights, corrections, total = np.full((4, 3), 0.4), np.zeros(2 * 256 * STEPS), 0
-        for data, starts in _pieces(t for batch in batches for t in text_bytes(batch.column(0))):
+        for data, starts, _ in _pieces(t for batch in batches for t in text_bytes(batch.column(0))):
             node, bit, slots, _ = decisions(data, starts, sent.value)
             seen = [counts[s] for s in slots]
             odds = [np.log(((v >> np.uint64(32)).astype(np.float32) + prior) / ((v & low).astype(np.float32) + prior)) for v in seen]
@@ -187,19 +197,16 @@ def train_model(texts: DataFrame) -> dict:
     return {"code": code, "odds": odds, "weights": (state[:12] / max(state[12], 1)).reshape(4, 3).astype(np.float32), "corrected": corrected.astype(np.float32)}
 
 
-def text_scores(model: dict, texts: Iterator[bytes]) -> np.ndarray:
+def text_scores(model: dict, texts: list[bytes]) -> np.ndarray:
     """log10 probability of each text's token stream."""
-    found = []
-    for data, starts in _pieces(texts):
+    found = np.zeros(len(texts))
+    for data, starts, owners in _pieces(texts):
         node, bit, slots, owner = decisions(data, starts, model["code"])
         total, _ = mixed([model["odds"][s] for s in slots], model["weights"])
         chance = 0.5 / (1 + np.exp(-total)) + 0.5 * model["corrected"][correction_cell(node, total)]
         logs = np.log10(np.where(bit, chance, 1 - chance))
-        ends = np.append(starts[1:], len(data))
-        sums = np.concatenate(([0.0], np.cumsum(logs, dtype=np.float64)))
-        at = np.searchsorted(owner, np.append(starts, ends[-1]))
-        found.append(np.diff(sums[at]))
-    return np.concatenate(found) if found else np.zeros(0)
+        np.add.at(found, owners, np.add.reduceat(logs, np.searchsorted(owner, starts), dtype=np.float64))
+    return found
 
 
 def token_counts(texts: DataFrame) -> DataFrame:
@@ -251,7 +258,7 @@ def score_documents(docs: DataFrame, held_out: Column, frequent: int = FREQUENT_
                 base.append(float(sum(n * logs[t] for t, n in seen.items() if t in logs)))
                 sizes.append(sum(map(len, words)) + len(words) + (not words))
                 rare.append([{"token": t, "n": n} for t, n in other])
-            scores = text_scores(model, text_bytes(batch.column("text")))
+            scores = text_scores(model, list(text_bytes(batch.column("text"))))
             kind = pa.list_(pa.struct([("token", pa.binary()), ("n", pa.int64())]))
             return [pa.array(tokens), pa.array(found, pa.int64()), pa.array(base, pa.float64()), pa.array(scores), pa.array(sizes), pa.array(rare, kind)]
 

@@ -73,3 +73,14 @@ def test_language_model(spark):
         assert math.isclose(got[i]["base_score"], base, rel_tol=1e-9) and got[i]["score"] < 0
     # Unseen text of the same words is cheaper than unseen text of other letters.
     assert got[2]["bits_per_byte"] < 3 and math.isclose(got[150]["score"], got[151]["score"])
+
+
+def test_score_of_a_text_longer_than_a_piece():
+    flat = {
+        "code": context_mixing.prefix_code(np.zeros(256)), "odds": np.zeros(context_mixing.OFFSETS[-1], np.float32),
+        "weights": np.ones((4, 3), np.float32), "corrected": np.full(256 * context_mixing.STEPS, 0.5, np.float32),
+    }
+    # Without any knowledge each byte takes eight even decisions, wherever a long text is cut.
+    long_text = b"ab " * context_mixing.PIECE
+    scores = context_mixing.text_scores(flat, [b"", long_text, b"one two"])
+    assert np.allclose(scores, [-n * 8 * math.log10(2) for n in (1, len(long_text), 8)], rtol=1e-6)
