@@ -379,3 +379,18 @@ def diversion_airports(diverted: DataFrame) -> DataFrame:
         F.count_if(F.col("_reached") == 1).alias("reached_dest"),
         F.avg("_div_arr").alias("avg_arr_delay"),
     )
+
+
+def airline_adjusted_delays(hour_rollup: DataFrame) -> DataFrame:
+    """Late flights per airline against the number expected from when and where it flies.
+
+    Each flight is expected to be late as often as all airlines together in its month, origin state
+    and departure hour. A ratio above 1 means later than the others under the same conditions.
+    """
+    cell = ["Month", "OriginState", "ScheduledDepHour"]
+    flown = hour_rollup.groupBy("Reporting_Airline", *cell).agg(F.sum("flights").alias("flights"), F.sum("delayed_flights").alias("late"))
+    together = Window.partitionBy(*cell)
+    expected = F.col("flights") * F.sum("late").over(together) / F.sum("flights").over(together)
+    return flown.withColumn("expected", expected).groupBy("Reporting_Airline").agg(
+        F.sum("flights").cast("long").alias("flights"), F.sum("late").alias("delayed_flights"), F.sum("expected").alias("expected_delayed")
+    ).withColumn("ratio", ratio("delayed_flights", "expected_delayed"))

@@ -233,3 +233,27 @@ def coercion_failures(raw: DataFrame, order_col: str = "row_id") -> DataFrame:
     return exploded.groupBy("column_name", "raw_value").agg(
         F.count(F.lit(1)).alias("rows"), F.min("_row").alias("first_row_id")
     )
+
+
+CORRECTABLE = ["DepDelay", "ArrDelay", "ArrDel15", "Cancelled", "Diverted", *CAUSES]
+
+
+def delivery_corrections(raw: DataFrame) -> DataFrame:
+    """Values that a later copy of a flight changed, compared with the copy just before it.
+
+    The cleaning keeps the first copy only, so these are the corrections it leaves out. Values are
+    compared as numbers: ``15`` and ``15.00`` are the same.
+    """
+    raw = raw.select("row_id", "src_file", *dict.fromkeys([*FLIGHT_KEY, *CORRECTABLE]))
+    typed = parse_flight_date(coerce_numeric(null_tokens(raw, exclude=[*LINEAGE_COLUMNS, *NUMERIC_COLUMNS, "FlightDate"])))
+    copies = Window.partitionBy(*FLIGHT_KEY).orderBy("row_id")
+    paired = typed.withColumn("_before", F.lag(F.struct("row_id", *CORRECTABLE)).over(copies)).where("_before IS NOT NULL")
+    changes = [
+        F.when(
+            ~F.col(c).eqNullSafe(F.col("_before")[c]),
+            F.struct(F.lit(c).alias("column_name"), F.col("_before")[c].alias("old_value"), F.col(c).alias("new_value")),
+        )
+        for c in CORRECTABLE
+    ]
+    found = paired.select("row_id", "src_file", F.col("_before.row_id").alias("previous_row_id"), F.inline(F.array_compact(F.array(*changes))))
+    return found.select("row_id", "column_name", "previous_row_id", "src_file", "old_value", "new_value")

@@ -16,6 +16,7 @@ from ..operators import (
     analytics,
     batch_reports,
     clean,
+    journeys,
     network,
     reports,
     risk_model,
@@ -23,11 +24,12 @@ from ..operators import (
     selection,
     sketches,
     store,
+    usage,
 )
 from ..operators.selection import Selection
 from ..schema import DEFAULT_MIN_ROUTE_VOLUME, NUMERIC_COLUMNS, TOP_ROUTES
 from ..sources import landing, tables
-from . import jobs
+from . import jobs, rollup_store
 
 CLEAN_COLUMNS = [
     "row_id", "status", "FlightDate", "Month", "DayOfWeek", "Reporting_Airline",
@@ -59,7 +61,7 @@ def stacked_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rollup_of(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    return rollups.rollup_kind(stacked_rollups(spark, data_dir), kind)
+    return rollups.rollup_kind(rollups.build_rollups(rollup_rows(spark, data_dir), kinds=[kind]), kind)
 
 
 # ---------------------------------------------------------------- cleaning
@@ -456,6 +458,58 @@ def missing_required_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean ontime_raw into class tables, then upsert the landing batch into them."""
-    return jobs.incremental_clean_demo(
+    return jobs.incremental_clean(
         spark, tables.ontime_raw(spark, data_dir), tables.landing_lines(spark, data_dir)
     )
+
+
+def delivery_to_report(
+    spark: SparkSession, data_dir: str, selection_: Selection = Selection(),
+    min_route_volume: int = DEFAULT_MIN_ROUTE_VOLUME,
+) -> DataFrame:
+    """Check, merge, clean and roll up one delivered folder, then answer the dashboard's questions."""
+    lines = tables.read_table(spark, data_dir, "delivery_lines")
+    return jobs.report_delivery(spark, lines, selection=selection_, min_route_volume=min_route_volume)
+
+
+def rollup_month_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the rollups of the raw flights, add a delivery, and rebuild only the months it touches."""
+    lines = tables.read_table(spark, data_dir, "delivery_lines")
+    accepted = lines.join(landing.loadable_files(landing.landing_file_check(lines)), "file_name", "left_semi")
+    flights = jobs.clean_two_loads(spark, tables.ontime_raw(spark, data_dir), accepted)
+    folder = f"{flights}_rollups"
+    first = jobs.read_loads(spark, flights).where("load = 'base' AND status = 'analysis'")
+    rollup_store.write_months(rollups.build_rollups(rollups.rollup_input(first)), folder)
+    touched = rollup_store.refresh_months(spark, flights, "landing", folder).withColumn("refreshed", F.lit(True))
+    return rollup_store.read_months(spark, folder).join(touched, "Month", "left").select(
+        *rollups.STACKED_COLUMNS, F.coalesce("refreshed", F.lit(False)).alias("refreshed")
+    )
+
+
+# ---------------------------------------------------------------- passengers, corrections, usage
+
+def missed_connections(spark: SparkSession, data_dir: str) -> DataFrame:
+    return journeys.missed_connections(analysis(spark, data_dir))
+
+
+def seat_weighted_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    flights = rollups.rollup_input(analysis(spark, data_dir), keep=["FlightDate", "Tail_Number"])
+    return journeys.seat_weighted_delays(flights, tables.read_table(spark, data_dir, "fleet_cabins"))
+
+
+def airline_adjusted_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.airline_adjusted_delays(rollup_of(spark, data_dir, "hour"))
+
+
+def delivery_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clean.delivery_corrections(tables.ontime_raw(spark, data_dir))
+
+
+def filter_changes_per_session(spark: SparkSession, data_dir: str) -> DataFrame:
+    sessions = tables.read_table(spark, data_dir, "request_sessions")
+    return usage.filter_changes_per_session(tables.report_requests(spark, data_dir), sessions)
+
+
+def request_answer_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    answers = tables.read_table(spark, data_dir, "request_answers")
+    return usage.request_answer_latency(tables.report_requests(spark, data_dir), answers)

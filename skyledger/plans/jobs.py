@@ -13,8 +13,12 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import clean, risk_model
-from ..schema import FLIGHT_KEY, STATUSES
+from ..operators import clean, reports, risk_model, rollups
+from ..operators.selection import Selection
+from ..schema import DEFAULT_MIN_ROUTE_VOLUME, FLIGHT_KEY, STATUSES
+from ..sources import landing
+from ..sources.cleaned_csv import CSV_READ_OPTIONS
+from ..streaming.storage import CLASS_PARTITIONS, touching, with_flight_month, write_batch_partition
 from ..workspace import checkpoint_root, run_folder
 
 CSV_WRITE_OPTIONS = {
@@ -25,15 +29,6 @@ CSV_WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "dateFormat": "yyyy-MM-dd",
 }
-CSV_READ_OPTIONS = {
-    "header": "true",
-    "quote": '"',
-    "escape": '"',
-    "multiLine": "true",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
-
 
 def run_clean_job(
     spark: SparkSession,
@@ -88,9 +83,9 @@ def write_and_read(spark: SparkSession, df: DataFrame, job: str, out: str | None
 
 
 def store_rollups(spark: SparkSession, stacked: DataFrame, out: str | None = None) -> str:
-    """Store stacked rollups partitioned by kind in one write: all four or none."""
+    """Store stacked rollups partitioned by kind in one write, all four or none; each file is sorted by key."""
     out = out or run_folder(spark, "rollups")
-    stacked.write.mode("overwrite").partitionBy("rollup").parquet(out)
+    stacked.sortWithinPartitions(*rollups.STACKED_KEY).write.mode("overwrite").partitionBy("rollup").parquet(out)
     return out
 
 
@@ -134,12 +129,10 @@ def _key_match(left: DataFrame, right: DataFrame) -> Column:
 def write_class_load(typed_kept: DataFrame, tables_dir: str, load: str) -> None:
     """Write one load's kept rows into the class tables, replacing only that load.
 
-    Partitions are (status, load) and overwritten dynamically, so running the same
-    load again after a stop replaces its partial output instead of duplicating it.
+    Partitions are (status, flight month, load) and overwritten dynamically, so running the
+    same load again after a stop replaces its partial output instead of duplicating it.
     """
-    (typed_kept.withColumn("load", F.lit(load))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("status", "load").parquet(tables_dir))
+    write_batch_partition(with_flight_month(typed_kept).withColumn("load", F.lit(load)), tables_dir, CLASS_PARTITIONS)
 
 
 def read_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -158,20 +151,26 @@ def upsert_clean_batch(
     A batch flight whose (status, key) is already kept by an earlier load is
     dropped, even when its delays differ; existing rows never change.
     """
-    typed = clean.keep_first(clean.type_flights(batch), order)
-    existing = read_loads(spark, tables_dir).where(F.col("load") != load).select("status", *FLIGHT_KEY)
+    typed = clean.clean_flights(batch, order)
+    # Only the batch's own months of the written tables are opened.
+    months = [r[0] for r in with_flight_month(clean.parse_flight_date(batch.select("FlightDate"))).select("flight_month").distinct().collect()]
+    existing = read_loads(spark, tables_dir).where((F.col("load") != load) & touching("flight_month", months))
+    existing = existing.select("status", *FLIGHT_KEY)
     fresh = typed.join(existing, _key_match(typed, existing), "left_anti")
     write_class_load(fresh, tables_dir, load)
 
 
-def incremental_clean_demo(spark: SparkSession, raw: DataFrame, landing_lines: DataFrame) -> DataFrame:
-    """Clean ``raw`` as the first load, upsert the merged landing batch, return all kept rows."""
-    from ..sources import landing
-
-    out = run_folder(spark, "incremental")
-    tables_dir = f"{out}/flights"
+def clean_two_loads(spark: SparkSession, raw: DataFrame, lines: DataFrame) -> str:
+    """Clean ``raw`` as the load ``base``, upsert the merged landing ``lines`` as ``landing``; returns the tables' folder."""
+    tables_dir = f"{run_folder(spark, 'incremental')}/flights"
     write_class_load(clean.clean_flights(raw), tables_dir, "base")
-    upsert_clean_batch(spark, landing.merge_extracts(landing_lines), tables_dir, "landing")
+    upsert_clean_batch(spark, landing.merge_extracts(lines), tables_dir, "landing")
+    return tables_dir
+
+
+def incremental_clean(spark: SparkSession, raw: DataFrame, lines: DataFrame) -> DataFrame:
+    """All rows kept after ``raw`` and the merged landing batch were cleaned one after the other."""
+    tables_dir = clean_two_loads(spark, raw, lines)
     return read_loads(spark, tables_dir).select(
         "src_file", "src_line", "status", "FlightDate", "Reporting_Airline",
         "Flight_Number_Reporting_Airline", "Origin", "Dest", "CRSDepTime", "ArrDelay", "ArrDel15",
@@ -202,3 +201,30 @@ def run_risk_model(spark: SparkSession, analysis: DataFrame, out: str | None = N
         "log_loss double, baseline_log_loss double, test_rows long",
     ).write.mode("overwrite").parquet(f"{out}/metrics")
     return predictions
+
+
+# ---------------------------------------------------------------- a whole delivery
+
+def report_delivery(
+    spark: SparkSession, lines: DataFrame, out: str | None = None, selection: Selection = Selection(),
+    min_route_volume: int = DEFAULT_MIN_ROUTE_VOLUME,
+) -> DataFrame:
+    """From a delivered folder's lines to the dashboard's answers, every step stored under ``out``.
+
+    Files that fail their check are listed under ``refused`` with the reason and go no further. The
+    rest is merged into one CSV, cleaned from it into the three class tables and rolled up. Raises
+    FileNotFoundError when no file is left to load.
+    """
+    out = out or run_folder(spark, "delivery")
+    landing.landing_file_check(lines).write.parquet(f"{out}/files")
+    checks = spark.read.parquet(f"{out}/files")
+    landing.refused_files(checks).write.parquet(f"{out}/refused")
+    merged = landing.merge_extracts(lines.join(landing.loadable_files(checks), "file_name", "left_semi"))
+    merged.write.options(**CSV_WRITE_OPTIONS).csv(f"{out}/merged")
+    # Merged rows hold no line breaks, so large files can be split between tasks.
+    raw = spark.read.options(**{**CSV_READ_OPTIONS, "multiLine": "false"}).csv(f"{out}/merged")
+    raw = raw.withColumn("src_line", F.col("src_line").cast("long"))
+    run_clean_job(spark, raw, f"{out}/clean", side_outputs=False, order=("src_file", "src_line"))
+    flights = read_class_tables(spark, f"{out}/clean", "analysis")
+    store_rollups(spark, rollups.build_rollups(rollups.rollup_input(flights)), f"{out}/rollups")
+    return reports.delay_report(read_stored_rollups(spark, f"{out}/rollups"), selection, min_route_volume)

@@ -10,9 +10,8 @@ micro-batches) and, per micro-batch:
    the four dashboard rollups and the departures per airport, day and hour.
 
 Late flights (delivered months after they flew) update the totals of their own
-month; copies the cleaning drops never reach a total. The existing keys are
-probed with the batch's keys broadcast when the batch is small enough, so the
-stored class tables are scanned without being shuffled.
+month; copies the cleaning drops never reach a total. The class tables are
+partitioned by flight month, so a batch opens only the months it holds flights of.
 """
 
 from __future__ import annotations
@@ -27,13 +26,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from ..operators import clean, rollups
 from ..schema import FLIGHT_KEY
-from .storage import KeyedTotals, batch_name, read_or_empty, write_batch_partition
-
-# Most keys of one micro-batch broadcast to probe the stored keys: a key row
-# (class and six key fields) is about 100 bytes, so at most about 25 MB.
-MAX_BROADCAST_KEYS = 250_000
-# Most distinct flight dates of a batch pushed into the scan of the stored keys.
-MAX_PUSHED_DATES = 5_000
+from .storage import CLASS_PARTITIONS, KeyedTotals, batch_name, read_or_empty, touching, with_flight_month, write_batch_partition
 
 TOTALS = ("rollups", "airport_hours")
 
@@ -93,22 +86,12 @@ class FlightStream:
     def _stored_keys(self, spark: SparkSession, typed: DataFrame, load: str) -> DataFrame:
         schema = StructType([*typed.schema.fields, StructField("load", StringType())])
         stored = read_or_empty(spark, self.class_folder, schema)
-        stored = stored.where(F.col("load") != load)
-        dates = [r[0] for r in typed.select("FlightDate").distinct().limit(MAX_PUSHED_DATES + 1).collect()]
-        if len(dates) <= MAX_PUSHED_DATES:
-            known = [d for d in dates if d is not None]
-            cond = F.col("FlightDate").isin(known) if known else F.lit(False)
-            if len(known) < len(dates):
-                cond = cond | F.col("FlightDate").isNull()
-            stored = stored.where(cond)
-        return stored.select("status", *FLIGHT_KEY)
+        months = [r[0] for r in typed.select("flight_month").distinct().collect()]
+        return stored.where((F.col("load") != load) & touching("flight_month", months)).select("status", *FLIGHT_KEY)
 
     def _fresh_rows(self, typed: DataFrame, load: str) -> DataFrame:
-        spark = typed.sparkSession
         keys = typed.select("status", *FLIGHT_KEY)
-        stored = self._stored_keys(spark, typed, load)
-        if keys.limit(MAX_BROADCAST_KEYS + 1).count() <= MAX_BROADCAST_KEYS:
-            keys = F.broadcast(keys)
+        stored = self._stored_keys(typed.sparkSession, typed, load)
         match = None
         for c in ["status", *FLIGHT_KEY]:
             cond = stored[c].eqNullSafe(keys[c])
@@ -120,12 +103,11 @@ class FlightStream:
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         load = batch_name(batch_id)
-        # The typed batch feeds the date list, the key count, the key probe and the
-        # write; it is kept for this batch only (recomputed from the source if lost).
-        typed = clean.keep_first(clean.type_flights(batch), self.order).persist(StorageLevel.MEMORY_AND_DISK)
+        # The typed batch feeds the list of months, the key probe and the write; it is kept for this batch only (recomputed from the source if lost).
+        typed = with_flight_month(clean.clean_flights(batch, self.order)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             fresh = self._fresh_rows(typed, load)
-            write_batch_partition(fresh.sortWithinPartitions("FlightDate"), self.class_folder, ["status", "load"])
+            write_batch_partition(fresh.sortWithinPartitions("FlightDate"), self.class_folder, CLASS_PARTITIONS)
         finally:
             typed.unpersist()
         if not self.totals:

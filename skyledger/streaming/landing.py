@@ -18,10 +18,6 @@ from pyspark.sql.streaming import StreamingQuery
 from ..sources import landing
 from .storage import batch_name, read_or_empty, write_batch_partition
 
-# Most ingested file names broadcast to filter a batch (a name is well under
-# 100 bytes, so at most about 20 MB); beyond it a shuffle join.
-MAX_BROADCAST_FILES = 200_000
-
 
 class LandingIngest:
     def __init__(self, out: str, checkpoint: str):
@@ -42,8 +38,6 @@ class LandingIngest:
         lines = lines.dropDuplicates(["file_name", "line_no"])
         done = read_or_empty(spark, self.files_folder, "file_name string, batch string")
         done = done.where(F.col("batch") != name).select("file_name")
-        if done.limit(MAX_BROADCAST_FILES + 1).count() <= MAX_BROADCAST_FILES:
-            done = F.broadcast(done)
         new_lines = lines.join(done, "file_name", "left_anti")
         merged = landing.merge_extracts(new_lines, require_files=False)
         write_batch_partition(merged.withColumn("batch", F.lit(name)), self.merged_folder, ["batch"])
