@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import heapq
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,9 +30,10 @@ ORDERS = (2, 4, 6)
 SLOT_BITS = (19, 21, 22)
 OFFSETS = np.concatenate(([0], np.cumsum([1 << b for b in SLOT_BITS])))
 PRIOR = 0.3
-RATE = 0.02
+RATE = 0.5
 STEPS = 32
-PIECE = 1 << 17
+PIECE = 1 << 20
+MEMORY_BITS = 22
 BLOCK = 1 << 17
 FREQUENT_TOKENS = 300_000
 END = b"\n"
@@ -67,34 +68,37 @@ def prefix_code(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     return length, nodes, bits
 
 
-def decisions(data: np.ndarray, starts: np.ndarray, code) -> tuple[np.ndarray, np.ndarray, list[np.ndarray], np.ndarray]:
-    """Node, bit, table slots and byte number of every binary decision of joined texts.
+def byte_windows(texts: list[bytes]) -> np.ndarray:
+    """Every byte of the texts in one number with the six before it, the last byte highest; zeros stand before a text."""
+    joined = b"".join(bytes(7) + text for text in texts)
+    windows = np.ndarray(len(joined) - 7, "<u8", joined, strides=(1,)) >> np.uint64(8)
+    ends = np.cumsum([len(text) + 7 for text in texts[:-1]], dtype=np.int64)
+    return np.delete(windows, (ends[:, None] - np.arange(1, 8)).ravel())
 
-    Contexts do not reach over ``starts``, the places where texts begin.
-    """
+
+def decisions(windows: np.ndarray, code) -> tuple[np.ndarray, np.ndarray, list[np.ndarray], np.ndarray]:
+    """Node, bit and table slots of every binary decision that codes the last bytes of ``windows``, and each window's number of decisions."""
     length, nodes, bits = code
-    history, contexts = np.zeros(len(data), np.uint64), []
-    for back in range(1, max(ORDERS) + 1):
-        earlier = np.zeros(len(data), np.uint64)
-        earlier[back:] = data[:-back]
-        for k in range(back):
-            earlier[np.minimum(starts + k, len(data) - 1)] = 0
-        history |= earlier << np.uint64(8 * (back - 1))
-        if back in ORDERS:
-            contexts.append(((history + np.uint64(back)) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)).astype(np.uint32))
+    data, earlier = (windows >> np.uint64(48)).astype(np.int64), windows & np.uint64((1 << 48) - 1)
     steps = length[data]
-    owner = np.repeat(np.arange(len(data), dtype=np.int32), steps)
-    step = np.arange(len(owner), dtype=np.int32) - np.repeat((np.cumsum(steps) - steps).astype(np.int32), steps)
-    cell = data[owner].astype(np.int32) * nodes.shape[1] + step
+    after = np.cumsum(steps)
+    cell = np.repeat(data * nodes.shape[1] - after + steps, steps)
+    cell += np.arange(len(cell))
     node, bit = nodes.ravel()[cell], bits.ravel()[cell]
-    salt = node * np.uint32(0x85EBCA6B)
-    slots = [((c[owner] ^ salt) * np.uint32(0xC2B2AE35) >> np.uint32(32 - b)).astype(np.int64) + o for c, b, o in zip(contexts, SLOT_BITS, OFFSETS)]
-    return node, bit, slots, owner
+    salt, slots = node * np.uint32(0x85EBCA6B), []
+    for order, slot_bits, offset in zip(ORDERS, SLOT_BITS, OFFSETS):
+        context = (earlier >> np.uint64(48 - 8 * order)) + np.uint64(order)
+        slot = np.repeat((context * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)).astype(np.uint32), steps)
+        slot ^= salt
+        slot *= np.uint32(0xC2B2AE35)
+        slot >>= np.uint32(32 - slot_bits)
+        slots.append(slot + offset)
+    return node, bit, slots, steps
 
 
 def mixed(odds: list[np.ndarray], weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Log odds of the weighted tables, and the set of weights used: by which longer contexts are known."""
-    gate = (odds[1] != 0) + 2 * (odds[2] != 0).astype(np.int8)
+    gate = (odds[1] != 0) + 2 * (odds[2] != 0).astype(np.int64)
     total = weights[gate, 0] * odds[0]
     for k in (1, 2):
         total += weights[gate, k] * odds[k]
@@ -105,16 +109,12 @@ def correction_cell(node: np.ndarray, total: np.ndarray) -> np.ndarray:
     return node.astype(np.int32) * STEPS + ((total + 8) * (STEPS / 16)).astype(np.int32)
 
 
-def _pieces(texts: Iterator[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, list[int]]]:
-    """Joined runs of about ``PIECE`` bytes of token streams, the starts of the runs and the number of each run's text.
+def _pieces(texts: Iterator[bytes]) -> Iterator[tuple[list[bytes], list[int]]]:
+    """Runs of token streams, about ``PIECE`` bytes at a time, and the number of each run's text.
 
     A long text is cut into runs of ``PIECE`` bytes, so the arrays made from a piece stay small.
     """
     held, owners, size = [], [], 0
-
-    def joined():
-        return np.frombuffer(b"".join(held), np.uint8), np.cumsum([0, *map(len, held[:-1])]), owners
-
     for number, text in enumerate(texts):
         stream = token_stream(text)
         for k in range(0, len(stream), PIECE):
@@ -122,10 +122,10 @@ def _pieces(texts: Iterator[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, li
             owners.append(number)
             size += len(held[-1])
             if size >= PIECE:
-                yield joined()
+                yield held, owners
                 held, owners, size = [], [], 0
     if held:
-        yield joined()
+        yield held, owners
 
 
 def train_model(texts: DataFrame) -> dict:
@@ -146,20 +146,23 @@ def train_model(texts: DataFrame) -> dict:
         # Both counts of a slot share one number, the ones in its upper half, to be read at once.
         counts, low, prior = np.zeros(OFFSETS[-1], np.uint64), np.uint64(0xFFFFFFFF), np.float32(PRIOR)
         weights, corrections, total = np.full((4, 3), 0.4), np.zeros(2 * 256 * STEPS), 0
-        for data, starts, _ in _pieces(t for batch in batches for t in text_bytes(batch.column(0))):
-            node, bit, slots, _ = decisions(data, starts, sent.value)
+        for runs, _ in _pieces(t for batch in batches for t in text_bytes(batch.column(0))):
+            # Equal windows take equal decisions, so each is worked out once and weighed by its number.
+            windows, times = np.unique(byte_windows(runs), return_counts=True)
+            node, bit, slots, steps = decisions(windows, sent.value)
+            times = np.repeat(times, steps)
             seen = [counts[s] for s in slots]
             odds = [np.log(((v >> np.uint64(32)).astype(np.float32) + prior) / ((v & low).astype(np.float32) + prior)) for v in seen]
             score, gate = mixed(odds, weights.astype(np.float32))
-            error = bit - 1 / (1 + np.exp(-score))
-            size = np.bincount(gate, minlength=4) + 1000
+            error = (bit - 1 / (1 + np.exp(-score))) * times
+            size = np.bincount(gate, times, 4) + 1000
             for k in range(3):
                 weights[:, k] += RATE * np.bincount(gate, error * odds[k], 4) / size
-            np.add.at(corrections, 2 * correction_cell(node, score) + bit, 1.0)
-            one = np.where(bit, np.uint64(1 << 32), np.uint64(1))
+            corrections += np.bincount(2 * correction_cell(node, score) + bit, times, len(corrections))
+            seen = np.where(bit, np.uint64(1 << 32), np.uint64(1)) * times.astype(np.uint64)
             for s in slots:
-                np.add.at(counts, s, one)
-            total += len(bit)
+                np.add.at(counts, s, seen)
+            total += int(times.sum())
         state = np.concatenate((weights.ravel() * total, [total], corrections))
         rows = [(-1, state.tobytes())]
         for k in range(0, len(counts), BLOCK):
@@ -197,16 +200,44 @@ def train_model(texts: DataFrame) -> dict:
     return {"code": code, "odds": odds, "weights": (state[:12] / max(state[12], 1)).reshape(4, 3).astype(np.float32), "corrected": corrected.astype(np.float32)}
 
 
-def text_scores(model: dict, texts: list[bytes]) -> np.ndarray:
-    """log10 probability of each text's token stream."""
-    found = np.zeros(len(texts))
-    for data, starts, owners in _pieces(texts):
-        node, bit, slots, owner = decisions(data, starts, model["code"])
-        total, _ = mixed([model["odds"][s] for s in slots], model["weights"])
-        chance = 0.5 / (1 + np.exp(-total)) + 0.5 * model["corrected"][correction_cell(node, total)]
+class Scorer:
+    """Scores texts under a merged model and remembers what recent byte windows cost.
+
+    A window always costs the same under one model, so remembering changes no score.
+    """
+
+    def __init__(self, model: dict):
+        self.model = model
+        self.windows, self.costs = np.full(1 << MEMORY_BITS, -1, np.int64).view(np.uint64), np.zeros(1 << MEMORY_BITS, np.float32)
+
+    def _cost(self, windows: np.ndarray) -> np.ndarray:
+        """log10 probability of the last byte of each window after the others."""
+        node, bit, slots, steps = decisions(windows, self.model["code"])
+        total, _ = mixed([self.model["odds"][s] for s in slots], self.model["weights"])
+        chance = 0.5 / (1 + np.exp(-total)) + 0.5 * self.model["corrected"][correction_cell(node, total)]
         logs = np.log10(np.where(bit, chance, 1 - chance))
-        np.add.at(found, owners, np.add.reduceat(logs, np.searchsorted(owner, starts), dtype=np.float64))
-    return found
+        return np.add.reduceat(logs, np.cumsum(steps) - steps)
+
+    def scores(self, texts: Iterable[bytes]) -> list[float]:
+        """log10 probability of each text's token stream."""
+        found: list[float] = []
+        for runs, owners in _pieces(texts):
+            windows = byte_windows(runs)
+            place = (windows * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - MEMORY_BITS)).astype(np.int64)
+            costs, missing = self.costs[place], np.flatnonzero(self.windows[place] != windows)
+            if len(missing):
+                new, own = np.unique(windows[missing], return_inverse=True)
+                costs[missing] = self._cost(new)[own]
+                self.windows[place[missing]] = windows[missing]
+                kept = missing[self.windows[place[missing]] == windows[missing]]
+                self.costs[place[kept]] = costs[kept]
+            starts = np.cumsum([0, *map(len, runs[:-1])])
+            for owner, score in zip(owners, np.add.reduceat(costs, starts, dtype=np.float64).tolist()):
+                if owner == len(found):
+                    found.append(score)
+                else:
+                    found[owner] += score
+        return found
 
 
 def token_counts(texts: DataFrame) -> DataFrame:
@@ -244,6 +275,7 @@ def score_documents(docs: DataFrame, held_out: Column, frequent: int = FREQUENT_
 
     def make():
         model, known = sent.value
+        scorer = Scorer(model)
         logs = {token: np.log10(c + 1) for token, c in known.items()}
 
         def score(batch: pa.RecordBatch) -> list[pa.Array]:
@@ -258,9 +290,9 @@ def score_documents(docs: DataFrame, held_out: Column, frequent: int = FREQUENT_
                 base.append(float(sum(n * logs[t] for t, n in seen.items() if t in logs)))
                 sizes.append(sum(map(len, words)) + len(words) + (not words))
                 rare.append([{"token": t, "n": n} for t, n in other])
-            scores = text_scores(model, list(text_bytes(batch.column("text"))))
+            scores = scorer.scores(text_bytes(batch.column("text")))
             kind = pa.list_(pa.struct([("token", pa.binary()), ("n", pa.int64())]))
-            return [pa.array(tokens), pa.array(found, pa.int64()), pa.array(base, pa.float64()), pa.array(scores), pa.array(sizes), pa.array(rare, kind)]
+            return [pa.array(tokens), pa.array(found, pa.int64()), pa.array(base, pa.float64()), pa.array(scores, pa.float64()), pa.array(sizes), pa.array(rare, kind)]
 
         return score
 

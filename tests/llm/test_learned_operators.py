@@ -82,5 +82,5 @@ def test_score_of_a_text_longer_than_a_piece():
     }
     # Without any knowledge each byte takes eight even decisions, wherever a long text is cut.
     long_text = b"ab " * context_mixing.PIECE
-    scores = context_mixing.text_scores(flat, [b"", long_text, b"one two"])
+    scores = context_mixing.Scorer(flat).scores([b"", long_text, b"one two"])
     assert np.allclose(scores, [-n * 8 * math.log10(2) for n in (1, len(long_text), 8)], rtol=1e-6)
