@@ -26,6 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..workspace import run_folder
 from .components import connected_components
 from .text import stored, text_bytes
 
@@ -57,16 +58,16 @@ def simhash(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     return int.from_bytes(np.packbits(2 * counts > len(last)).tobytes(), "big")
 
 
-def with_fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and ``simhash`` (signed 64-bit) of every document; a null text has fingerprint 0."""
+def with_fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, key: str = "doc_id") -> DataFrame:
+    """``key`` and ``simhash`` (signed 64-bit) of every document; a null text has fingerprint 0."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prints = np.fromiter((simhash(t, shingle_words) for t in text_bytes(batch.column(1))), np.uint64, len(batch))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints.view(np.int64))], ["doc_id", "simhash"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints.view(np.int64))], [key, "simhash"])
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(hashed, f"doc_id {kind}, simhash long")
+    kind = docs.schema[key].dataType.simpleString()
+    return docs.select(key, "text").mapInArrow(hashed, f"{key} {kind}, simhash long")
 
 
 def _join_labels(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
@@ -199,6 +200,18 @@ def near_duplicates(
 
 
 def keep_one_per_component(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE) -> DataFrame:
-    """``docs`` without near duplicates: of each component the document that names it stays."""
-    found = near_duplicates(docs, shingle_words, max_distance)
-    return docs.join(found.where("doc_id <=> component_id").select("doc_id").distinct(), "doc_id", "left_semi")
+    """``docs`` without near duplicates: of each component one row stays, of those with the smallest ``doc_id``.
+
+    Rows are told apart by a number of their own, so ids may be null or repeated. The numbered rows
+    are stored first, because a second reading of ``docs`` could number them differently.
+    """
+    spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "simhash_dedup")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(f"{folder}/rows")
+    rows = spark.read.parquet(f"{folder}/rows")
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row").alias("_key")
+    prints = with_fingerprints(rows.select(key, "text"), shingle_words, "_key")
+    first = stored(prints.groupBy("simhash").agg(F.min("_key").alias("_key")))
+    roots = connected_components(fingerprint_links(first.select("simhash"), max_distance))
+    component = F.coalesce("component", "simhash")
+    chosen = first.join(roots.withColumnRenamed("node", "simhash"), "simhash", "left").groupBy(component).agg(F.min("_key").alias("_key"))
+    return rows.join(chosen.select("_key._row"), "_row", "left_semi").drop("_row")

@@ -79,6 +79,14 @@ def test_near_duplicate_components(docs):
     assert {k: (int(r["fingerprint"], 16), r["component_id"]) for k, r in got.items()} == {k: (prints[k], root[k]) for k in prints}
 
 
+def test_one_row_of_each_component_stays_whatever_its_id(spark):
+    texts = [" ".join(f"{topic}{k}" for k in range(40)) for topic in ("river", "stone", "cloud", "lamp")]
+    # Unique text without an id, copies without ids, copies that repeat an id, and that id on another text.
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (7, texts[2]), (7, texts[2]), (9, texts[2]), (None, texts[2]), (7, texts[3])]
+    kept = simhash_dedup.keep_one_per_component(spark.createDataFrame(rows, "doc_id long, text string").repartition(3))
+    assert Counter(map(tuple, kept.collect())) == Counter([(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3])])
+
+
 def test_crowded_prefixes_are_split_without_losing_links(spark):
     rng = random.Random(5)
     values = {rng.getrandbits(64)}
