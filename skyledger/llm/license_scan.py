@@ -26,8 +26,10 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 WINDOW_WORDS = 16
 RULES = "array<struct<label:string,priority:int,confidence:double,pattern:string>>"
 
-# Every rule and phrase below holds one of these.
-KEYWORDS = ("licen", "cc by", "cc0", "creative commons", "gpl", "public domain")
+# Every rule and phrase below holds one of these; a space stands for the start of a word.
+KEYWORDS = (
+    "licen", "cc by", "cc attribution", "cc0", "creative commons", "gpl", "public domain", " gfdl", " mpl", " epl", " eupl", " cddl",
+)
 
 # Phrases that are reported with their places whatever else covers them.
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
@@ -96,6 +98,31 @@ def license_names() -> list[tuple[str, str]]:
     return found + list(PLAIN_NAMES.items())
 
 
+def spellings(pattern: str) -> list[str]:
+    """Every text that a pattern of letters, groups, choices and optional parts matches."""
+
+    def choices(at: int) -> tuple[list[str], int]:
+        done, open_ = [], [""]
+        while at < len(pattern) and pattern[at] != ")":
+            if pattern[at] == "|":
+                done, open_, at = done + open_, [""], at + 1
+                continue
+            if pattern.startswith("(?:", at):
+                part, at = choices(at + 3)
+                at += 1
+            elif pattern[at] == "[":
+                end = pattern.index("]", at)
+                part, at = list(pattern[at + 1 : end]), end + 1
+            else:
+                part, at = [pattern[at]], at + 1
+            if pattern.startswith("?", at):
+                part, at = ["", *part], at + 1
+            open_ = [a + b for a in open_ for b in part]
+        return done + open_, at
+
+    return choices(0)[0]
+
+
 def signature_rules() -> list[Rule]:
     """All rules in order of priority."""
     pairs = [(start, sure, label, name) for start, sure in STATEMENTS for label, name in license_names()]
@@ -140,7 +167,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     plain = F.trim(F.regexp_replace(F.coalesce(F.col("text"), F.lit("")), NOT_WORDS, " "))
     parts = docs.withColumn("_plain", once(plain))
     spaces = F.length("_plain") - F.length(F.replace("_plain", F.lit(" "), F.lit("")))
-    low = F.lower("_plain")
+    low = F.lower(F.concat(F.lit(" "), "_plain"))
     gate = F.contains(low, F.lit(KEYWORDS[0]))
     for word in KEYWORDS[1:]:
         gate = gate | F.contains(low, F.lit(word))

@@ -161,6 +161,14 @@ def test_license_places_and_labels(spark):
     assert len(license_scan.signature_rules()) > 200
 
 
+def test_every_license_name_passes_the_keyword_gate(spark):
+    names = [text for _, name in license_scan.license_names() for text in license_scan.spellings(name)]
+    assert [n for n in names if not any(k in f" {n}" for k in license_scan.KEYWORDS)] == []
+    rows = [(1, "Released under the MPL 2.0"), (2, "EPL-1.0"), (3, "EUPL 1.2"), (4, "(CDDL 1.1)"), (5, "the GFDL"), (6, "a simple example")]
+    got = by_id(license_scan.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert [got[k]["detections"] for k in range(1, 7)] == [["mpl-2"], ["epl-1"], ["eupl-1.2"], ["cddl-1.1"], ["gfdl"], []]
+
+
 def test_mix_meets_targets(docs):
     got = mixing.words_taken(docs, block_words=4).join(docs.select("doc_id", "source"), "doc_id").collect()
     taken, target, size = Counter(), {}, {}
