@@ -13,7 +13,6 @@ words the one with the higher priority stays. All steps are column expressions o
 from __future__ import annotations
 
 import json
-import re
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -35,7 +34,8 @@ KEYWORDS = (
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 
 LICENSE = "licen[sc]e"
-VERSION = "(?:v|version )?"
+# What stands between a name and its version: "GPL 3", "GPL v3", "GPL version 3", "GPLv3" or "GPL3".
+VERSION = "(?: (?:v|version )?|v?)"
 
 # Licence names without versions: label and pattern of the name.
 PLAIN_NAMES = {
@@ -87,12 +87,12 @@ def license_names() -> list[tuple[str, str]]:
     """Label and word pattern of every known licence, names with a version before those without."""
     words = lambda version: version.replace(".", " ")
     found = [
-        (f"{label}-{v}", f"{name} {VERSION}{words(v)}(?: 0)?") for label, name, versions in VERSIONED_NAMES for v in versions[::-1]
+        (f"{label}-{v}", f"{name}{VERSION}{words(v)}(?: 0)?") for label, name, versions in VERSIONED_NAMES for v in versions[::-1]
     ]
     for kind in CC_KINDS[::-1]:
         short, long = kind.replace("-", " "), " ".join(CC_PARTS[p] for p in kind.split("-"))
         name = f"(?:cc|creative commons) (?:{short}|{long})(?: {LICENSE})?"
-        found += [(f"cc-{kind}-{v}", f"{name} {VERSION}{words(v)}") for v in CC_VERSIONS] + [(f"cc-{kind}", name)]
+        found += [(f"cc-{kind}-{v}", f"{name}{VERSION}{words(v)}") for v in CC_VERSIONS] + [(f"cc-{kind}", name)]
     found += [("cc0", "cc0(?: 1 0)?|creative commons zero")]
     found += [(label, name) for label, name, _ in VERSIONED_NAMES]
     return found + list(PLAIN_NAMES.items())
@@ -129,24 +129,16 @@ def signature_rules() -> list[Rule]:
     return [Rule(label, k, sure, f"^{start}(?:{name}) ") for k, (start, sure, label, name) in enumerate(pairs)]
 
 
-# First words of the statements and names above; a rule is tried only where its first word stands.
-FIRST_WORDS = {
-    0: ("spdx",), 1: ("licensed", "released", "distributed", "published", "available"),
-    2: (
-        "gnu", "gpl", "general", "lgpl", "lesser", "library", "agpl", "affero", "gfdl", "free", "apache", "mpl", "mozilla",
-        "epl", "eclipse", "eupl", "european", "cddl", "common", "cc", "creative", "cc0", "mit", "expat", "isc", "zlib", "boost",
-        "unlicense", "do", "artistic", "sil", "open", "postgresql", "python", "php", "ruby", "openssl", "microsoft", "universal",
-        "university", "ncsa", "beer", "beerware", "public", "server", "elastic", "business", "proprietary", "simplified", "2",
-        "freebsd", "new", "revised", "modified", "3", "original", "4", "bsd",
-    ),
-}
-
-
 def _rules_by_first_word(rules: list[Rule]) -> dict[str, list[Rule]]:
-    names = len(rules) // len(STATEMENTS)
-    found = {w: rules[k * names : (k + 1) * names] for k in (0, 1) for w in FIRST_WORDS[k]}
-    starts = lambda rule, word: word in re.findall(r"\w+", rule.pattern)
-    return found | {w: [r for r in rules[2 * names :] if starts(r, w)] for w in FIRST_WORDS[2]}
+    """The rules to try at each word: those of which a spelling starts with it."""
+    first_words = lambda pattern: {word for text in spellings(pattern) for word in text.split()[:1]}
+    names = [first_words(name) for _, name in license_names()]
+    starts = [first_words(start) or name for start, _ in STATEMENTS for name in names]
+    found: dict[str, list[Rule]] = {}
+    for rule, own in zip(rules, starts, strict=True):
+        for word in own:
+            found.setdefault(word, []).append(rule)
+    return found
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:

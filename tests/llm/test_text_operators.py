@@ -169,6 +169,15 @@ def test_every_license_name_passes_the_keyword_gate(spark):
     assert [got[k]["detections"] for k in range(1, 7)] == [["mpl-2"], ["epl-1"], ["eupl-1.2"], ["cddl-1.1"], ["gfdl"], []]
 
 
+def test_license_versions_without_a_space(spark):
+    texts = {
+        "GPLv3": "gpl-3", "the GNU GPLv3+": "gpl-3", "licensed under GPLv2.": "gpl-2", "LGPLv2.1": "lgpl-2.1", "LGPLv3": "lgpl-3", "AGPLv3": "agpl-3",
+        "MPLv2.0": "mpl-2", "GPL3": "gpl-3", "GPL version 2": "gpl-2", "Beerware License": "beerware", "Beer-ware licence": "beerware",
+    }
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r["text"]: r["detections"] for r in license_scan.scan_licenses(rows).collect()} == {t: [label] for t, label in texts.items()}
+
+
 def test_mix_meets_targets(docs):
     got = mixing.words_taken(docs, block_words=4).join(docs.select("doc_id", "source"), "doc_id").collect()
     taken, target, size = Counter(), {}, {}
