@@ -13,6 +13,7 @@ words the one with the higher priority stays. All steps are column expressions o
 from __future__ import annotations
 
 import json
+from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -22,7 +23,6 @@ from .text import once
 
 NOT_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-WINDOW_WORDS = 16
 RULES = "array<struct<label:string,priority:int,confidence:double,pattern:string>>"
 
 # Every rule and phrase below holds one of these; a space stands for the start of a word.
@@ -123,6 +123,10 @@ def spellings(pattern: str) -> list[str]:
     return choices(0)[0]
 
 
+def _most_words(patterns: Iterable[str]) -> int:
+    return max(len(text.split()) for pattern in patterns for text in spellings(pattern))
+
+
 def signature_rules() -> list[Rule]:
     """All rules in order of priority."""
     pairs = [(start, sure, label, name) for start, sure in STATEMENTS for label, name in license_names()]
@@ -151,6 +155,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     go to the rule listed first.
     """
     rules = signature_rules()
+    window_words = _most_words(start for start, _ in STATEMENTS) + _most_words(name for _, name in license_names())
     by_word = _rules_by_first_word(rules)
     listed = json.dumps({word: [rule._asdict() for rule in own] for word, own in by_word.items()})
     table = F.from_json(F.lit(listed), f"map<string,{RULES}>")
@@ -169,7 +174,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
         "_words": once(F.when(gate, words).otherwise(F.array().cast("array<string>"))),
     })
     numbered = F.transform("_words", lambda w, i: F.struct(w.alias("w"), i.alias("at")))
-    window = lambda x: F.concat(F.array_join(F.slice("_words", x["at"] + 1, WINDOW_WORDS), " "), F.lit(" "))
+    window = lambda x: F.concat(F.array_join(F.slice("_words", x["at"] + 1, window_words), " "), F.lit(" "))
     parts = parts.withColumn("_starts", once(F.transform(
         F.filter(numbered, lambda x: x["w"].isin(firsts)), lambda x: F.struct(x["w"].alias("w"), x["at"].alias("at"), window(x).alias("near"))
     )))

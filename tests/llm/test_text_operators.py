@@ -178,6 +178,12 @@ def test_license_versions_without_a_space(spark):
     assert {r["text"]: r["detections"] for r in license_scan.scan_licenses(rows).collect()} == {t: [label] for t, label in texts.items()}
 
 
+def test_longest_license_statement_has_one_label(spark):
+    text = "Licensed under the terms of the Creative Commons Attribution-Non Commercial-Share Alike License, version 4.0"
+    found = license_scan.scan_licenses(spark.createDataFrame([(1, f"{text} or later")], "doc_id long, text string")).first()
+    assert found["detections"] == ["cc-by-nc-sa-4.0"]
+
+
 def test_mix_meets_targets(docs):
     got = mixing.words_taken(docs, block_words=4).join(docs.select("doc_id", "source"), "doc_id").collect()
     taken, target, size = Counter(), {}, {}
