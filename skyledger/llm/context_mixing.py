@@ -7,17 +7,18 @@ fixed number of slots. The log odds of the tables are added with weights, and wh
 applies depends on the contexts seen before. A last table corrects the mixed chance by how such
 chances turned out.
 
-Learning runs online in every task: a block of text is predicted with what the task has seen, then
-weights, corrections and counts are updated. The counts of all tasks are summed slot by slot, the
-weights averaged by the decisions behind them. Scoring uses the merged model as it is, so a score
-does not depend on the order of documents. The model has a fixed size whatever the corpus.
+Learning first counts all training text, in two halves dealt by a checksum of each text. Weights and
+then corrections are learned from how the counts of one half predict the other, so no text, nor a
+copy of it, vouches for itself. All that is summed are whole numbers, so a score depends neither on
+the order of documents nor on their partitions. The model has a fixed size whatever the corpus.
 """
 
 from __future__ import annotations
 
 import heapq
+import zlib
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,8 @@ ORDERS = (2, 4, 6)
 SLOT_BITS = (19, 21, 22)
 OFFSETS = np.concatenate(([0], np.cumsum([1 << b for b in SLOT_BITS])))
 PRIOR = 0.3
-RATE = 0.5
+START_WEIGHT = 0.4
+ODDS_STEPS = 65
 STEPS = 32
 PIECE = 1 << 20
 MEMORY_BITS = 22
@@ -109,6 +111,38 @@ def correction_cell(node: np.ndarray, total: np.ndarray) -> np.ndarray:
     return node.astype(np.int32) * STEPS + ((total + 8) * (STEPS / 16)).astype(np.int32)
 
 
+def odds_cell(node: np.ndarray, bit: np.ndarray, odds: list[np.ndarray]) -> np.ndarray:
+    """One number for the bit, the set of weights and the log odds of the three tables, rounded to halves."""
+    cell = 2 * ((odds[1] != 0) + 2 * (odds[2] != 0).astype(np.int64)) + bit
+    for values in odds:
+        cell = cell * ODDS_STEPS + np.clip(np.rint(2 * values).astype(np.int64) + ODDS_STEPS // 2, 0, ODDS_STEPS - 1)
+    return cell
+
+
+def fitted_weights(numbers: np.ndarray) -> np.ndarray:
+    """The most likely weights of each set, given the number of decisions in each ``odds_cell``."""
+    weights = np.full((4, 3), START_WEIGHT)
+    for gate, own in enumerate(numbers.reshape(4, -1)):
+        cell = np.flatnonzero(own)
+        bit, *steps = np.unravel_index(cell, (2, *[ODDS_STEPS] * 3))
+        odds, n = (np.column_stack(steps) - ODDS_STEPS // 2) / 2, own[cell]
+
+        def loss(w: np.ndarray) -> float:
+            return n @ np.logaddexp(0, (1 - 2 * bit) * (odds @ w)) + ((w - START_WEIGHT) ** 2).sum() / 2
+
+        for _ in range(30):
+            w = weights[gate]
+            chance = 1 / (1 + np.exp(-np.clip(odds @ w, -30, 30)))
+            slope = odds.T @ (n * (bit - chance)) - (w - START_WEIGHT)
+            step = np.linalg.solve((odds.T * (n * chance * (1 - chance))) @ odds + np.eye(3), slope)
+            while loss(w + step) > loss(w) and np.abs(step).max() > 1e-6:
+                step = step / 2
+            if np.abs(step).max() <= 1e-6:
+                break
+            weights[gate] = w + step
+    return weights.astype(np.float32)
+
+
 def _pieces(texts: Iterator[bytes]) -> Iterator[tuple[list[bytes], list[int]]]:
     """Runs of token streams, about ``PIECE`` bytes at a time, and the number of each run's text.
 
@@ -142,62 +176,71 @@ def train_model(texts: DataFrame) -> dict:
     code = prefix_code(np.array([seen.get(b, 0) for b in range(256)]))
     sent = texts.sparkSession.sparkContext.broadcast(code)
 
-    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Both counts of a slot share one number, the ones in its upper half, to be read at once.
-        counts, low, prior = np.zeros(OFFSETS[-1], np.uint64), np.uint64(0xFFFFFFFF), np.float32(PRIOR)
-        weights, corrections, total = np.full((4, 3), 0.4), np.zeros(2 * 256 * STEPS), 0
-        for runs, _ in _pieces(t for batch in batches for t in text_bytes(batch.column(0))):
-            # Equal windows take equal decisions, so each is worked out once and weighed by its number.
-            windows, times = np.unique(byte_windows(runs), return_counts=True)
-            node, bit, slots, steps = decisions(windows, sent.value)
-            times = np.repeat(times, steps)
-            seen = [counts[s] for s in slots]
-            odds = [np.log(((v >> np.uint64(32)).astype(np.float32) + prior) / ((v & low).astype(np.float32) + prior)) for v in seen]
-            score, gate = mixed(odds, weights.astype(np.float32))
-            error = (bit - 1 / (1 + np.exp(-score))) * times
-            size = np.bincount(gate, times, 4) + 1000
-            for k in range(3):
-                weights[:, k] += RATE * np.bincount(gate, error * odds[k], 4) / size
-            corrections += np.bincount(2 * correction_cell(node, score) + bit, times, len(corrections))
+    def distinct_decisions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        """Half, node, bit, slots and number of the decisions in each piece of text."""
+        for batch in batches:
+            for half in (0, 1):
+                for runs, _ in _pieces(t for t in text_bytes(batch.column(0)) if zlib.crc32(t) & 1 == half):
+                    # Equal windows take equal decisions, so each is worked out once and weighed by its number.
+                    windows, times = np.unique(byte_windows(runs), return_counts=True)
+                    node, bit, slots, steps = decisions(windows, sent.value)
+                    yield half, node, bit, slots, np.repeat(times, steps)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Both counts of a slot share one number, the ones in its upper half, to be added at once.
+        counts, low = np.zeros((2, OFFSETS[-1]), np.uint64), np.uint64(0xFFFFFFFF)
+        for half, _, bit, slots, times in distinct_decisions(batches):
             seen = np.where(bit, np.uint64(1 << 32), np.uint64(1)) * times.astype(np.uint64)
             for s in slots:
-                np.add.at(counts, s, seen)
-            total += int(times.sum())
-        state = np.concatenate((weights.ravel() * total, [total], corrections))
-        rows = [(-1, state.tobytes())]
-        for k in range(0, len(counts), BLOCK):
-            if (part := counts[k : k + BLOCK]).any():
-                rows.append((k // BLOCK, np.column_stack((part & low, part >> np.uint64(32))).astype(np.float32).tobytes()))
-        for block, values in rows:
-            yield pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([values], pa.binary())], ["block", "counts"])
+                np.add.at(counts[half], s, seen)
+        for k in range(0, OFFSETS[-1], BLOCK):
+            if (part := counts[:, k : k + BLOCK]).any():
+                values = np.stack((part & low, part >> np.uint64(32))).astype(np.uint32).tobytes()
+                yield pa.RecordBatch.from_arrays([pa.array([k // BLOCK], pa.int32()), pa.array([values], pa.binary())], ["block", "counts"])
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for block, values in zip(batch.column(0).to_pylist(), batch.column(1)):
-                part = np.frombuffer(values.as_py(), np.float64 if block < 0 else np.float32).astype(np.float64)
+                part = np.frombuffer(values.as_py(), np.uint32).astype(np.float64)
                 sums[block] = sums[block] + part if block in sums else part
         for block, part in sums.items():
-            if block >= 0:
-                zero, one = part.reshape(-1, 2).T
-                part = np.log((one + PRIOR) / (zero + PRIOR)).astype(np.float32)
-            yield pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([part.tobytes()], pa.binary())], ["block", "counts"])
+            zero, one = (np.vstack((halves, halves.sum(axis=0))) for halves in part.reshape(2, 2, -1))
+            odds = np.log((one + PRIOR) / (zero + PRIOR)).astype(np.float32)
+            yield pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([odds.tobytes()], pa.binary())], ["block", "counts"])
 
     schema = "block int, counts binary"
-    merged = texts.mapInArrow(learn, schema).repartition("block").mapInArrow(merge, schema)
-    odds, state = np.zeros(OFFSETS[-1], np.float32), np.zeros(13 + 2 * 256 * STEPS)
-    # The tables have a fixed number of slots, so what reaches the driver does not grow.
+    # Every task writes tables of the same size, so their number follows the cores and not the partitions.
+    tasks = 2 * texts.sparkSession.sparkContext.defaultParallelism
+    merged = texts.coalesce(tasks).mapInArrow(count, schema).repartition("block").mapInArrow(merge, schema)
+    # Log odds by the first half, the second and both. The tables have a fixed number of slots, so what reaches the driver does not grow.
+    odds = np.zeros((3, OFFSETS[-1]), np.float32)
     for row in merged.toLocalIterator():
-        if row["block"] < 0:
-            state = np.frombuffer(bytes(row["counts"]))
-        else:
-            first = row["block"] * BLOCK
-            values = np.frombuffer(bytes(row["counts"]), np.float32)
-            odds[first : first + len(values)] = values
+        values = np.frombuffer(bytes(row["counts"]), np.float32).reshape(3, -1)
+        odds[:, row["block"] * BLOCK :][:, : values.shape[1]] = values
+    halves = texts.sparkSession.sparkContext.broadcast(odds[:2])
+
+    def tally(cells: Callable[..., np.ndarray], size: int) -> np.ndarray:
+        """Number of decisions in each of ``size`` cells, every text predicted by the other half."""
+
+        def tallied(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = np.zeros(size)
+            for half, node, bit, slots, times in distinct_decisions(batches):
+                sums += np.bincount(cells(node, bit, [halves.value[1 - half][s] for s in slots]), times, size)
+            at = np.flatnonzero(sums)
+            yield pa.RecordBatch.from_arrays([pa.array(at, pa.int64()), pa.array(sums[at].astype(np.int64))], ["cell", "n"])
+
+        found = texts.mapInArrow(tallied, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+        numbers = np.zeros(size)
+        numbers[found["cell"].to_numpy()] = found["n"].to_numpy()
+        return numbers
+
+    weights = fitted_weights(tally(odds_cell, 8 * ODDS_STEPS**3))
+    corrections = tally(lambda node, bit, known: 2 * correction_cell(node, mixed(known, weights)[0]) + bit, 2 * 256 * STEPS)
     centre = np.tile(1 / (1 + np.exp(-(np.arange(STEPS) + 0.5) * 16 / STEPS + 8)), 256)
-    zero, one = state[13:].reshape(-1, 2).T
+    zero, one = corrections.reshape(-1, 2).T
     corrected = (one + 20 * centre) / (zero + one + 20)
-    return {"code": code, "odds": odds, "weights": (state[:12] / max(state[12], 1)).reshape(4, 3).astype(np.float32), "corrected": corrected.astype(np.float32)}
+    return {"code": code, "odds": odds[2], "weights": weights, "corrected": corrected.astype(np.float32)}
 
 
 class Scorer:

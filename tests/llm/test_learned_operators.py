@@ -75,6 +75,16 @@ def test_language_model(spark):
     assert got[2]["bits_per_byte"] < 3 and math.isclose(got[150]["score"], got[151]["score"])
 
 
+def test_language_model_does_not_depend_on_partitions(spark):
+    rng = random.Random(5)
+    words = ["".join(rng.choice("aeioulnrst") for _ in range(rng.randint(2, 8))) for _ in range(80)]
+    texts = spark.createDataFrame([(" ".join(rng.choices(words, k=60)),) for _ in range(120)], "text string")
+    one, many = (context_mixing.train_model(texts.repartition(n)) for n in (1, 6))
+    assert all(np.array_equal(one[part], many[part]) for part in ("odds", "weights", "corrected"))
+    # Small partitions teach weights and corrections too.
+    assert np.abs(many["weights"] - context_mixing.START_WEIGHT).max() > 0.05 and len(np.unique(many["corrected"])) > 100
+
+
 def test_score_of_a_text_longer_than_a_piece():
     flat = {
         "code": context_mixing.prefix_code(np.zeros(256)), "odds": np.zeros(context_mixing.OFFSETS[-1], np.float32),
