@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
 from . import quality_rules as rules
-from . import context_mixing, decontamination, html_extraction, license_scan, line_dedup, mixing, sharding, simhash_dedup, toxicity
+from . import context_mixing, decontamination, fill_in_middle, html_extraction, license_scan, line_dedup, mixing, sharding, simhash_dedup, toxicity
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,3 +85,13 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log probabilities of every document; a seventh of the documents, by a hash of the id, is held out."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
     return context_mixing.score_documents(read_table(spark, data_dir, "documents"), held_out)
+
+
+def moved_middles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Form and part lengths of every document's fill-in-the-middle text, with digests of it and of the text restored from it."""
+    moved = fill_in_middle.move_middles(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return fill_in_middle.restore_texts(moved).select(
+        "doc_id", F.col("n_tokens").alias("n"), "form", "prefix_chars", "middle_chars",
+        F.sha2(F.col("moved_text").cast("binary"), 256).alias("output_sha256"),
+        F.sha2(F.col("restored_text").cast("binary"), 256).alias("restored_sha256"),
+    )
