@@ -152,8 +152,8 @@ def keep_first(
     return df.withColumn("_first", F.row_number().over(w)).where(F.col("_first") == 1).drop("_first")
 
 
-def clean_flights(raw: DataFrame, order: Sequence[str | Column] = ("row_id",)) -> DataFrame:
-    """The cleaned flight rows of all three classes, with ``status``; repeats dropped.
+def clean_flights(raw: DataFrame, order: Sequence[str | Column] = ("row_id",), statuses: Sequence[str] = STATUSES) -> DataFrame:
+    """The cleaned flight rows of the given classes, with ``status``; repeats dropped.
 
     Only the flight key and the two class flags are typed before the shuffle that drops repeats;
     the other fields are typed after it, on rows that are kept and evenly spread.
@@ -162,7 +162,10 @@ def clean_flights(raw: DataFrame, order: Sequence[str | Column] = ("row_id",)) -
     typed = {c: to_flight_date(c) if c == "FlightDate" else to_number(c) if c in NUMERIC_COLUMNS else null_if_token(c) for c in FLIGHT_KEY}
     keys = {f"_key_{c}": value for c, value in typed.items()}
     keys["_key_status"] = status_expr(to_number("Cancelled"), to_number("Diverted"))
-    first = keep_first(drop_columns(raw).withColumns(keys), order, key=list(keys), by=())
+    keyed = drop_columns(raw).withColumns(keys)
+    if set(statuses) != set(STATUSES):
+        keyed = keyed.where(F.col("_key_status").isin(list(statuses)))
+    first = keep_first(keyed, order, key=list(keys), by=())
     return type_flights(first.drop(*keys))
 
 

@@ -49,7 +49,7 @@ def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def analysis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean.class_rows(cleaned(spark, data_dir), "analysis")
+    return clean.clean_flights(tables.ontime_raw(spark, data_dir), statuses=["analysis"])
 
 
 def rollup_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,13 +115,13 @@ def fill_causes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the cleaning job (class tables, audit, quarantine) and return the written rows."""
+    """Run the cleaning job (class tables and audit) and return the written rows."""
     out = jobs.run_clean_job(spark, tables.ontime_raw(spark, data_dir))
     return jobs.read_class_tables(spark, out).select(*CLEAN_COLUMNS)
 
 
 def _written_class(spark: SparkSession, data_dir: str, status: str, columns: list[str]) -> DataFrame:
-    out = jobs.run_clean_job(spark, tables.ontime_raw(spark, data_dir), statuses=[status], side_outputs=False)
+    out = jobs.run_clean_job(spark, tables.ontime_raw(spark, data_dir), statuses=[status], audit=False)
     return jobs.read_class_tables(spark, out, status).select(*columns)
 
 
@@ -475,7 +475,7 @@ def delivery_to_report(
 def rollup_month_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the rollups of the raw flights, add a delivery, and rebuild only the months it touches."""
     lines = tables.read_table(spark, data_dir, "delivery_lines")
-    accepted = lines.join(landing.loadable_files(landing.landing_file_check(lines)), "file_name", "left_semi")
+    accepted = landing.join_files(lines, landing.loadable_files(landing.landing_file_check(lines)))
     flights = jobs.clean_two_loads(spark, tables.ontime_raw(spark, data_dir), accepted)
     folder = f"{flights}_rollups"
     first = jobs.read_loads(spark, flights).where("load = 'base' AND status = 'analysis'")

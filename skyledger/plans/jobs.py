@@ -35,38 +35,28 @@ def run_clean_job(
     raw: DataFrame,
     out: str | None = None,
     statuses: Sequence[str] = STATUSES,
-    side_outputs: bool = True,
+    audit: bool = True,
     order: Sequence[str] = ("row_id",),
 ) -> str:
-    """Clean ``raw`` and write the class tables (one folder, partitioned by status).
+    """Clean ``raw`` and write the class tables (one folder, partitioned by status); returns the output folder.
 
-    With ``side_outputs`` the job also writes the audit counts, observed while the
-    class tables are written (no extra pass), and the quarantine report of text
-    that typing turned into null. Returns the output folder.
+    With ``audit`` the job also writes the counts of rows read and kept, observed while the class
+    tables are written, so they cost no extra pass.
     """
     out = out or run_folder(spark, "clean")
-    read = Observation("raw_rows")
-    kept_obs = Observation("kept_rows")
-    typed = clean.type_flights(raw).observe(read, F.count(F.lit(1)).alias("processed_rows"))
-    kept = clean.keep_first(typed, order).where(F.col("status").isin(list(statuses)))
-    kept = kept.observe(
-        kept_obs,
-        *[F.count_if(F.col("status") == s).alias(f"{s}_rows") for s in STATUSES],
-    )
+    read, kept = Observation("raw_rows"), Observation("kept_rows")
+    flights = clean.clean_flights(raw.observe(read, F.count(F.lit(1)).alias("processed_rows")), order, statuses)
+    flights = flights.observe(kept, *[F.count_if(F.col("status") == s).alias(f"{s}_rows") for s in STATUSES])
     # The partitioned write sorts each task's rows by status anyway; the date as a
     # second key gives row groups tight date ranges for later date filters.
-    kept.sortWithinPartitions("status", "FlightDate").write.mode("overwrite").partitionBy("status").parquet(
+    flights.sortWithinPartitions("status", "FlightDate").write.mode("overwrite").partitionBy("status").parquet(
         f"{out}/flights"
     )
-    if side_outputs:
-        counts = {**read.get, **kept_obs.get}
-        audit = spark.createDataFrame(
-            [tuple(int(counts[c]) for c in ["processed_rows"] + [f"{s}_rows" for s in STATUSES])],
-            "processed_rows long, analysis_rows long, cancelled_rows long, diverted_rows long",
-        )
-        audit.write.mode("overwrite").parquet(f"{out}/audit")
-        report = clean.coercion_failures(raw, order[0])
-        report.write.mode("overwrite").parquet(f"{out}/quarantine")
+    if audit:
+        counts = {**read.get, **kept.get}
+        names = ["processed_rows", *[f"{s}_rows" for s in STATUSES]]
+        row = spark.createDataFrame([tuple(int(counts[c]) for c in names)], ", ".join(f"{c} long" for c in names))
+        row.write.mode("overwrite").parquet(f"{out}/audit")
     return out
 
 
@@ -219,12 +209,12 @@ def report_delivery(
     landing.landing_file_check(lines).write.parquet(f"{out}/files")
     checks = spark.read.parquet(f"{out}/files")
     landing.refused_files(checks).write.parquet(f"{out}/refused")
-    merged = landing.merge_extracts(lines.join(landing.loadable_files(checks), "file_name", "left_semi"))
+    merged = landing.merge_extracts(landing.join_files(lines, landing.loadable_files(checks)))
     merged.write.options(**CSV_WRITE_OPTIONS).csv(f"{out}/merged")
     # Merged rows hold no line breaks, so large files can be split between tasks.
     raw = spark.read.options(**{**CSV_READ_OPTIONS, "multiLine": "false"}).csv(f"{out}/merged")
     raw = raw.withColumn("src_line", F.col("src_line").cast("long"))
-    run_clean_job(spark, raw, f"{out}/clean", side_outputs=False, order=("src_file", "src_line"))
+    run_clean_job(spark, raw, f"{out}/clean", audit=False, order=("src_file", "src_line"))
     flights = read_class_tables(spark, f"{out}/clean", "analysis")
     store_rollups(spark, rollups.build_rollups(rollups.rollup_input(flights)), f"{out}/rollups")
     return reports.delay_report(read_stored_rollups(spark, f"{out}/rollups"), selection, min_route_volume)

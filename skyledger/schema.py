@@ -97,9 +97,6 @@ NUMERIC_COLUMNS = [
     "DistanceGroup",
 ] + CAUSES
 
-# Text codes kept as strings.
-CODE_COLUMNS = ["Reporting_Airline", "Origin", "Dest", "CancellationCode"]
-
 # A flight's identity: two rows with equal typed values here are the same flight.
 FLIGHT_KEY = [
     "FlightDate",
@@ -110,33 +107,9 @@ FLIGHT_KEY = [
     "CRSDepTime",
 ]
 
-# Columns computed by the cleaning job, appended after the kept columns.
-DERIVED_COLUMNS = [
-    "ScheduledDepHour",
-    "ScheduledArrHour",
-    "IsWeekend",
-    "Route",
-    "CarrierControlledDelay",
-    "ExternalDelay",
-    "DelayCauseTotal",
-]
-
 # The dashboard segment: every rollup is keyed by these four columns.
 SEGMENT = ["Reporting_Airline", "Month", "OriginState", "DestState"]
 
-# The nine columns the rollups read.
-ROLLUP_INPUT = [
-    "Month",
-    "Reporting_Airline",
-    "OriginState",
-    "DestState",
-    "Route",
-    "ArrDel15",
-    "ArrDelay",
-    "DepDelay",
-    "ScheduledDepHour",
-]
-
 # Columns the cleaning needs in a file's header, and those the rollups add.
 REQUIRED_FOR_CLEAN = [
     "FlightDate", "Reporting_Airline", "Origin", "Dest", "CancellationCode",
