@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import ratio
+from ..workspace import checkpoint_root
 
 MIN_LAYOVER, MAX_LAYOVER, TRANSFER = 45, 180, 30
 
@@ -83,3 +84,38 @@ def seat_weighted_delays(flights: DataFrame, cabins: DataFrame) -> DataFrame:
     return per_route.withColumns({
         "seat_delay_rate": ratio("delayed_seats", "seats"), "avg_seat_delay": ratio("_delay", "seats"),
     }).drop("_delay")
+
+
+def timetable(cleaned: DataFrame) -> DataFrame:
+    """Per day and pair of airports, each scheduled departure with its earliest arrival that day, in minutes after midnight."""
+    flights = cleaned.select("FlightDate", "Origin", "Dest", _minute_of_day("CRSDepTime").alias("dep"), _minute_of_day("CRSArrTime").alias("arr"))
+    return flights.dropna().where("arr >= dep").groupBy("FlightDate", "Origin", "Dest", "dep").agg(
+        F.min("arr").alias("arr"), F.count(F.lit(1)).alias("flights")
+    )
+
+
+def busiest_origin(timetable: DataFrame) -> str | None:
+    """The airport with the most scheduled flights, the first in text order if several have as many."""
+    top = timetable.groupBy("Origin").agg(F.sum("flights").alias("flights")).orderBy(F.desc("flights"), "Origin").first()
+    return None if top is None else top["Origin"]
+
+
+def earliest_arrivals(timetable: DataFrame, start: str | None, min_layover: int = MIN_LAYOVER, max_changes: int = 2) -> DataFrame:
+    """For every day, how early each airport can be reached from ``start``, and with how few changes then.
+
+    Each step continues only from airports that the step before reached earlier than any trip until then:
+    a later arrival opens no flight that an earlier one would miss. There is one such row per day and airport.
+    """
+    checkpoint_root(timetable.sparkSession)
+    reached = timetable.where(F.col("Origin") == start).groupBy("FlightDate", F.col("Dest").alias("airport")).agg(
+        F.struct(F.min("arr").alias("arr"), F.lit(0).cast("long").alias("changes")).alias("best")
+    ).where(F.col("airport") != start).checkpoint()
+    for changes in range(1, max_changes + 1):
+        newest = reached.where(F.col("best.changes") == changes - 1).select("FlightDate", F.col("airport").alias("Origin"), F.col("best.arr").alias("landed"))
+        onward = timetable.join(newest, ["FlightDate", "Origin"]).where(F.col("dep") >= F.col("landed") + min_layover)
+        onward = onward.where(F.col("Dest") != start).groupBy("FlightDate", F.col("Dest").alias("airport")).agg(
+            F.struct(F.min("arr").alias("arr"), F.lit(changes).cast("long").alias("changes")).alias("best")
+        )
+        reached = reached.unionByName(onward).groupBy("FlightDate", "airport").agg(F.min("best").alias("best")).checkpoint()
+    clock = F.floor(F.col("best.arr") / 60) * 100 + F.col("best.arr") % 60
+    return reached.select("FlightDate", "airport", clock.alias("arrival"), F.col("best.changes").alias("changes"))

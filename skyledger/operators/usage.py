@@ -1,8 +1,11 @@
-"""How the dashboard is used: filter changes within sessions and the wait for stored answers."""
+"""How the dashboard is used: filters picked together, changes within sessions and the wait for stored answers."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.ml.fpm import FPGrowth
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .selection import SELECTION_LISTS, normalized_requests
@@ -60,3 +63,30 @@ def request_answer_latency(requests: DataFrame, answers: DataFrame) -> DataFrame
         F.avg(F.when(F.col("is_first"), seconds)).alias("avg_latency"),
         F.max(F.when(F.col("is_first"), seconds)).alias("max_latency"),
     )
+
+
+def filters_used_together(requests: DataFrame, min_share: float = 0.01, min_requests: int = 3) -> DataFrame:
+    """Sets of two or more filter values that many requests contain together.
+
+    ``share`` is the part of all requests that contain the set, ``lift`` how many times more often its values meet
+    than if users picked each on its own. Found by frequent-pattern growth, which never lists rare sets.
+    """
+    def picked(name: str) -> Column:
+        values = F.coalesce(F.col(name).cast("array<string>"), F.array().cast("array<string>"))
+        return F.transform(values, lambda value: F.concat(F.lit(f"{name}="), value))
+
+    baskets = normalized_requests(requests).select(F.concat(*map(picked, SELECTION_LISTS.values())).alias("items"))
+    total = requests.count()
+    least = max(min_requests, math.ceil(round(min_share * total, 6)))
+    schema = "filters array<string>, requests long, share double, lift double"
+    if total < least:
+        return requests.sparkSession.createDataFrame([], schema)
+    # Half a request less than the least number, so that rounding can't lose a set.
+    found = FPGrowth(itemsCol="items", minSupport=(least - 0.5) / total).fit(baskets).freqItemsets
+    found = found.select(F.array_sort("items").alias("filters"), F.col("freq").alias("requests")).where(F.col("requests") >= least)
+    found = found.withColumn("share", F.col("requests") / total)
+    single = found.where(F.size("filters") == 1).select(F.col("filters")[0].alias("value"), F.col("share").alias("own_share"))
+    values = found.where(F.size("filters") > 1).withColumn("value", F.explode("filters")).join(single, "value")
+    return values.groupBy("filters", "requests", "share").agg(F.product("own_share").alias("apart")).select(
+        "filters", "requests", "share", (F.col("share") / F.col("apart")).alias("lift")
+    )

@@ -16,6 +16,7 @@ from ..operators import (
     analytics,
     batch_reports,
     clean,
+    disruptions,
     journeys,
     network,
     reports,
@@ -432,6 +433,24 @@ def delay_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.run_risk_model(spark, analysis(spark, data_dir))
 
 
+# ---------------------------------------------------------------- disruptions
+
+def delay_origins(spark: SparkSession, data_dir: str) -> DataFrame:
+    return disruptions.delay_origins(analysis(spark, data_dir))
+
+
+def disruption_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return disruptions.disruption_episodes(disruptions.departure_hours(cleaned(spark, data_dir)))
+
+
+def recovery_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    return disruptions.recovery_times(disruptions.departure_hours(cleaned(spark, data_dir)))
+
+
+def delay_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return disruptions.delay_level_shifts(analysis(spark, data_dir))
+
+
 # ---------------------------------------------------------------- store and landing
 
 def rollup_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -492,6 +511,12 @@ def missed_connections(spark: SparkSession, data_dir: str) -> DataFrame:
     return journeys.missed_connections(analysis(spark, data_dir))
 
 
+def earliest_arrivals(spark: SparkSession, data_dir: str, start: str | None = None) -> DataFrame:
+    """Earliest arrivals from ``start``, or from the busiest airport, over the stored timetable."""
+    flights = jobs.write_and_read(spark, journeys.timetable(cleaned(spark, data_dir)), "timetable")
+    return journeys.earliest_arrivals(flights, start or journeys.busiest_origin(flights))
+
+
 def seat_weighted_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     flights = rollups.rollup_input(analysis(spark, data_dir), keep=["FlightDate", "Tail_Number"])
     return journeys.seat_weighted_delays(flights, tables.read_table(spark, data_dir, "fleet_cabins"))
@@ -510,6 +535,10 @@ def filter_changes_per_session(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.filter_changes_per_session(tables.report_requests(spark, data_dir), sessions)
 
 
+def filters_used_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    return usage.filters_used_together(tables.report_requests(spark, data_dir))
+
+
 def request_answer_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     answers = tables.read_table(spark, data_dir, "request_answers")
     return usage.request_answer_latency(tables.report_requests(spark, data_dir), answers)

@@ -696,6 +696,89 @@ SELECT Dest, Div1Airport, count(*) AS flights,
 FROM cleaned WHERE status = 'diverted' GROUP BY Dest, Div1Airport
 """)
 
+DELAY_ORIGINS_SQL = _with(CLEANED_CTE, """,
+legs AS (
+  SELECT row_id, Tail_Number, Route, coalesce(LateAircraftDelay, 0) AS late,
+    row_number() OVER w AS leg, coalesce(lag(ArrDelay) OVER w, 0) AS before
+  FROM analysis WHERE Tail_Number IS NOT NULL AND FlightDate IS NOT NULL
+  WINDOW w AS (PARTITION BY Tail_Number ORDER BY FlightDate, CRSDepTime NULLS FIRST, row_id)
+),
+starts AS (SELECT * FROM legs WHERE NOT (late > 0 AND before > 0))
+SELECT l.row_id, s.row_id AS origin_row_id, s.Route AS origin_route, l.leg - s.leg AS legs_back,
+  l.late AS late_aircraft_minutes
+FROM legs l ASOF JOIN starts s ON l.Tail_Number = s.Tail_Number AND l.leg >= s.leg
+WHERE l.late > 0
+""")
+
+# Departures per airport, day and hour, with the disturbed hours marked.
+_DEPARTURE_HOURS = """,
+hours AS (
+  SELECT Origin, FlightDate, CASE WHEN ScheduledDepHour = 24 THEN 0 ELSE ScheduledDepHour END AS hour,
+    count(*) FILTER (status = 'cancelled' OR DepDelay >= 15) AS late,
+    count(*) FILTER (status = 'cancelled') AS cancelled, late >= 2 AND late >= 0.5 * count(*) AS disturbed
+  FROM cleaned WHERE Origin IS NOT NULL AND FlightDate IS NOT NULL AND ScheduledDepHour BETWEEN 0 AND 24
+  GROUP BY ALL
+)"""
+
+DISRUPTION_EPISODES_SQL = _with(CLEANED_CTE + _DEPARTURE_HOURS, """,
+disturbed AS (
+  SELECT *, datediff('day', DATE '1970-01-01', FlightDate) * 24 + hour AS n_hour FROM hours WHERE disturbed
+),
+breaks AS (
+  SELECT *, CASE WHEN n_hour - lag(n_hour) OVER (PARTITION BY Origin ORDER BY n_hour) <= 3 THEN 0 ELSE 1 END AS starts
+  FROM disturbed
+),
+episodes AS (SELECT *, sum(starts) OVER (PARTITION BY Origin ORDER BY n_hour) AS episode FROM breaks)
+SELECT Origin, min(FlightDate) AS first_date, arg_min(hour, n_hour) AS first_hour, max(FlightDate) AS last_date,
+  arg_max(hour, n_hour) AS last_hour, max(n_hour) - min(n_hour) + 1 AS hours, count(*) AS disturbed_hours,
+  sum(late) AS late_departures, sum(cancelled) AS cancelled
+FROM episodes GROUP BY Origin, episode
+""")
+
+RECOVERY_TIMES_SQL = _with(CLEANED_CTE + _DEPARTURE_HOURS, """,
+runs AS (
+  SELECT h.Origin, h.FlightDate, min(c.hour) AS calm, h.hour
+  FROM hours h LEFT JOIN hours c
+    ON c.Origin = h.Origin AND c.FlightDate = h.FlightDate AND c.hour > h.hour AND NOT c.disturbed
+  WHERE h.disturbed GROUP BY h.Origin, h.FlightDate, h.hour
+),
+disruptions AS (
+  SELECT Origin, calm IS NOT NULL AS ended, coalesce(calm, max(hour)) - min(hour) AS length
+  FROM runs GROUP BY Origin, FlightDate, calm
+),
+steps AS (
+  SELECT e.Origin, e.length AS hours,
+    (SELECT count(*) FROM disruptions d WHERE d.Origin = e.Origin AND d.length >= e.length) AS at_risk,
+    count(*) AS recovered
+  FROM disruptions e WHERE e.ended GROUP BY e.Origin, e.length
+)
+SELECT *, product(1 - recovered / at_risk) OVER (PARTITION BY Origin ORDER BY hours) AS still_disturbed
+FROM steps
+""")
+
+_MINUTES = "CASE WHEN {c} = floor({c}) AND {c} BETWEEN 0 AND 2359 AND {c} % 100 < 60 THEN floor({c} / 100) * 60 + {c} % 100 END"
+
+EARLIEST_ARRIVALS_SQL = _with(CLEANED_CTE, f""",
+timed AS (
+  SELECT FlightDate, Origin, Dest, {_MINUTES.format(c='CRSDepTime')} AS dep, {_MINUTES.format(c='CRSArrTime')} AS arr
+  FROM cleaned WHERE FlightDate IS NOT NULL AND Origin IS NOT NULL AND Dest IS NOT NULL AND arr >= dep
+),
+home AS (SELECT Origin AS airport FROM timed GROUP BY Origin ORDER BY count(*) DESC, Origin LIMIT 1),
+direct AS (SELECT DISTINCT FlightDate, Dest, arr, 0 AS changes FROM timed WHERE Origin = (FROM home)),
+one AS (
+  SELECT DISTINCT t.FlightDate, t.Dest, t.arr, 1 AS changes
+  FROM direct d JOIN timed t ON t.FlightDate = d.FlightDate AND t.Origin = d.Dest AND t.dep >= d.arr + 45
+),
+two AS (
+  SELECT DISTINCT t.FlightDate, t.Dest, t.arr, 2 AS changes
+  FROM one d JOIN timed t ON t.FlightDate = d.FlightDate AND t.Origin = d.Dest AND t.dep >= d.arr + 45
+),
+trips AS (FROM direct UNION ALL FROM one UNION ALL FROM two)
+SELECT FlightDate, Dest AS airport, CAST(floor(min(arr) / 60) * 100 + min(arr) % 60 AS BIGINT) AS arrival,
+  arg_min(changes, arr * 10 + changes) AS changes
+FROM trips WHERE Dest <> (FROM home) GROUP BY FlightDate, Dest
+""")
+
 HEAVY_ROUTES_APPROX_SQL = _with(ROLLUPS_CTE, """,
 r AS (SELECT Route, count(*) AS flights_est FROM ri GROUP BY Route)
 SELECT Route, flights_est, flights_est / (SELECT sum(flights_est) FROM r) AS share
@@ -796,6 +879,10 @@ REFERENCE_SQL: dict[str, str] = {
     "weekly_delay_trend": WEEKLY_DELAY_TREND_SQL,
     "diversion_airports": DIVERSION_AIRPORTS_SQL,
     "heavy_routes_approx": HEAVY_ROUTES_APPROX_SQL,
+    "delay_origins": DELAY_ORIGINS_SQL,
+    "disruption_episodes": DISRUPTION_EPISODES_SQL,
+    "recovery_times": RECOVERY_TIMES_SQL,
+    "earliest_arrivals": EARLIEST_ARRIVALS_SQL,
     "rollup_refresh": ROLLUP_REFRESH_SQL,
     "store_listing_audit": STORE_LISTING_AUDIT_SQL,
 }
