@@ -1,6 +1,6 @@
-"""Approximate summaries: quantiles, distinct counts and heavy routes.
+"""Approximate summaries: quantiles, distinct counts and heavy routes, also as stored sketches.
 
-All three are single aggregations whose per-group state is a fixed-size sketch
+All are single aggregations whose per-group state is a fixed-size sketch
 merged across partitions (Greenwald-Khanna-style quantile summaries, HyperLogLog++)
 or a plain count, so none of them needs a group's rows in one place.
 """
@@ -11,12 +11,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import ratio, whole_number
-from ..schema import UNKNOWN
+from ..schema import SEGMENT, UNKNOWN
+from .batch_reports import MASK, copy_to_requests, distinct_selections, masked_rows, match_selections
 
 # Rank accuracy of the quantile summaries: relative rank error about 1 / accuracy.
 QUANTILE_ACCURACY = 10_000
 # Relative standard deviation of the distinct-count sketch.
 DISTINCT_RSD = 0.01
+# Stored sketches: delay ranks are off by about half a percent, aircraft counts by about one.
+DELAY_SKETCH_SIZE = 800
+TAIL_SKETCH_BITS = 13
 
 
 def _airline():
@@ -63,3 +67,39 @@ def heavy_routes(inputs: DataFrame, min_share: float = 0.01) -> DataFrame:
     return with_total.where(F.col("flights_est") >= F.lit(min_share) * F.col("_total")).select(
         "Route", "flights_est", ratio(F.col("flights_est"), F.col("_total")).alias("share")
     )
+
+
+def segment_sketches(inputs: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Small summaries of each dashboard segment: counts, a sketch of known arrival delays and one of aircraft.
+
+    ``inputs`` are rollup input rows that also carry ``known_delay`` (null where no delay was reported) and
+    ``Tail_Number``. Summaries of separate loads (``by``) can be combined later without their flights.
+    """
+    return inputs.where(F.col("Month").isNotNull()).groupBy(*by, *SEGMENT).agg(
+        F.count(F.lit(1)).alias("flights"), F.count("known_delay").alias("known_delays"),
+        F.expr(f"kll_sketch_agg_double(known_delay, {DELAY_SKETCH_SIZE})").alias("delays"),
+        F.hll_sketch_agg("Tail_Number", TAIL_SKETCH_BITS).alias("aircraft"),
+    )
+
+
+def merge_sketches(sketches: DataFrame, by: list[str]) -> DataFrame:
+    """Summaries that share ``by`` as one."""
+    return sketches.groupBy(*by).agg(
+        F.sum("flights").alias("flights"), F.sum("known_delays").alias("known_delays"),
+        F.expr("kll_merge_agg_double(delays)").alias("delays"), F.hll_union_agg("aircraft").alias("aircraft"),
+    )
+
+
+def sketch_answers(sketches: DataFrame, requests: DataFrame) -> DataFrame:
+    """Flights, delay quantiles and number of aircraft for every request's selection, from stored summaries alone."""
+    keyed, selections = distinct_selections(requests)
+    merged = merge_sketches(masked_rows(sketches, selections), MASK)
+    found = merge_sketches(match_selections(merged, selections), ["sel_key"])
+    points = F.expr("kll_sketch_get_quantile_double(delays, array(0.5D, 0.9D, 0.99D))")
+    answers = found.select(
+        "sel_key", "flights", "known_delays", F.when(F.col("known_delays") > 0, points).alias("points"),
+        F.hll_sketch_estimate("aircraft").alias("tails"),
+    )
+    answers = copy_to_requests(keyed, answers, ["sel_key"], "left").fillna(0, ["flights", "known_delays", "tails"])
+    quantiles = [F.col("points")[k].alias(name) for k, name in enumerate(("p50", "p90", "p99"))]
+    return answers.select("request_id", "flights", "known_delays", *quantiles, "tails")

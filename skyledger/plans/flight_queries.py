@@ -416,6 +416,17 @@ def delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.delay_quantiles(analysis(spark, data_dir))
 
 
+def stored_delay_sketches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store rollups and segment sketches of every load side by side; answer all requests from the sketches."""
+    flights = analysis(spark, data_dir).withColumns({
+        "known_delay": F.col("ArrDelay"), "load": F.regexp_extract("src_file", r"extracts/([^/]+)/", 1),
+    })
+    inputs = jobs.write_and_read(spark, rollups.rollup_input(flights, keep=["known_delay", "Tail_Number", "load"]), "sketch_input")
+    folder = jobs.store_rollups(spark, rollups.build_rollups(inputs))
+    stored = jobs.store_sketches(spark, sketches.segment_sketches(inputs, by=("load",)), folder)
+    return sketches.sketch_answers(stored, tables.report_requests(spark, data_dir))
+
+
 def distinct_tails_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.distinct_tails_approx(cleaned(spark, data_dir))
 

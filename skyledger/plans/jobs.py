@@ -79,6 +79,13 @@ def store_rollups(spark: SparkSession, stacked: DataFrame, out: str | None = Non
     return out
 
 
+def store_sketches(spark: SparkSession, sketches: DataFrame, rollups_folder: str) -> DataFrame:
+    """Store segment sketches beside the rollups, one partition per load, and return them as stored."""
+    folder = f"{rollups_folder.rstrip('/')}_sketches"
+    sketches.write.partitionBy("load").parquet(folder)
+    return spark.read.parquet(folder)
+
+
 def read_stored_rollups(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(folder)
 
