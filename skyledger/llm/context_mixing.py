@@ -1,21 +1,27 @@
-"""Language-model scores by logistic mixing of hashed-context bit predictors.
+"""Language-model scores by logistic mixing of context predictors, bit by bit.
 
 A text is read as its words, A-Z in lower case, each followed by a separator, and coded byte by
-byte with a binary prefix code, so frequent characters cost few binary decisions. Several tables
-count how each decision went after the last two, four and six bytes; contexts are hashed into a
-fixed number of slots. The log odds of the tables are added with weights, and which set of weights
-applies depends on the contexts seen before. A last table corrects the mixed chance by how such
-chances turned out.
-
-Learning first counts all training text, in two halves dealt by a checksum of each text. Weights and
-then corrections are learned from how the counts of one half predict the other, so no text, nor a
-copy of it, vouches for itself. All that is summed are whole numbers, so a score depends neither on
-the order of documents nor on their partitions. The model has a fixed size whatever the corpus.
+byte with a binary prefix code, so frequent characters cost few binary decisions. Three predictors
+know how each decision went after the last two, four and six bytes. Their log odds are added with
+weights, and which set of weights applies depends on the contexts seen before. A last table
+corrects the mixed chance by how such chances turned out. While a text is scored, block after
+block, it shifts trust between this mix and its shortest context, whichever foretells the text better.
+
+All that the predictors need to know of a byte is its window: the byte and the six before it. One pass
+over the texts counts the distinct windows and deals them by their last contexts into buckets, stored
+as a table that grows with the corpus; every context keeps counts of its own. Weights, corrections and
+costs are worked out from that table, once a window, and the texts then look their windows up. The
+most frequent windows are sent to all tasks; the others meet their costs in a join.
+
+The training texts are dealt into halves by a checksum. Weights and then corrections are learned from
+how the counts of one half predict the other, so no text, nor a copy of it, vouches for itself. All that is
+summed are whole numbers, so a score depends neither on the order of documents nor on their partitions.
 """
 
 from __future__ import annotations
 
 import heapq
+import math
 import zlib
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
@@ -28,17 +34,23 @@ from pyspark.sql import functions as F
 from .text import add_columns, stored, text_bytes
 
 ORDERS = (2, 4, 6)
-SLOT_BITS = (19, 21, 22)
-OFFSETS = np.concatenate(([0], np.cumsum([1 << b for b in SLOT_BITS])))
 PRIOR = 0.3
 START_WEIGHT = 0.4
 ODDS_STEPS = 65
 STEPS = 32
-PIECE = 1 << 20
-MEMORY_BITS = 22
-BLOCK = 1 << 17
+# Text is worked on in runs of this many bytes, and costs are summed over blocks.
+PIECE = 1 << 22
+BLOCK = 256
+HELD_WINDOWS = 3_000_000
+BUCKET_BYTES = 4_000_000
+FREQUENT_WINDOWS = 3_000_000
 FREQUENT_TOKENS = 300_000
+LOOKUP_BITS = 23
+START_TRUST, MOST_TRUST = 2.0, 8.0
 END = b"\n"
+HELD_OUT = 2
+BYTE, EARLIER = np.uint64(48), np.uint64((1 << 48) - 1)
+KIND, WINDOW = np.uint64(56), np.uint64((1 << 56) - 1)
 
 
 def token_stream(text: bytes) -> bytes:
@@ -78,24 +90,18 @@ def byte_windows(texts: list[bytes]) -> np.ndarray:
     return np.delete(windows, (ends[:, None] - np.arange(1, 8)).ravel())
 
 
-def decisions(windows: np.ndarray, code) -> tuple[np.ndarray, np.ndarray, list[np.ndarray], np.ndarray]:
-    """Node, bit and table slots of every binary decision that codes the last bytes of ``windows``, and each window's number of decisions."""
+def decisions(last: np.ndarray, code) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Node and bit of every binary decision that codes the bytes ``last``, and each byte's number of decisions."""
     length, nodes, bits = code
-    data, earlier = (windows >> np.uint64(48)).astype(np.int64), windows & np.uint64((1 << 48) - 1)
-    steps = length[data]
-    after = np.cumsum(steps)
-    cell = np.repeat(data * nodes.shape[1] - after + steps, steps)
+    steps = length[last]
+    cell = np.repeat(last * nodes.shape[1] - np.cumsum(steps) + steps, steps)
     cell += np.arange(len(cell))
-    node, bit = nodes.ravel()[cell], bits.ravel()[cell]
-    salt, slots = node * np.uint32(0x85EBCA6B), []
-    for order, slot_bits, offset in zip(ORDERS, SLOT_BITS, OFFSETS):
-        context = (earlier >> np.uint64(48 - 8 * order)) + np.uint64(order)
-        slot = np.repeat((context * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)).astype(np.uint32), steps)
-        slot ^= salt
-        slot *= np.uint32(0xC2B2AE35)
-        slot >>= np.uint32(32 - slot_bits)
-        slots.append(slot + offset)
-    return node, bit, slots, steps
+    return nodes.ravel()[cell], bits.ravel()[cell], steps
+
+
+def context(windows: np.ndarray, order: int) -> np.ndarray:
+    """The ``order`` bytes before the last one of each window."""
+    return (windows & EARLIER) >> np.uint64(48 - 8 * order)
 
 
 def mixed(odds: list[np.ndarray], weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -143,8 +149,8 @@ def fitted_weights(numbers: np.ndarray) -> np.ndarray:
     return weights.astype(np.float32)
 
 
-def _pieces(texts: Iterator[bytes]) -> Iterator[tuple[list[bytes], list[int]]]:
-    """Runs of token streams, about ``PIECE`` bytes at a time, and the number of each run's text.
+def _runs(texts: Iterable[bytes]) -> Iterator[tuple[list[bytes], list[int]]]:
+    """Token streams, about ``PIECE`` bytes at a time, and the number of each run's text.
 
     A long text is cut into runs of ``PIECE`` bytes, so the arrays made from a piece stay small.
     """
@@ -162,75 +168,130 @@ def _pieces(texts: Iterator[bytes]) -> Iterator[tuple[list[bytes], list[int]]]:
         yield held, owners
 
 
-def train_model(texts: DataFrame) -> dict:
-    """The merged model of all rows of ``texts`` (one column ``text``)."""
+def _summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys, ascending, and the sum of their numbers."""
+    keys, numbers = (np.concatenate(x) for x in zip(*parts))
+    order = np.argsort(keys, kind="stable")
+    keys, numbers = keys[order], numbers[order]
+    first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1]))) if len(keys) else np.zeros(0, np.int64)
+    return keys[first], np.add.reduceat(numbers, first) if len(first) else numbers
 
-    def histogram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(256, np.int64)
-        for batch in batches:
-            for text in text_bytes(batch.column(0)):
-                counts += np.bincount(np.frombuffer(text.lower() + END, np.uint8), minlength=256)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(256)), pa.array(counts)], ["byte", "n"])
 
-    seen = {r["byte"]: r["n"] for r in texts.mapInArrow(histogram, "byte long, n long").groupBy("byte").agg(F.sum("n").alias("n")).collect()}
-    code = prefix_code(np.array([seen.get(b, 0) for b in range(256)]))
-    sent = texts.sparkSession.sparkContext.broadcast(code)
+def window_table(docs: DataFrame) -> DataFrame:
+    """The distinct windows of all texts, one row per bucket: ``windows`` and their numbers in each half and held out.
 
-    def distinct_decisions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        """Half, node, bit, slots and number of the decisions in each piece of text."""
-        for batch in batches:
-            for half in (0, 1):
-                for runs, _ in _pieces(t for t in text_bytes(batch.column(0)) if zlib.crc32(t) & 1 == half):
-                    # Equal windows take equal decisions, so each is worked out once and weighed by its number.
-                    windows, times = np.unique(byte_windows(runs), return_counts=True)
-                    node, bit, slots, steps = decisions(windows, sent.value)
-                    yield half, node, bit, slots, np.repeat(times, steps)
+    ``docs`` has the columns ``text`` and ``held_out``. A bucket holds all windows that share their last four
+    bytes of context; the number of buckets follows the size of the texts.
+    """
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = max(16, -(-size // BUCKET_BYTES))
+
+    def dealt(keys: np.ndarray, numbers: np.ndarray) -> pa.RecordBatch:
+        bucket = (context(keys, 4) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(20)) % np.uint64(buckets)
+        order = np.argsort(bucket, kind="stable")
+        bucket, keys, numbers = bucket[order], keys[order], numbers[order].astype(np.uint32)
+        first = np.flatnonzero(np.concatenate(([True], bucket[1:] != bucket[:-1])))
+        cut = lambda values: [x.tobytes() for x in np.split(values, first[1:])]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(bucket[first].astype(np.int64)), pa.array(cut(keys), pa.binary()), pa.array(cut(numbers), pa.binary())], ["bucket", "keys", "numbers"]
+        )
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Both counts of a slot share one number, the ones in its upper half, to be added at once.
-        counts, low = np.zeros((2, OFFSETS[-1]), np.uint64), np.uint64(0xFFFFFFFF)
-        for half, _, bit, slots, times in distinct_decisions(batches):
-            seen = np.where(bit, np.uint64(1 << 32), np.uint64(1)) * times.astype(np.uint64)
-            for s in slots:
-                np.add.at(counts[half], s, seen)
-        for k in range(0, OFFSETS[-1], BLOCK):
-            if (part := counts[:, k : k + BLOCK]).any():
-                values = np.stack((part & low, part >> np.uint64(32))).astype(np.uint32).tobytes()
-                yield pa.RecordBatch.from_arrays([pa.array([k // BLOCK], pa.int32()), pa.array([values], pa.binary())], ["block", "counts"])
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, np.ndarray] = {}
+        held: list = []
         for batch in batches:
-            for block, values in zip(batch.column(0).to_pylist(), batch.column(1)):
-                part = np.frombuffer(values.as_py(), np.uint32).astype(np.float64)
-                sums[block] = sums[block] + part if block in sums else part
-        for block, part in sums.items():
-            zero, one = (np.vstack((halves, halves.sum(axis=0))) for halves in part.reshape(2, 2, -1))
-            odds = np.log((one + PRIOR) / (zero + PRIOR)).astype(np.float32)
-            yield pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([odds.tobytes()], pa.binary())], ["block", "counts"])
-
-    schema = "block int, counts binary"
-    # Every task writes tables of the same size, so their number follows the cores and not the partitions.
-    tasks = 2 * texts.sparkSession.sparkContext.defaultParallelism
-    merged = texts.coalesce(tasks).mapInArrow(count, schema).repartition("block").mapInArrow(merge, schema)
-    # Log odds by the first half, the second and both. The tables have a fixed number of slots, so what reaches the driver does not grow.
-    odds = np.zeros((3, OFFSETS[-1]), np.float32)
-    for row in merged.toLocalIterator():
-        values = np.frombuffer(bytes(row["counts"]), np.float32).reshape(3, -1)
-        odds[:, row["block"] * BLOCK :][:, : values.shape[1]] = values
-    halves = texts.sparkSession.sparkContext.broadcast(odds[:2])
+            out = batch.column(1).to_pylist()
+            for runs, owners in _runs(text_bytes(batch.column(0))):
+                kinds = np.array([HELD_OUT if out[k] else zlib.crc32(run) & 1 for run, k in zip(runs, owners)], np.uint64)
+                windows = byte_windows(runs) | np.repeat(kinds << KIND, [len(run) for run in runs])
+                held.append(np.unique(windows, return_counts=True))
+                if sum(len(keys) for keys, _ in held) > HELD_WINDOWS:
+                    held = [_summed(held)]
+                    if len(held[0][0]) > HELD_WINDOWS // 2:
+                        yield dealt(*held.pop())
+        if held:
+            yield dealt(*_summed(held))
+
+    def merge(table: pa.Table) -> pa.Table:
+        parts = [(np.frombuffer(k, np.uint64), np.frombuffer(n, np.uint32).astype(np.int64)) for k, n in zip(table["keys"].to_pylist(), table["numbers"].to_pylist())]
+        keys, numbers = _summed(parts)
+        windows, own = np.unique(keys & WINDOW, return_inverse=True)
+        totals = np.zeros((3, len(windows)), np.int64)
+        totals[(keys >> KIND).astype(np.int64), own] = numbers
+        return pa.table({"bucket": table["bucket"][:1], "windows": pa.array([windows.tobytes()], pa.binary()), "totals": pa.array([totals.tobytes()], pa.binary())})
+
+    counted = docs.select("text", "held_out").mapInArrow(count, "bucket long, keys binary, numbers binary")
+    return stored(counted.groupBy("bucket").applyInArrow(merge, "bucket long, windows binary, totals binary"))
+
+
+def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The windows of each bucket and their numbers in the first half, the second and held out."""
+    for batch in batches:
+        for windows, totals in zip(batch.column("windows"), batch.column("totals")):
+            yield np.frombuffer(windows.as_py(), np.uint64), np.frombuffer(totals.as_py(), np.int64).reshape(3, -1)
+
+
+def _log_odds(place: np.ndarray, bit: np.ndarray, halves: np.ndarray) -> np.ndarray:
+    """Log odds at each place after the first half, the second and both; zero where nothing was seen."""
+    odds = []
+    for numbers in (halves[0], halves[1], halves[0] + halves[1]):
+        one, all_ = np.bincount(place, numbers * bit), np.bincount(place, numbers)
+        odds.append(np.log((one + PRIOR) / (all_ - one + PRIOR)).astype(np.float32))
+    return np.stack(odds)
+
+
+class Predictors:
+    """Log odds of all decisions in a bucket; the shortest contexts, which buckets share, are given."""
+
+    def __init__(self, code, keys: np.ndarray, odds: np.ndarray):
+        self.code, self.keys, self.odds = code, keys, odds
+
+    @classmethod
+    def learn(cls, table: DataFrame) -> Predictors:
+        """Collects how often each byte follows two others: at most 2^24 numbers, some thousands in most languages."""
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for windows, totals in _buckets(batches):
+                three, own = np.unique(windows >> np.uint64(32), return_inverse=True)
+                halves = [pa.array(np.bincount(own, n).astype(np.int64)) for n in totals[:2]]
+                yield pa.RecordBatch.from_arrays([pa.array(three.astype(np.int64)), *halves], ["three", "a", "b"])
+
+        found = table.mapInArrow(count, "three long, a long, b long").groupBy("three").agg(F.sum("a").alias("a"), F.sum("b").alias("b")).orderBy("three").toArrow()
+        three, halves = found["three"].to_numpy(), np.stack([found[c].to_numpy() for c in "ab"])
+        last = three >> 16
+        code = prefix_code(np.bincount(last, halves.sum(axis=0), 256).astype(np.int64))
+        node, bit, steps = decisions(last, code)
+        keys, place = np.unique(np.repeat(three & 0xFFFF, steps) << 8 | node, return_inverse=True)
+        return cls(code, keys.astype(np.uint64), _log_odds(place, bit, np.repeat(halves, steps, axis=1)))
+
+    def __call__(self, windows: np.ndarray, totals: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]:
+        """Node and bit of every decision, decisions per window, and for each order the odds by the first half, the second and both."""
+        node, bit, steps = decisions((windows >> BYTE).astype(np.int64), self.code)
+        halves, key = np.repeat(totals[:2], steps, axis=1), node.astype(np.uint64)
+        odds = [self.odds[:, np.searchsorted(self.keys, np.repeat(context(windows, ORDERS[0]) << np.uint64(8), steps) | key)]]
+        for order in ORDERS[1:]:
+            _, place = np.unique(np.repeat(context(windows, order) << np.uint64(8), steps) | key, return_inverse=True)
+            odds.append(_log_odds(place, bit, halves)[:, place])
+        return node, bit, steps, odds
+
+
+def window_costs(table: DataFrame) -> DataFrame:
+    """``window``, its number ``n`` in all texts, and the log10 chance of its last byte by the ``mix`` and by the ``short`` context alone."""
+    context_ = table.sparkSession.sparkContext
+    predictors = context_.broadcast(Predictors.learn(table))
 
     def tally(cells: Callable[..., np.ndarray], size: int) -> np.ndarray:
-        """Number of decisions in each of ``size`` cells, every text predicted by the other half."""
+        """Number of decisions in each of ``size`` cells, every half predicted by the other."""
 
         def tallied(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sums = np.zeros(size)
-            for half, node, bit, slots, times in distinct_decisions(batches):
-                sums += np.bincount(cells(node, bit, [halves.value[1 - half][s] for s in slots]), times, size)
+            for windows, totals in _buckets(batches):
+                node, bit, steps, odds = predictors.value(windows, totals)
+                for half in (0, 1):
+                    sums += np.bincount(cells(node, bit, [o[1 - half] for o in odds]), np.repeat(totals[half], steps), size)
             at = np.flatnonzero(sums)
             yield pa.RecordBatch.from_arrays([pa.array(at, pa.int64()), pa.array(sums[at].astype(np.int64))], ["cell", "n"])
 
-        found = texts.mapInArrow(tallied, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+        found = table.mapInArrow(tallied, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
         numbers = np.zeros(size)
         numbers[found["cell"].to_numpy()] = found["n"].to_numpy()
         return numbers
@@ -240,47 +301,98 @@ def train_model(texts: DataFrame) -> dict:
     centre = np.tile(1 / (1 + np.exp(-(np.arange(STEPS) + 0.5) * 16 / STEPS + 8)), 256)
     zero, one = corrections.reshape(-1, 2).T
     corrected = (one + 20 * centre) / (zero + one + 20)
-    return {"code": code, "odds": odds[2], "weights": weights, "corrected": corrected.astype(np.float32)}
 
-
-class Scorer:
-    """Scores texts under a merged model and remembers what recent byte windows cost.
-
-    A window always costs the same under one model, so remembering changes no score.
+    def cost(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for windows, totals in _buckets(batches):
+            node, bit, steps, odds = predictors.value(windows, totals)
+            known = [o[2] for o in odds]
+            total, _ = mixed(known, weights)
+            chances = 0.5 / (1 + np.exp(-total)) + 0.5 * corrected[correction_cell(node, total)], 1 / (1 + np.exp(-known[0]))
+            first = np.cumsum(steps) - steps
+            logs = [np.add.reduceat(np.log10(np.where(bit, p, 1 - p)), first).astype(np.float32) for p in chances]
+            yield pa.RecordBatch.from_arrays([pa.array(windows.view(np.int64)), pa.array(totals.sum(axis=0)), *map(pa.array, logs)], ["window", "n", "mix", "short"])
+
+    return stored(table.mapInArrow(cost, "window long, n long, mix float, short float"))
+
+
+def frequent_windows(costs: DataFrame, most: int = FREQUENT_WINDOWS) -> tuple[int, tuple[np.ndarray, ...]]:
+    """The least number of occurrences that at most ``most`` windows reach, and these windows with their costs."""
+    sizes = costs.groupBy(F.floor(4 * F.log2("n")).alias("size")).agg(F.count(F.lit(1)).alias("windows")).orderBy(F.desc("size")).collect()
+    least, left = math.inf, most
+    for row in sizes:
+        left -= row["windows"]
+        if left < 0:
+            break
+        least = row["size"]
+    found = costs.where(F.floor(4 * F.log2("n")) >= F.lit(float(least))).select("window", "mix", "short").toArrow()
+    order = np.argsort(found["window"].to_numpy())
+    return least, tuple(found[c].to_numpy()[order] for c in ("window", "mix", "short"))
+
+
+class Lookup:
+    """Costs of the frequent windows, by a table of hashed places that is right for most and a search for the rest."""
+
+    def __init__(self, windows: np.ndarray, mix: np.ndarray, short: np.ndarray):
+        # One more window, which no text holds, stands for all that are not here.
+        self.windows = np.append(windows, np.int64(-1)).view(np.uint64)
+        self.costs = np.stack([np.append(c, np.float32(0)) for c in (mix, short)])
+        self.places = np.full(1 << LOOKUP_BITS, len(windows), np.int32)
+        self.places[self._place(self.windows[:-1])] = np.arange(len(windows), dtype=np.int32)
+
+    def _place(self, windows: np.ndarray) -> np.ndarray:
+        return (windows * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - LOOKUP_BITS)).astype(np.int64)
+
+    def find(self, windows: np.ndarray) -> np.ndarray:
+        at = self.places[self._place(windows)]
+        other = np.flatnonzero(self.windows[at] != windows)
+        if len(other):
+            near = np.searchsorted(self.windows[:-1], windows[other])
+            at[other] = np.where(self.windows[near] == windows[other], near, len(self.windows) - 1)
+        return at
+
+    def blocks(self, texts: Iterable[bytes]) -> tuple[list[np.ndarray], list[list[dict]]]:
+        """For each text the two costs of its blocks, one after the other, and the windows that are not here."""
+        sums, missing = [], []
+        for runs, owners in _runs(texts):
+            windows, ends = byte_windows(runs), np.cumsum([len(run) for run in runs])
+            at = self.find(windows)
+            starts = ends - [len(run) for run in runs]
+            edges = np.concatenate([np.arange(a, b, BLOCK) for a, b in zip(starts, ends)])
+            costs = np.add.reduceat(self.costs[:, at], edges, axis=1, dtype=np.float64)
+            cuts = np.searchsorted(edges, [*starts, ends[-1]])
+            absent = np.flatnonzero(at == len(self.windows) - 1)
+            split = np.searchsorted(absent, [*starts, ends[-1]])
+            for k, owner in enumerate(owners):
+                if owner == len(sums):
+                    sums.append(np.zeros((2, 0)))
+                    missing.append([])
+                before = sums[owner].shape[1]
+                own = absent[split[k] : split[k + 1]]
+                blocks = (own - starts[k]) // BLOCK + before
+                missing[owner] += [{"block": b, "window": w} for b, w in zip(blocks.tolist(), windows[own].view(np.int64).tolist())]
+                sums[owner] = np.hstack((sums[owner], costs[:, cuts[k] : cuts[k + 1]]))
+        return sums, missing
+
+
+def trusted_scores(blocks: list[np.ndarray]) -> np.ndarray:
+    """log10 probability of each text from the two costs of its blocks.
+
+    The log odds of trusting the first cost start alike for every text and move by how much better it
+    foretold each block. All texts take a step together.
     """
-
-    def __init__(self, model: dict):
-        self.model = model
-        self.windows, self.costs = np.full(1 << MEMORY_BITS, -1, np.int64).view(np.uint64), np.zeros(1 << MEMORY_BITS, np.float32)
-
-    def _cost(self, windows: np.ndarray) -> np.ndarray:
-        """log10 probability of the last byte of each window after the others."""
-        node, bit, slots, steps = decisions(windows, self.model["code"])
-        total, _ = mixed([self.model["odds"][s] for s in slots], self.model["weights"])
-        chance = 0.5 / (1 + np.exp(-total)) + 0.5 * self.model["corrected"][correction_cell(node, total)]
-        logs = np.log10(np.where(bit, chance, 1 - chance))
-        return np.add.reduceat(logs, np.cumsum(steps) - steps)
-
-    def scores(self, texts: Iterable[bytes]) -> list[float]:
-        """log10 probability of each text's token stream."""
-        found: list[float] = []
-        for runs, owners in _pieces(texts):
-            windows = byte_windows(runs)
-            place = (windows * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - MEMORY_BITS)).astype(np.int64)
-            costs, missing = self.costs[place], np.flatnonzero(self.windows[place] != windows)
-            if len(missing):
-                new, own = np.unique(windows[missing], return_inverse=True)
-                costs[missing] = self._cost(new)[own]
-                self.windows[place[missing]] = windows[missing]
-                kept = missing[self.windows[place[missing]] == windows[missing]]
-                self.costs[place[kept]] = costs[kept]
-            starts = np.cumsum([0, *map(len, runs[:-1])])
-            for owner, score in zip(owners, np.add.reduceat(costs, starts, dtype=np.float64).tolist()):
-                if owner == len(found):
-                    found.append(score)
-                else:
-                    found[owner] += score
-        return found
+    sizes = np.array([b.shape[1] for b in blocks], np.int64)
+    order = np.argsort(-sizes, kind="stable")
+    costs = np.concatenate(blocks, axis=1) * math.log(10) if blocks else np.zeros((2, 0))
+    starts, active = (np.cumsum(sizes) - sizes)[order], np.searchsorted(-sizes[order], -np.arange(sizes.max(initial=0)), "left")
+    trust, scores = np.full(len(blocks), START_TRUST), np.zeros(len(blocks))
+    for step, n in enumerate(active.tolist()):
+        mix, short = costs[:, starts[:n] + step]
+        own = trust[:n]
+        scores[:n] += np.logaddexp(mix - np.logaddexp(0, -own), short - np.logaddexp(0, own))
+        trust[:n] = np.clip(own + mix - short, -MOST_TRUST, MOST_TRUST)
+    found = np.empty(len(blocks))
+    found[order] = scores / math.log(10)
+    return found
 
 
 def token_counts(texts: DataFrame) -> DataFrame:
@@ -297,7 +409,7 @@ def token_counts(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(count, "token binary, n long").groupBy("token").agg(F.sum("n").alias("c"))
 
 
-def score_documents(docs: DataFrame, held_out: Column, frequent: int = FREQUENT_TOKENS) -> DataFrame:
+def score_documents(docs: DataFrame, held_out: Column, frequent: int = FREQUENT_TOKENS, frequent_bytes: int = FREQUENT_WINDOWS) -> DataFrame:
     """Scores of every document under models learned from the rows that are not ``held_out``.
 
     Returns ``doc_id``, ``held_out``, ``n_tokens`` (words and the end), ``n_known`` (tokens that
@@ -305,20 +417,20 @@ def score_documents(docs: DataFrame, held_out: Column, frequent: int = FREQUENT_
     counts), ``score`` (log10 probability by the context model) and ``bits_per_byte``. A null text
     is an empty one. Without training rows all chances are even.
 
-    The ``frequent`` most common tokens are sent to all tasks; the others meet their counts in a
-    join.
+    The ``frequent`` most common tokens and ``frequent_bytes`` byte windows are sent to all tasks; the
+    others meet their counts and costs in a join.
     """
     docs = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    training = docs.where("not held_out").select("text")
-    model = train_model(training)
-    counts = stored(token_counts(training))
+    costs = window_costs(window_table(docs))
+    _, windows = frequent_windows(costs, frequent_bytes)
+    counts = stored(token_counts(docs.where("not held_out").select("text")))
     all_tokens, distinct = counts.agg(F.sum("c"), F.count(F.lit(1))).first()
     top = {bytes(r["token"]): r["c"] for r in counts.orderBy(F.desc("c"), "token").limit(frequent).toLocalIterator()}
-    sent = docs.sparkSession.sparkContext.broadcast((model, top))
+    sent = docs.sparkSession.sparkContext.broadcast((windows, top))
 
     def make():
-        model, known = sent.value
-        scorer = Scorer(model)
+        windows, known = sent.value
+        lookup = Lookup(*windows)
         logs = {token: np.log10(c + 1) for token, c in known.items()}
 
         def score(batch: pa.RecordBatch) -> list[pa.Array]:
@@ -333,18 +445,34 @@ def score_documents(docs: DataFrame, held_out: Column, frequent: int = FREQUENT_
                 base.append(float(sum(n * logs[t] for t, n in seen.items() if t in logs)))
                 sizes.append(sum(map(len, words)) + len(words) + (not words))
                 rare.append([{"token": t, "n": n} for t, n in other])
-            scores = scorer.scores(text_bytes(batch.column("text")))
+            blocks, missing = lookup.blocks(text_bytes(batch.column("text")))
+            flat = pa.array([b.ravel() for b in blocks], pa.list_(pa.float64()))
             kind = pa.list_(pa.struct([("token", pa.binary()), ("n", pa.int64())]))
-            return [pa.array(tokens), pa.array(found, pa.int64()), pa.array(base, pa.float64()), pa.array(scores, pa.float64()), pa.array(sizes), pa.array(rare, kind)]
+            places = pa.list_(pa.struct([("block", pa.int64()), ("window", pa.int64())]))
+            return [
+                pa.array(tokens), pa.array(found, pa.int64()), pa.array(base, pa.float64()), pa.array(sizes), pa.array(rare, kind), flat, pa.array(missing, places),
+            ]
 
         return score
 
-    fields = "n_tokens long, _known long, _base double, score double, _bytes long, _rare array<struct<token:binary,n:long>>"
-    scored = stored(add_columns(docs, make, fields, drop=("text",))).withColumn("_row", F.monotonically_increasing_id())
+    fields = ("n_tokens long, _known long, _base double, _bytes long, _rare array<struct<token:binary,n:long>>, "
+              "_blocks array<double>, _missing array<struct<block:long,window:long>>")
+    scored = stored(add_columns(docs, make, fields, drop=("text",)).withColumn("_row", F.monotonically_increasing_id()))
     rare = scored.select("_row", F.inline("_rare")).join(counts.hint("merge"), "token")
     rare = rare.groupBy("_row").agg(F.sum("n").alias("_more"), F.sum(F.col("n") * F.log10(F.col("c") + 1)).alias("_logs"))
+    absent = scored.select("_row", F.inline("_missing")).join(costs.hint("merge"), "window")
+    absent = absent.groupBy("_row").agg(F.sort_array(F.collect_list(F.struct("block", "mix", "short"))).alias("_absent"))
+
+    def total(batch: pa.RecordBatch) -> list[pa.Array]:
+        blocks = [np.array(b).reshape(2, -1) for b in batch.column("_blocks").to_pylist()]
+        for own, more in zip(blocks, batch.column("_absent").to_pylist()):
+            for place in more or ():
+                own[:, place["block"]] += place["mix"], place["short"]
+        return [pa.array(trusted_scores(blocks))]
+
+    joined = scored.drop("_rare", "_missing").join(rare, "_row", "left").join(absent, "_row", "left")
     none = F.lit(0)
-    return scored.drop("_rare").join(rare, "_row", "left").select(
+    return add_columns(joined, lambda: total, "score double", drop=("_blocks", "_absent")).select(
         "doc_id", "held_out", "n_tokens", (F.col("_known") + F.coalesce("_more", none)).alias("n_known"),
         F.lit(all_tokens or 0).cast("long").alias("train_tokens"),
         (F.col("_base") + F.coalesce("_logs", none) - F.col("n_tokens") * F.log10(F.lit(float((all_tokens or 0) + distinct + 1)))).alias("base_score"),

@@ -78,19 +78,43 @@ def test_language_model(spark):
 def test_language_model_does_not_depend_on_partitions(spark):
     rng = random.Random(5)
     words = ["".join(rng.choice("aeioulnrst") for _ in range(rng.randint(2, 8))) for _ in range(80)]
-    texts = spark.createDataFrame([(" ".join(rng.choices(words, k=60)),) for _ in range(120)], "text string")
-    one, many = (context_mixing.train_model(texts.repartition(n)) for n in (1, 6))
-    assert all(np.array_equal(one[part], many[part]) for part in ("odds", "weights", "corrected"))
-    # Small partitions teach weights and corrections too.
-    assert np.abs(many["weights"] - context_mixing.START_WEIGHT).max() > 0.05 and len(np.unique(many["corrected"])) > 100
-
-
-def test_score_of_a_text_longer_than_a_piece():
-    flat = {
-        "code": context_mixing.prefix_code(np.zeros(256)), "odds": np.zeros(context_mixing.OFFSETS[-1], np.float32),
-        "weights": np.ones((4, 3), np.float32), "corrected": np.full(256 * context_mixing.STEPS, 0.5, np.float32),
-    }
-    # Without any knowledge each byte takes eight even decisions, wherever a long text is cut.
-    long_text = b"ab " * context_mixing.PIECE
-    scores = context_mixing.Scorer(flat).scores([b"", long_text, b"one two"])
-    assert np.allclose(scores, [-n * 8 * math.log10(2) for n in (1, len(long_text), 8)], rtol=1e-6)
+    texts = [(k, " ".join(rng.choices(words, k=60))) for k in range(120)] + [(120, "unseen words only")]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    # With few windows sent to the tasks, the others come by a join.
+    runs = [
+        {r["doc_id"]: r["score"] for r in context_mixing.score_documents(docs.repartition(n), F.col("doc_id") % 7 == 1, frequent_bytes=sent).collect()}
+        for n, sent in ((1, 10**6), (6, 10**6), (3, 40))
+    ]
+    assert all(math.isclose(run[k], runs[0][k], rel_tol=1e-6) for run in runs for k in runs[0])
+
+
+def test_windows_and_their_chances(spark):
+    """Chances of the byte after a context add up to one, and windows are counted in their part of the texts."""
+    rows = [("abcd abcd abce", False), ("abcd xyz", True), (None, False), ("abca abcb", False)]
+    table = context_mixing.window_table(spark.createDataFrame(rows, "text string, held_out boolean"))
+    costs = {r["window"]: r for r in context_mixing.window_costs(table).collect()}
+    counted = Counter(w for text, _ in rows for w in context_mixing.byte_windows([context_mixing.token_stream((text or "").encode())]).tolist())
+    assert {w: r["n"] for w, r in costs.items()} == counted
+    model = context_mixing.Predictors.learn(table)
+    node, bit, steps = context_mixing.decisions(np.arange(256), model.code)
+    after = np.searchsorted(model.keys, np.uint64(int.from_bytes(b"bc", "little") << 8) | node.astype(np.uint64))
+    known = np.where(model.keys[np.minimum(after, len(model.keys) - 1)] == (int.from_bytes(b"bc", "little") << 8 | node), model.odds[2][np.minimum(after, len(model.keys) - 1)], 0)
+    chances = np.multiply.reduceat(np.where(bit, 1 / (1 + np.exp(-known)), 1 / (1 + np.exp(known))), np.cumsum(steps) - steps)
+    assert math.isclose(chances.sum(), 1, rel_tol=1e-6) and chances.argmax() == ord("d")
+
+
+def test_trust_moves_to_the_better_cost():
+    good, bad = np.full(6, -10.0), np.full(6, -40.0)
+    scores = context_mixing.trusted_scores([np.stack((good, bad)), np.stack((bad, good)), np.zeros((2, 0)), np.stack((good[:1], bad[:1]))])
+    assert np.allclose(scores[[0, 2]], [-60, 0], atol=0.1) and -66 < scores[1] < -60 and math.isclose(scores[3], -10, abs_tol=0.1)
+
+
+def test_blocks_of_texts_longer_than_a_run(monkeypatch):
+    monkeypatch.setattr(context_mixing, "PIECE", 512)
+    texts = [b"", b"ab " * 700, b"one two"]
+    windows = np.unique(np.concatenate([context_mixing.byte_windows(runs) for runs, _ in context_mixing._runs(texts)])).view(np.int64)
+    sent = context_mixing.Lookup(windows[1:], *np.full((2, len(windows) - 1), -1, np.float32))
+    sums, missing = sent.blocks(texts)
+    absent = [len(m) for m in missing]
+    assert [int(-s[0].sum()) + m for s, m in zip(sums, absent)] == [1, 2100, 8] and sum(absent) > 0
+    assert all(m["window"] == windows[0] for own in missing for m in own)
