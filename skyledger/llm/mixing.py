@@ -29,6 +29,8 @@ WEIGHTS = (5, 2, 1)
 MAX_PASSES = 3
 BLOCK_WORDS = 64
 SLOTS_PER_SHARD = 1 << 17
+# Copies of one row are numbered this many at a time.
+COPY_RUN = 10_000
 BUCKET_DOCUMENTS = 20_000
 SEED = 7
 
@@ -113,18 +115,22 @@ def _draw_slots(spark, sources: pd.DataFrame, seed: int) -> DataFrame:
 def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, block_words: int = BLOCK_WORDS, seed: int = SEED):
     """``(sizes, pieces)`` of the mix of all ``docs``.
 
-    ``sizes`` has a row per input row: ``row_key``, ``doc_id``, ``size`` in words, and
+    ``sizes`` has a row per input row: ``row_key``, ``copy``, ``doc_id``, ``size`` in words, and
     ``source_no``, ``source_size`` and ``target`` of its source. ``pieces`` has a row for each
-    document in each filled slot: ``row_key``, ``shard``, ``slot``, ``pass``, ``first_word`` and
+    document in each filled slot: ``row_key``, ``copy``, ``shard``, ``slot``, ``pass``, ``first_word`` and
     ``n_words``. Sources are ordered by code point, null last, and weigh ``weights`` in turn.
     One small row per source goes through the driver: a mix is defined by naming its sources.
     Null and blank texts have size 0 and are never drawn. Rows that repeat id, source and text
-    are one document and share its pieces. Reruns on the same rows give the same mix.
+    share a ``row_key``; each counts as a document of its own, told apart by ``copy``. Reruns on the same rows give the same mix.
     """
     spark = docs.sparkSession
     key = F.xxhash64("doc_id", "source", "text")
     sizes = stored(docs.select(key.alias("row_key"), "doc_id", "source", F.size(split_words(F.col("text"))).cast("long").alias("size")))
-    once = sizes.distinct()
+    # Copies are counted before they are numbered, and numbered in runs, so no task holds a list of many.
+    once = sizes.groupBy("row_key", "doc_id", "source", "size").agg(F.count(F.lit(1)).alias("copies"))
+    once = once.withColumn("run", F.explode(F.expr(f"sequence(0, (copies - 1) div {COPY_RUN})"))).withColumn(
+        "copy", F.explode(F.expr(f"sequence(run * {COPY_RUN}, least(copies, (run + 1) * {COPY_RUN}) - 1)"))
+    ).drop("copies", "run")
     sources = once.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("documents"))
     rows = sorted(sources.collect(), key=lambda r: (r["source"] is None, r["source"] or ""))
     table = pd.DataFrame({"source": [r["source"] for r in rows], "source_size": [r["source_size"] for r in rows]}, dtype=object)
@@ -138,32 +144,33 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, block_words
     by_source = lambda df: df.join(named.withColumnRenamed("source", "_name"), F.col("source").eqNullSafe(F.col("_name"))).drop("_name", "source")
 
     buckets = max(1, -(-sum(r["documents"] for r in rows) // BUCKET_DOCUMENTS))
-    placed = by_source(once).withColumn("bucket", F.pmod("row_key", F.lit(buckets)))
+    dealt = F.when(F.col("copy") == 0, F.col("row_key")).otherwise(F.xxhash64("row_key", "copy"))
+    placed = by_source(once).withColumn("bucket", F.pmod(dealt, F.lit(buckets)))
     totals = placed.groupBy("source_no", "bucket").agg(F.sum("size").alias("n"))
     before = lambda *parts: Window.partitionBy(*parts).rowsBetween(Window.unboundedPreceding, -1)
     totals = totals.select("source_no", "bucket", F.coalesce(F.sum("n").over(before("source_no").orderBy("bucket")), F.lit(0)).alias("base"))
-    order = before("source_no", "bucket").orderBy("row_key", "doc_id")
+    order = before("source_no", "bucket").orderBy("row_key", "doc_id", "copy")
     placed = placed.withColumn("start", F.coalesce(F.sum("size").over(order), F.lit(0))).join(totals, ["source_no", "bucket"])
     start = F.col("base") + F.col("start")
-    cut = placed.where("size > 0").select("source_no", "row_key", "size", start.alias("start"))
+    cut = placed.where("size > 0").select("source_no", "row_key", "copy", "size", start.alias("start"))
     cut = cut.withColumn("block", F.explode(F.expr(f"sequence(start div {block_words}, (start + size - 1) div {block_words})")))
     first = F.greatest(F.col("block") * block_words - F.col("start"), F.lit(0))
     after = F.least((F.col("block") + 1) * block_words - F.col("start"), F.col("size"))
-    cut = cut.select("source_no", "block", "row_key", first.alias("first_word"), (after - first).alias("n_words"))
+    cut = cut.select("source_no", "block", "row_key", "copy", first.alias("first_word"), (after - first).alias("n_words"))
     if not rows:
         drawn = spark.createDataFrame([], "source_no int, block long, pass int, shard long, slot long")
     else:
         drawn = _draw_slots(spark, table[["source_size", "target", "blocks"]].astype(float), seed)
     # The drawn slots come from a few rows but are as many as the blocks: never broadcast them.
     pieces = cut.join(drawn.hint("merge"), ["source_no", "block"]).drop("source_no", "block")
-    return by_source(sizes), pieces
+    return by_source(once), pieces
 
 
 def words_taken(docs: DataFrame, **options) -> DataFrame:
     """``doc_id``, ``size``, ``source_size``, ``target`` and ``taken`` (words in the mix) of every row."""
     sizes, pieces = mix_sources(docs, **options)
-    taken = pieces.groupBy("row_key").agg(F.sum("n_words").alias("taken"))
-    return sizes.join(taken, "row_key", "left").select(
+    taken = pieces.groupBy("row_key", "copy").agg(F.sum("n_words").alias("taken"))
+    return sizes.join(taken, ["row_key", "copy"], "left").select(
         "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")
     )
 
@@ -172,11 +179,16 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The mix as documents, in the columns of ``docs``: one row per document and pass that takes words of it.
 
     A pass that takes every word keeps the text as it is; otherwise the taken runs of words are
-    joined by line breaks. ``n_chars``, if present, follows the text.
+    joined by line breaks. ``n_chars``, if present, follows the text. Among rows that repeat id, source and text,
+    the other columns come from one of them.
     """
-    _, pieces = mix_sources(docs, **options)
-    runs = pieces.groupBy("row_key").agg(F.collect_list(F.struct("pass", "first_word", "n_words")).alias("_pieces"))
-    keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "source", "text")).join(runs, "row_key").drop("row_key")
+    sizes, pieces = mix_sources(docs, **options)
+    runs = pieces.groupBy("row_key", "copy").agg(F.collect_list(F.struct("pass", "first_word", "n_words")).alias("_pieces"))
+    runs = runs.select(F.col("row_key").alias("_row_key"), "_pieces")
+    keyed = docs.withColumn("_row_key", F.xxhash64("doc_id", "source", "text"))
+    if not sizes.where("copy > 0").isEmpty():
+        keyed = keyed.dropDuplicates(["_row_key"])
+    keyed = keyed.join(runs, "_row_key").drop("_row_key")
     at, schema = docs.columns.index("text"), docs.schema
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

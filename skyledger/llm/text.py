@@ -49,6 +49,17 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def beside_own_columns(docs: DataFrame, step: Callable[[DataFrame], DataFrame], used: tuple[str, ...]) -> DataFrame:
+    """``step(docs)`` in the columns of ``docs``; only the ``used`` ones can change.
+
+    The step sees the others as one column, so none of their names can clash with its own.
+    """
+    others = [c for c in docs.columns if c not in used]
+    packed = [F.struct(*[F.col(f"`{c}`") for c in others]).alias("_carried")] if others else []
+    done = step(docs.select(*[c for c in docs.columns if c in used], *packed))
+    return done.select(*[F.col("_carried")[c].alias(c) if c in others else F.col(c) for c in docs.columns])
+
+
 def add_columns(
     df: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], list[pa.Array]]], fields: str, drop: tuple[str, ...] = ()
 ) -> DataFrame:

@@ -81,10 +81,11 @@ def train_chain(
 ) -> tuple[list[bytes], list[np.ndarray]]:
     """Telling words, and for each category the weights of features, earlier chances and intercept.
 
-    ``labels`` has ``doc_id`` and a 0/1 column per category; rows with a null are left out. At most
+    ``labels`` has ``doc_id`` and a 0/1 column per category; rows with a null are left out, and of
+    several for one id the highest counts, first category first. At most
     ``max_labelled`` rows train the chain, chosen by a hash of the id.
     """
-    complete = labels.select("doc_id", *categories).dropna().dropDuplicates(["doc_id"])
+    complete = labels.select("doc_id", *categories).dropna().groupBy("doc_id").agg(F.max(F.struct(*categories)).alias("_labels")).select("doc_id", "_labels.*")
     sample = stored(complete.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled))
     # The sample is bounded by ``max_labelled`` rows of a few numbers.
     labelled = stored(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id"))
@@ -93,13 +94,17 @@ def train_chain(
     words = _telling_words(labelled, categories, words_per_category)
     rows = add_columns(labelled, lambda: _training_features(words), "_features array<double>", drop=("text",))
     rows = stored(rows.withColumn("_fold", F.pmod(F.xxhash64(F.lit(1), "doc_id"), F.lit(folds))))
+    several = rows.select("_fold").distinct().count() > 1
     chain = []
     for k, category in enumerate(categories):
         ready = rows.withColumn("_vector", array_to_vector("_features"))
         learner = LogisticRegression(featuresCol="_vector", labelCol=category, probabilityCol="_chance", regParam=1e-3, maxIter=20)
         model = learner.fit(ready)
         chain.append(np.append(model.coefficients.toArray(), model.intercept))
-        if k + 1 < len(categories):
+        if k + 1 < len(categories) and not several:
+            # No rows are left to foretell these few: an even chance tells the next category nothing.
+            rows = rows.withColumn("_features", F.concat("_features", F.array(F.lit(0.5))))
+        elif k + 1 < len(categories):
             parts = [learner.fit(ready.where(F.col("_fold") != f)).transform(ready.where(F.col("_fold") == f)) for f in range(folds)]
             unseen = parts[0]
             for part in parts[1:]:

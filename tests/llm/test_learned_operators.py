@@ -57,6 +57,13 @@ def test_toxicity_chain_on_held_out_rows(spark):
     assert toxicity.predict_toxicity(docs, *toxicity.train_chain(docs, docs.limit(0), names), names).where("p_toxic is not null").count() == 0
 
 
+def test_toxicity_of_a_single_labelled_row(spark):
+    docs = spark.createDataFrame([(1, "some words"), (2, "others")], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 0, 0), (1, 1, 0), (2, None, 1)], "doc_id long, a int, b int")
+    scored = toxicity.predict_toxicity(docs, *toxicity.train_chain(docs, labels, ("a", "b")), ("a", "b"))
+    assert scored.where("p_a > 0.5 and p_b < 0.5").count() == 2
+
+
 def test_language_model(spark):
     rng = random.Random(2)
     words = ["".join(rng.choice("abcdefgh") for _ in range(rng.randint(2, 7))) for _ in range(300)]

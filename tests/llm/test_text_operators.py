@@ -12,6 +12,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from skyledger.llm import decontamination, license_scan, line_dedup, mixing, quality_rules, sharding, simhash_dedup
+from skyledger.llm.text import beside_own_columns
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 SPACE = " \t\n\x0b\f\r"
@@ -198,6 +199,33 @@ def test_mix_meets_targets(docs):
     assert all(set(r["text"].encode().split()) <= set(texts[r["doc_id"]]["text"].encode().split()) for r in mixed)
 
 
+def test_every_copy_of_a_row_counts_in_the_mix(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "COPY_RUN", 2)
+    words = lambda n, name: " ".join(f"{name}{k}" for k in range(n))
+    rows = [(1, words(500, "a"), "en", "x", None)] * 3 + [(2, words(500, "b"), "en", "y", None)]
+    table = spark.createDataFrame(rows, SCHEMA).repartition(3)
+    got = mixing.words_taken(table, block_words=10).collect()
+    assert [(r["source_size"], r["size"]) for r in got if r["doc_id"] == 1] == [(1500, 500)] * 3
+    for doc, target in ((1, 2000 * 5 / 7), (2, 2000 * 2 / 7)):
+        assert [r["target"] for r in got if r["doc_id"] == doc] == pytest.approx([target] * (3 if doc == 1 else 1))
+        assert abs(sum(r["taken"] for r in got if r["doc_id"] == doc) - target) <= 20
+    mixed = mixing.mixed_documents(table, block_words=10).collect()
+    assert sum(len(r["text"].split()) for r in mixed) == sum(r["taken"] for r in got)
+
+
+def test_steps_leave_other_columns_alone(spark):
+    """Columns named like the operators' own helpers come through, whatever the step."""
+    text = " ".join(f"word{k}" for k in range(60)) + "."
+    rows = spark.createDataFrame([(1, text, "a", 7, ["x"], "mine", 5.5, "k")], "doc_id long, text string, source string, n_words int, _words array<string>, row_key string, _row double, `a.b` string")
+    steps = [
+        lambda d: quality_rules.apply_quality_rules(d), simhash_dedup.keep_one_per_component, mixing.mixed_documents,
+        lambda d: decontamination.find_benchmark_passages(d, spark.createDataFrame([], "item_id long, text string")),
+    ]
+    for step in steps:
+        got = beside_own_columns(rows, step, ("doc_id", "text", "source"))
+        assert got.columns == rows.columns and got.collect() == rows.collect()
+
+
 def test_targets_and_permutation():
     assert mixing.source_targets([10, 100, 0], [5, 2, 1]) == [30.0, 80.0, 0.0]
     for size in (1, 2, 7, 1000):
