@@ -11,30 +11,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm import decontamination, mixing, quality_rules, sharding, simhash_dedup
+from skyledger.llm.text import beside_own_columns
 from skyledger.sources.tables import read_table
 from skyledger.workspace import run_folder
 
 
 def clean_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the quality rules, without the lines that fail them."""
-    kept = quality_rules.apply_quality_rules(docs).where("kept")
-    return kept.withColumns({"text": F.col("clean_text"), "n_chars": F.length("clean_text").cast("long")}).select(docs.columns)
+
+    def clean(texts: DataFrame) -> DataFrame:
+        kept = quality_rules.apply_quality_rules(texts).where("kept")
+        return kept.withColumns({"text": F.col("clean_text"), "n_chars": F.length("clean_text").cast("long")})
+
+    return beside_own_columns(docs, clean, ("text", "n_chars"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of every group of near duplicates."""
-    return simhash_dedup.keep_one_per_component(docs).select(docs.columns)
+    return beside_own_columns(docs, simhash_dedup.keep_one_per_component, ("doc_id", "text"))
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold no passage of a benchmark item."""
     benchmark = read_table(spark, data_dir, "benchmark")
-    return decontamination.find_benchmark_passages(docs, benchmark).where("not contaminated").select(docs.columns)
+    clean = lambda texts: decontamination.find_benchmark_passages(texts, benchmark).where("not contaminated")
+    return beside_own_columns(docs, clean, ("doc_id", "text"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents' words in the proportions of the source weights."""
-    return mixing.mixed_documents(docs)
+    return beside_own_columns(docs, mixing.mixed_documents, ("doc_id", "text", "source", "n_chars"))
 
 
 def place_in_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
