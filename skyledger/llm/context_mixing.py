@@ -31,6 +31,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..workspace import run_folder
 from .text import add_columns, stored, text_bytes
 
 ORDERS = (2, 4, 6)
@@ -39,7 +40,7 @@ START_WEIGHT = 0.4
 ODDS_STEPS = 65
 STEPS = 32
 # Text is worked on in runs of this many bytes, and costs are summed over blocks.
-PIECE = 1 << 22
+PIECE = 1 << 20
 BLOCK = 256
 HELD_WINDOWS = 3_000_000
 BUCKET_BYTES = 4_000_000
@@ -177,6 +178,15 @@ def _summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.
     return keys[first], np.add.reduceat(numbers, first) if len(first) else numbers
 
 
+def _planes(values: np.ndarray) -> bytes:
+    """The first bytes of all values, then the second, and so on: alike ones side by side take little room."""
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def _from_planes(data: bytes, kind: type) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
+
+
 def window_table(docs: DataFrame) -> DataFrame:
     """The distinct windows of all texts, one row per bucket: ``windows`` and their numbers in each half and held out.
 
@@ -191,7 +201,7 @@ def window_table(docs: DataFrame) -> DataFrame:
         order = np.argsort(bucket, kind="stable")
         bucket, keys, numbers = bucket[order], keys[order], numbers[order].astype(np.uint32)
         first = np.flatnonzero(np.concatenate(([True], bucket[1:] != bucket[:-1])))
-        cut = lambda values: [x.tobytes() for x in np.split(values, first[1:])]
+        cut = lambda values: [_planes(x) for x in np.split(values, first[1:])]
         return pa.RecordBatch.from_arrays(
             [pa.array(bucket[first].astype(np.int64)), pa.array(cut(keys), pa.binary()), pa.array(cut(numbers), pa.binary())], ["bucket", "keys", "numbers"]
         )
@@ -212,11 +222,12 @@ def window_table(docs: DataFrame) -> DataFrame:
             yield dealt(*_summed(held))
 
     def merge(table: pa.Table) -> pa.Table:
-        parts = [(np.frombuffer(k, np.uint64), np.frombuffer(n, np.uint32).astype(np.int64)) for k, n in zip(table["keys"].to_pylist(), table["numbers"].to_pylist())]
+        parts = [(_from_planes(k, np.uint64), _from_planes(n, np.uint32).astype(np.int64)) for k, n in zip(table["keys"].to_pylist(), table["numbers"].to_pylist())]
         keys, numbers = _summed(parts)
         windows, own = np.unique(keys & WINDOW, return_inverse=True)
         totals = np.zeros((3, len(windows)), np.int64)
         totals[(keys >> KIND).astype(np.int64), own] = numbers
+        totals = totals.astype(np.min_scalar_type(totals.max()))
         return pa.table({"bucket": table["bucket"][:1], "windows": pa.array([windows.tobytes()], pa.binary()), "totals": pa.array([totals.tobytes()], pa.binary())})
 
     counted = docs.select("text", "held_out").mapInArrow(count, "bucket long, keys binary, numbers binary")
@@ -227,7 +238,10 @@ def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np
     """The windows of each bucket and their numbers in the first half, the second and held out."""
     for batch in batches:
         for windows, totals in zip(batch.column("windows"), batch.column("totals")):
-            yield np.frombuffer(windows.as_py(), np.uint64), np.frombuffer(totals.as_py(), np.int64).reshape(3, -1)
+            windows, totals = np.frombuffer(windows.as_py(), np.uint64), totals.as_py()
+            # The numbers are as wide as the bucket's largest needs.
+            width = len(totals) // (3 * len(windows))
+            yield windows, np.frombuffer(totals, f"u{width}").reshape(3, -1).astype(np.int64)
 
 
 def _log_odds(place: np.ndarray, bit: np.ndarray, halves: np.ndarray) -> np.ndarray:
@@ -312,32 +326,39 @@ def window_costs(table: DataFrame) -> DataFrame:
             logs = [np.add.reduceat(np.log10(np.where(bit, p, 1 - p)), first).astype(np.float32) for p in chances]
             yield pa.RecordBatch.from_arrays([pa.array(windows.view(np.int64)), pa.array(totals.sum(axis=0)), *map(pa.array, logs)], ["window", "n", "mix", "short"])
 
-    return stored(table.mapInArrow(cost, "window long, n long, mix float, short float"))
+    spark, folder = table.sparkSession, run_folder(table.sparkSession, "window_costs")
+    table.mapInArrow(cost, "window long, n long, mix float, short float").write.parquet(folder)
+    return spark.read.parquet(folder)
+
 
+def frequent_windows(costs: DataFrame, most: int = FREQUENT_WINDOWS) -> tuple[np.ndarray, np.ndarray]:
+    """At most ``most`` windows, ascending, and their two costs: all that occur at least some number of times.
 
-def frequent_windows(costs: DataFrame, most: int = FREQUENT_WINDOWS) -> tuple[int, tuple[np.ndarray, ...]]:
-    """The least number of occurrences that at most ``most`` windows reach, and these windows with their costs."""
-    sizes = costs.groupBy(F.floor(4 * F.log2("n")).alias("size")).agg(F.count(F.lit(1)).alias("windows")).orderBy(F.desc("size")).collect()
+    One more window, which no text holds, comes last and stands for all that are not here.
+    """
+    size = F.floor(4 * F.log2("n"))
+    sizes = costs.groupBy(size.alias("size")).agg(F.count(F.lit(1)).alias("windows")).orderBy(F.desc("size")).collect()
     least, left = math.inf, most
     for row in sizes:
         left -= row["windows"]
         if left < 0:
             break
         least = row["size"]
-    found = costs.where(F.floor(4 * F.log2("n")) >= F.lit(float(least))).select("window", "mix", "short").toArrow()
+    found = costs.where(size >= F.lit(float(least))).select("window", "mix", "short").toArrow()
     order = np.argsort(found["window"].to_numpy())
-    return least, tuple(found[c].to_numpy()[order] for c in ("window", "mix", "short"))
+    windows = np.append(found["window"].to_numpy()[order], np.int64(-1)).view(np.uint64)
+    return windows, np.stack([np.append(found[c].to_numpy()[order], np.float32(0)) for c in ("mix", "short")])
 
 
 class Lookup:
     """Costs of the frequent windows, by a table of hashed places that is right for most and a search for the rest."""
 
-    def __init__(self, windows: np.ndarray, mix: np.ndarray, short: np.ndarray):
-        # One more window, which no text holds, stands for all that are not here.
-        self.windows = np.append(windows, np.int64(-1)).view(np.uint64)
-        self.costs = np.stack([np.append(c, np.float32(0)) for c in (mix, short)])
-        self.places = np.full(1 << LOOKUP_BITS, len(windows), np.int32)
-        self.places[self._place(self.windows[:-1])] = np.arange(len(windows), dtype=np.int32)
+    def __init__(self, windows: np.ndarray, costs: np.ndarray):
+        self.windows, self.costs = windows, costs
+        self.places = np.full(1 << LOOKUP_BITS, len(windows) - 1, np.int32)
+        for k in range(0, len(windows) - 1, PIECE):
+            part = windows[k : min(k + PIECE, len(windows) - 1)]
+            self.places[self._place(part)] = np.arange(k, k + len(part), dtype=np.int32)
 
     def _place(self, windows: np.ndarray) -> np.ndarray:
         return (windows * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - LOOKUP_BITS)).astype(np.int64)
@@ -422,7 +443,7 @@ def score_documents(docs: DataFrame, held_out: Column, frequent: int = FREQUENT_
     """
     docs = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
     costs = window_costs(window_table(docs))
-    _, windows = frequent_windows(costs, frequent_bytes)
+    windows = frequent_windows(costs, frequent_bytes)
     counts = stored(token_counts(docs.where("not held_out").select("text")))
     all_tokens, distinct = counts.agg(F.sum("c"), F.count(F.lit(1))).first()
     top = {bytes(r["token"]): r["c"] for r in counts.orderBy(F.desc("c"), "token").limit(frequent).toLocalIterator()}
