@@ -6,7 +6,8 @@ and the statements in which names occur, and every name is combined with every s
 
 Three gates keep the expressions away from most text: a document must hold one of a few keywords;
 a position must hold the first word of a rule; and only rules with that first word are tried
-there. Where detections overlap, one that lies inside another is dropped, and of two over the same
+there. Short names such as MIT count only where a statement says that they mean a licence, and some
+licences are also known by words of their own text. Where detections overlap, one that lies inside another is dropped, and of two over the same
 words the one with the higher priority stays. All steps are column expressions on one row.
 """
 
@@ -28,6 +29,8 @@ RULES = "array<struct<label:string,priority:int,confidence:double,pattern:string
 # Every rule and phrase below holds one of these; a space stands for the start of a word.
 KEYWORDS = (
     "licen", "cc by", "cc attribution", "cc0", "creative commons", "gpl", "public domain", " gfdl", " mpl", " epl", " eupl", " cddl",
+    "permission is hereby granted", "permission to use copy modify", "redistribution and use in source", "neither the name of",
+    "unencumbered software", "altered source versions",
 )
 
 # Phrases that are reported with their places whatever else covers them.
@@ -69,13 +72,38 @@ CC_KINDS = ("by", "by-sa", "by-nd", "by-nc", "by-nc-sa", "by-nc-nd")
 CC_VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
 
 # Statements around a name, most telling first: pattern before the name and confidence.
+UNDER = "under (?:the |a )?(?:terms of (?:the )?)?"
 STATEMENTS = (
     ("spdx license identifier ", 1.0),
-    ("(?:licensed|released|distributed|published|available) under (?:the |a )?(?:terms of (?:the )?)?", 1.0),
+    (f"(?:licensed|released|distributed|published|available) {UNDER}", 1.0),
     ("", 0.8),
 )
 
 
+# Identifiers of the official list as they read in words, beside those that the names above cover.
+IDENTIFIERS = {
+    "mit": "mit(?: 0)?", "isc": "isc", "zlib": "zlib", "boost": "bsl 1 0", "unlicense": "unlicense", "wtfpl": "wtfpl", "artistic": "artistic (?:1|2) 0",
+    "ofl": "ofl 1 1", "postgresql": "postgresql", "python": "(?:psf|python) 2 0", "php": "php 3 01", "ruby": "ruby", "openssl": "openssl", "ms-pl": "ms pl",
+    "ms-rl": "ms rl", "upl": "upl 1 0", "ncsa": "ncsa", "beerware": "beerware", "odbl": "odbl 1 0", "odc-by": "odc by 1 0", "sspl": "sspl 1 0",
+    "elastic": "elastic 2 0", "busl": "busl 1 1", "bsd-2": "bsd 2 clause", "bsd-3": "bsd 3 clause", "bsd-4": "bsd 4 clause", "bsd": "0bsd",
+    "apache-2": "apache 2 0", "apache-1.1": "apache 1 1", "apache-1.0": "apache 1 0",
+}
+# Short names in use where a text says that something is licensed.
+SHORT_NAMES = {
+    "mit": "(?:mit|expat)", "isc": "isc", "zlib": "zlib", "apache-2": f"apache{VERSION}2(?: 0)?", "apache": "apache",
+    "bsd-2": "(?:bsd 2 clause|2 clause bsd)", "bsd-3": "(?:bsd 3 clause|3 clause bsd)", "bsd": "bsd",
+}
+# Words of the licence texts themselves.
+TEXTS = {
+    "mit": "permission is hereby granted free of charge to any person obtaining a copy of this software and associated",
+    "isc": "permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee",
+    "bsd": "redistribution and use in source and binary forms with or without modification are permitted",
+    "bsd-3": "neither the name of (?:the )?(?:copyright holder|author|university|organization|owner) nor the names of",
+    "unlicense": "unencumbered software released into the public domain",
+    "zlib": "altered source versions must be plainly marked as such",
+}
+
+
 class Rule(NamedTuple):
     label: str
     priority: int
@@ -127,20 +155,25 @@ def _most_words(patterns: Iterable[str]) -> int:
     return max(len(text.split()) for pattern in patterns for text in spellings(pattern))
 
 
+def _signatures() -> list[tuple[str, float, str, str]]:
+    """Pattern before the name, confidence, label and pattern of the name of every rule, in order of priority."""
+    found = [(start, sure, label, name) for start, sure in STATEMENTS for label, name in license_names()]
+    found += [(STATEMENTS[0][0], 1.0, label, name) for label, name in IDENTIFIERS.items()]
+    found += [(STATEMENTS[1][0], 1.0, label, name) for label, name in SHORT_NAMES.items()]
+    found += [("", 0.9, label, f"{name} licensed") for label, name in SHORT_NAMES.items()]
+    return found + [("", 1.0, label, words) for label, words in TEXTS.items()]
+
+
 def signature_rules() -> list[Rule]:
     """All rules in order of priority."""
-    pairs = [(start, sure, label, name) for start, sure in STATEMENTS for label, name in license_names()]
-    return [Rule(label, k, sure, f"^{start}(?:{name}) ") for k, (start, sure, label, name) in enumerate(pairs)]
+    return [Rule(label, k, sure, f"^{start}(?:{name}) ") for k, (start, sure, label, name) in enumerate(_signatures())]
 
 
 def _rules_by_first_word(rules: list[Rule]) -> dict[str, list[Rule]]:
     """The rules to try at each word: those of which a spelling starts with it."""
-    first_words = lambda pattern: {word for text in spellings(pattern) for word in text.split()[:1]}
-    names = [first_words(name) for _, name in license_names()]
-    starts = [first_words(start) or name for start, _ in STATEMENTS for name in names]
     found: dict[str, list[Rule]] = {}
-    for rule, own in zip(rules, starts, strict=True):
-        for word in own:
+    for rule, (start, _, _, name) in zip(rules, _signatures(), strict=True):
+        for word in sorted({text.split()[0] for text in spellings(start or name)}):
             found.setdefault(word, []).append(rule)
     return found
 
@@ -155,7 +188,8 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     go to the rule listed first.
     """
     rules = signature_rules()
-    window_words = _most_words(start for start, _ in STATEMENTS) + _most_words(name for _, name in license_names())
+    signatures = _signatures()
+    window_words = _most_words(start for start, *_ in signatures) + _most_words(name for *_, name in signatures)
     by_word = _rules_by_first_word(rules)
     listed = json.dumps({word: [rule._asdict() for rule in own] for word, own in by_word.items()})
     table = F.from_json(F.lit(listed), f"map<string,{RULES}>")
@@ -168,6 +202,8 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     gate = F.contains(low, F.lit(KEYWORDS[0]))
     for word in KEYWORDS[1:]:
         gate = gate | F.contains(low, F.lit(word))
+    # "Released under the BSD" has none of the keywords.
+    gate = gate | low.rlike(f"{UNDER}(?:{'|'.join(SHORT_NAMES.values())})")
     words = F.split(F.translate("_plain", UPPER, LOWER), " ")
     parts = parts.withColumns({
         "n_words": F.when(F.col("_plain") == "", 0).otherwise(spaces + 1).cast("long"),

@@ -179,6 +179,42 @@ def test_license_versions_without_a_space(spark):
     assert {r["text"]: r["detections"] for r in license_scan.scan_licenses(rows).collect()} == {t: [label] for t, label in texts.items()}
 
 
+def test_usual_license_statements(spark):
+    """Identifiers, short names and the openings of licence texts; short names alone say nothing."""
+    texts = {
+        "SPDX-License-Identifier: MIT": ["mit"], "SPDX-License-Identifier: Apache-2.0": ["apache-2"], "// SPDX-License-Identifier: BSD-3-Clause\n": ["bsd-3"],
+        "SPDX-License-Identifier: ISC": ["isc"], "SPDX-License-Identifier: GPL-3.0-only": ["gpl-3"], "An MIT-licensed tool": ["mit"],
+        "Licensed under Apache 2.0": ["apache-2"], "released under the BSD": ["bsd"], "licensed under the MIT license": ["mit"],
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files": ["mit"],
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that": ["bsd"],
+        "This is free and unencumbered software released into the public domain.": ["unlicense"],
+        "She studied at MIT and likes Apache helicopters; a licensed ruby dealer": [], "Permission is hereby granted to leave.": [],
+    }
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r["text"]: r["detections"] for r in license_scan.scan_licenses(rows).collect()} == texts
+
+
+def test_detections_agree_with_trying_every_rule_everywhere(spark):
+    """Invented mixtures of licence words, scanned rule by rule without any gate."""
+    rng = random.Random(11)
+    words = "licensed under the mit license apache 2 0 version bsd 3 clause gpl v3 cc by nc sa spdx identifier terms of public domain gnu general or".split()
+    texts = [" ".join(rng.choice(words) for _ in range(rng.randint(1, 40))) for _ in range(150)]
+    rules = [(re.compile(rule.pattern), rule) for rule in license_scan.signature_rules()]
+    want = {}
+    for k, text in enumerate(texts):
+        split, found, reach, labels = text.split(), [], 0, set()
+        for at in range(len(split)):
+            near = " ".join(split[at:]) + " "
+            found += [(at, -at - m[0].count(" "), rule.priority, rule.label) for pattern, rule in rules if (m := pattern.match(near))]
+        for at, minus_end, _, label in sorted(found):
+            if -minus_end > reach:
+                reach = -minus_end
+                labels.add(label)
+        want[k] = sorted(labels)
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    assert {r["doc_id"]: r["detections"] for r in license_scan.scan_licenses(rows).collect()} == want
+
+
 def test_longest_license_statement_has_one_label(spark):
     text = "Licensed under the terms of the Creative Commons Attribution-Non Commercial-Share Alike License, version 4.0"
     found = license_scan.scan_licenses(spark.createDataFrame([(1, f"{text} or later")], "doc_id long, text string")).first()
