@@ -11,20 +11,22 @@ from __future__ import annotations
 
 import html
 import re
-from functools import cache
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from .boosted_trees import BoostedTrees
-from .page_layouts import training_pages
+from .page_layouts import training_pages, without_names
 from .text import add_columns
 
 TRAINING_PAGES = 800
 TRAINING_SEED = 11
 
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<[!?/][^>]*+>|[^<]++|<""", re.S)
+# A tag whose quotes do not close, up to the next bracket.
+BROKEN_TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*+)([^>]*+)>")
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 LABEL = re.compile(r'data-main="([01])"')
 SILENT = ("script", "style", "template", "noscript", "iframe", "textarea", "title", "svg", "select")
@@ -59,7 +61,7 @@ TAG_GROUP = {tag: k for k, tags in enumerate(TAG_GROUPS) for tag in tags}
 FLAGS = len(PART_WORDS) + len(TAG_GROUPS)
 
 
-@cache
+@lru_cache(maxsize=1 << 16)
 def _flags(tag: str, names: str) -> int:
     """Bits of the tag's group and of the page parts that ``names`` mention."""
     words = re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", names).lower())
@@ -74,12 +76,15 @@ class Page:
     """The block elements of a page in order of their start, and its runs of text.
 
     ``parent`` and ``flags`` have an entry per element, ``runs`` has (element, text, characters in
-    links) for every stretch of text that no block boundary interrupts.
+    links) for every stretch of text that no block boundary interrupts. Broken markup costs no more
+    time than sound markup of its length: a quote or element that never closes is looked for once.
     """
 
     def __init__(self, source: str):
         self.parent, self.flags, self.tags, self.labels, self.runs = [-1], [0], ["#page"], [None], []
         open_, buffer, linked, in_link, at = [0], [], 0, False, 0
+        depths: dict[str, list[int]] = {}
+        last_bracket, quotes_close, never_closed = source.rfind(">"), True, set()
 
         def flush():
             nonlocal buffer, linked
@@ -90,25 +95,38 @@ class Page:
                 buffer, linked = [], 0
 
         def close(names, limits=()):
-            for k in range(len(open_) - 1, 0, -1):
-                if self.tags[open_[k]] in names:
-                    del open_[k:]
-                    return
-                if self.tags[open_[k]] in limits:
-                    return
-
-        while token := TOKEN.match(source, at):
-            at = token.end()
-            ending, name, attributes = token.groups()
+            innermost = lambda tags: max((depths[t][-1] for t in tags if depths.get(t)), default=0)
+            if (depth := innermost(names)) > innermost(limits):
+                for element in open_[depth:]:
+                    depths[self.tags[element]].pop()
+                del open_[depth:]
+
+        def read(at):
+            """The next token; text to the end where no tag can follow."""
+            nonlocal quotes_close
+            if at > last_bracket and not source.startswith("<!--", at):
+                comment = source.find("<!--", at)
+                return source[at : comment if comment >= 0 else len(source)], (None, None, None)
+            token = TOKEN.match(source, at) if quotes_close or source.startswith("<!", at) else BROKEN_TAG.match(source, at) or TOKEN.match(source, at)
+            if token[0] == "<" and quotes_close and source[at + 1 : at + 3].lstrip("/")[:1].isalpha():
+                quotes_close, token = False, BROKEN_TAG.match(source, at) or token
+            return token[0], token.groups()
+
+        while at < len(source):
+            token, (ending, name, attributes) = read(at)
+            at += len(token)
             if name is None:
-                if token[0][0] != "<" or token[0] == "<":
-                    buffer.append(token[0])
-                    linked += len(token[0]) * in_link
+                if token[0] != "<" or token == "<":
+                    buffer.append(token)
+                    linked += len(token) * in_link
                 continue
             name = name.lower()
             if name in CLOSES and not ending:
-                end = CLOSES[name].search(source, at) if not attributes.endswith("/") or name != "svg" else None
-                at = end.end() if end else at if attributes.endswith("/") else len(source)
+                empty = attributes.endswith("/")
+                end = None if empty and (name == "svg" or name in never_closed) else CLOSES[name].search(source, at)
+                if end is None:
+                    never_closed.add(name)
+                at = end.end() if end else at if empty else len(source)
             elif name == "a":
                 in_link = not ending
             elif name == "br":
@@ -129,6 +147,7 @@ class Page:
                 self.tags.append(name)
                 self.labels.append(label and label[1] == "1")
                 if name not in EMPTY:
+                    depths.setdefault(name, []).append(len(open_))
                     open_.append(len(self.parent) - 1)
         flush()
 
@@ -188,8 +207,9 @@ def labelled_elements(pages: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def train_extractor(pages: int = TRAINING_PAGES, seed: int = TRAINING_SEED) -> BoostedTrees:
-    """The element classifier, fitted on ``pages`` invented pages (a bound of the training set)."""
-    rows, labels = labelled_elements(training_pages(pages, seed))
+    """The element classifier, fitted on ``pages`` invented pages (a bound of the training set) and a part of them without names."""
+    named = training_pages(pages, seed)
+    rows, labels = labelled_elements(named + [without_names(page) for page in named[::4]])
     return BoostedTrees().fit(rows, labels.astype(float))
 
 

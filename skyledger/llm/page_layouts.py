@@ -8,6 +8,8 @@ invented words. ``data-main`` tells main text (1) from everything else (0).
 from __future__ import annotations
 
 import random
+import re
+import zlib
 
 PARTS = {
     "header": ("header", "header", "site-header", "masthead", "top-bar", "branding"),
@@ -84,6 +86,12 @@ def _main_text(rng: random.Random) -> str:
     return f'<div {rng.choice(("class", "id"))}="{rng.choice(MAIN)}" data-main="1">{inside}</div>'
 
 
+def without_names(page: str) -> str:
+    """``page`` as generated pages often are: all parts are plain divisions whose names mean nothing."""
+    page = re.sub(r"<(/?)(?:article|main|section|nav|aside|header|footer|form)\b", r"<\1div", page)
+    return re.sub(r'\b(class|id)="([^"]*)"', lambda m: f'{m[1]}="z{zlib.crc32(m[2].encode()):x}"', page)
+
+
 def training_pages(pages: int, seed: int) -> list[str]:
     """``pages`` invented pages with ``data-main`` labels; the same for the same ``seed``."""
     rng, made = random.Random(seed), []

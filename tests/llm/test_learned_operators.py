@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from skyledger.llm import context_mixing, toxicity
 from skyledger.llm.html_extraction import Page, extract_main_text, labelled_elements, train_extractor
-from skyledger.llm.page_layouts import training_pages
+from skyledger.llm.page_layouts import training_pages, without_names
 
 
 def test_main_text_of_unseen_pages():
@@ -32,6 +33,27 @@ def test_extraction_decodes_and_joins_blocks(spark):
     assert [got[k] for k in (2, 3, 4)] == ["", "", ""]
 
 
+def test_pages_whose_names_mean_nothing():
+    """An invented page of plain divisions, and unseen ones of the training kind."""
+    model = train_extractor()
+    first, second = ("Several plain words make up this sentence, and a few more follow it here. " * n for n in (4, 6))
+    menu = "".join(f'<li><a href="/{k}">Part {k}</a></li>' for k in range(6))
+    page = Page(f'<body><div class="q1"><ul>{menu}</ul></div><div class="x7f"><div class="k2"><h1>The headline</h1><p>{first}</p><p>{second}</p></div></div></body>')
+    assert page.main_text(model.predict(page.features())) == f"The headline\n{first.strip()}\n{second.strip()}"
+    rows, labels = labelled_elements([without_names(page) for page in training_pages(100, seed=99)])
+    assert ((model.predict(rows) > 0.5) == labels).mean() > 0.85
+
+
+def test_broken_markup_takes_no_longer():
+    """A megabyte each of tags, quotes and elements that never close."""
+    pieces = ("<a ", '<a "', "<div>", "<p><table><div>", "<select/>", "<!x ", "</", "<li><ul>", "<b 'x> <i \"y")
+    for piece in pieces:
+        source, start = piece * (1_000_000 // len(piece)), time.process_time()
+        page = Page(f"<p>before</p>{source}")
+        assert time.process_time() - start < 10, piece
+        assert page.runs[0][1] == "before"
+
+
 def test_kept_elements_have_kept_parents():
     page = Page("<div><p>inner</p></div><div><p>other</p></div>")
     # Elements: page, div, p, div, p. A sure paragraph saves its doubtful parent; a doubtful one does not.
