@@ -102,21 +102,21 @@ class Page:
                 del open_[depth:]
 
         def read(at):
-            """The next token; text to the end where no tag can follow."""
+            """The next token, its parts if it is a tag, and whether it is text; where no tag can follow, text goes on to the end."""
             nonlocal quotes_close
             if at > last_bracket and not source.startswith("<!--", at):
                 comment = source.find("<!--", at)
-                return source[at : comment if comment >= 0 else len(source)], (None, None, None)
+                return source[at : comment if comment >= 0 else len(source)], (None, None, None), True
             token = TOKEN.match(source, at) if quotes_close or source.startswith("<!", at) else BROKEN_TAG.match(source, at) or TOKEN.match(source, at)
             if token[0] == "<" and quotes_close and source[at + 1 : at + 3].lstrip("/")[:1].isalpha():
                 quotes_close, token = False, BROKEN_TAG.match(source, at) or token
-            return token[0], token.groups()
+            return token[0], token.groups(), token[0][0] != "<" or token[0] == "<"
 
         while at < len(source):
-            token, (ending, name, attributes) = read(at)
+            token, (ending, name, attributes), is_text = read(at)
             at += len(token)
             if name is None:
-                if token[0] != "<" or token == "<":
+                if is_text:
                     buffer.append(token)
                     linked += len(token) * in_link
                 continue

@@ -52,6 +52,7 @@ def test_broken_markup_takes_no_longer():
         page = Page(f"<p>before</p>{source}")
         assert time.process_time() - start < 10, piece
         assert page.runs[0][1] == "before"
+    assert [text for _, text, _ in Page("<p>I</p><3 you").runs] == ["I", "<3 you"]
 
 
 def test_kept_elements_have_kept_parents():
