@@ -34,6 +34,7 @@ from ..schema import (
     REQUIRED_FOR_CLEAN,
     STATUSES,
 )
+from .ordered import deal_ranges, latest
 
 # Columns describing where a row came from; never treated as flight text.
 LINEAGE_COLUMNS = ["row_id", "src_file", "src_line", "file_name", "line_no"]
@@ -245,12 +246,13 @@ def delivery_corrections(raw: DataFrame) -> DataFrame:
     """Values that a later copy of a flight changed, compared with the copy just before it.
 
     The cleaning keeps the first copy only, so these are the corrections it leaves out. Values are
-    compared as numbers: ``15`` and ``15.00`` are the same.
+    compared as numbers: ``15`` and ``15.00`` are the same. Many rows may share a key, such as those
+    without any key field, so the copies of a key are dealt over many tasks.
     """
     raw = raw.select("row_id", "src_file", *dict.fromkeys([*FLIGHT_KEY, *CORRECTABLE]))
     typed = parse_flight_date(coerce_numeric(null_tokens(raw, exclude=[*LINEAGE_COLUMNS, *NUMERIC_COLUMNS, "FlightDate"])))
-    copies = Window.partitionBy(*FLIGHT_KEY).orderBy("row_id")
-    paired = typed.withColumn("_before", F.lag(F.struct("row_id", *CORRECTABLE)).over(copies)).where("_before IS NOT NULL")
+    dealt = deal_ranges(typed, FLIGHT_KEY, ["row_id"])
+    paired = latest(dealt, ["row_id"], F.struct("row_id", *CORRECTABLE), "_before", before=True).where("_before IS NOT NULL")
     changes = [
         F.when(
             ~F.col(c).eqNullSafe(F.col("_before")[c]),

@@ -8,6 +8,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from .ordered import deal_ranges, latest
 from .selection import SELECTION_LISTS, normalized_requests
 
 CONTROLS = [*SELECTION_LISTS.values(), "min_route_volume"]
@@ -17,19 +18,17 @@ def filter_changes_per_session(requests: DataFrame, sessions: DataFrame) -> Data
     """Per dashboard control, how often users changed it from one request of a session to the next.
 
     Selections are compared as applied, so reordering or repeating a list's items is no change.
-    Every control has a row, also without any change.
+    Every control has a row, also without any change. One session may hold most requests, so sessions
+    are dealt over many tasks.
     """
     asked = normalized_requests(requests).join(sessions.where("session_id IS NOT NULL"), "request_id")
-    before = Window.partitionBy("session_id").orderBy("requested_at", "request_id")
-    follows = F.lag(F.lit(True), 1, False).over(before)
+    order = ["requested_at", "request_id"]
+    moves = latest(deal_ranges(asked, ["session_id"], order), order, F.struct(*CONTROLS), "before", before=True)
     controls = [
-        F.struct(
-            F.lit(c).alias("control"), (~F.col(c).eqNullSafe(F.lag(c).over(before))).alias("changed"), F.col(c).isNull().alias("empty")
-        )
+        F.struct(F.lit(c).alias("control"), (~F.col(c).eqNullSafe(F.col("before")[c])).alias("changed"), F.col(c).isNull().alias("empty"))
         for c in CONTROLS
     ]
-    moves = asked.select("session_id", "user_id", follows.alias("follows"), F.array(*controls).alias("controls"))
-    moves = moves.where("follows").select("session_id", "user_id", F.inline("controls"))
+    moves = moves.where("before IS NOT NULL").select("session_id", "user_id", F.inline(F.array(*controls)))
     changed = F.col("changed")
     counted = moves.groupBy("control").agg(
         F.count_if(changed).alias("changes"),

@@ -484,6 +484,32 @@ SELECT request_id, 'state', NULL, NULL, NULL, NULL, OriginState, CAST(sum(flight
 FROM matched WHERE rollup = 'state' GROUP BY request_id, OriginState
 """)
 
+_CONTROLS = ["airlines", "months", "origin_states", "dest_states", "min_route_volume"]
+FILTER_CHANGES_PER_SESSION_SQL = _with(_NORMALIZED, f""",
+asked AS (
+  SELECT s.session_id, s.user_id, r.requested_at, n.* FROM norm n
+  JOIN report_requests r USING (request_id) JOIN request_sessions s USING (request_id) WHERE s.session_id IS NOT NULL
+),
+steps AS ({" UNION ALL ".join(f"""
+  SELECT '{c}' AS control, session_id, user_id, {c} IS NULL AS empty, row_number() OVER w > 1 AS follows,
+    {c} IS DISTINCT FROM lag({c}) OVER w AS changed
+  FROM asked WINDOW w AS (PARTITION BY session_id ORDER BY requested_at, request_id)""" for c in _CONTROLS)}
+)
+SELECT c.control, count(*) FILTER (follows AND changed) AS changes, count(*) FILTER (follows AND changed AND empty) AS cleared,
+  count(DISTINCT session_id) FILTER (follows AND changed) AS sessions, count(DISTINCT user_id) FILTER (follows AND changed) AS users,
+  count(*) FILTER (follows AND changed) / nullif(count(*) FILTER (follows), 0) AS change_share
+FROM (SELECT unnest({_CONTROLS}) AS control) c LEFT JOIN steps USING (control) GROUP BY c.control
+""")
+
+_CORRECTABLE = ["DepDelay", "ArrDelay", "ArrDel15", "Cancelled", "Diverted", *CAUSES]
+DELIVERY_CORRECTIONS_SQL = _with(TYPED_FLIGHTS_CTE, ",\nchanges AS (" + " UNION ALL ".join(f"""
+  SELECT row_id, '{c}' AS column_name, lag(row_id) OVER w AS previous_row_id, src_file, lag({c}) OVER w AS old_value, {c} AS new_value
+  FROM typed WINDOW w AS (PARTITION BY FlightDate, Reporting_Airline, Flight_Number_Reporting_Airline, Origin, Dest, CRSDepTime ORDER BY row_id)"""
+    for c in _CORRECTABLE) + """
+)
+SELECT * FROM changes WHERE previous_row_id IS NOT NULL AND old_value IS DISTINCT FROM new_value
+""")
+
 CAUSE_TOTALS_BY_AIRLINE_SQL = _with(CLEANED_CTE, """
 SELECT coalesce(Reporting_Airline, 'Unknown') AS Reporting_Airline, count(*) AS flights,
   count(*) FILTER (WHERE ArrDel15 = 1) AS delayed_flights,
@@ -879,6 +905,8 @@ REFERENCE_SQL: dict[str, str] = {
     "weekly_delay_trend": WEEKLY_DELAY_TREND_SQL,
     "diversion_airports": DIVERSION_AIRPORTS_SQL,
     "heavy_routes_approx": HEAVY_ROUTES_APPROX_SQL,
+    "delivery_corrections": DELIVERY_CORRECTIONS_SQL,
+    "filter_changes_per_session": FILTER_CHANGES_PER_SESSION_SQL,
     "delay_origins": DELAY_ORIGINS_SQL,
     "disruption_episodes": DISRUPTION_EPISODES_SQL,
     "recovery_times": RECOVERY_TIMES_SQL,

@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ["ontime_raw", "landing_lines", "report_requests", "store_listing"]
+TABLES = ["ontime_raw", "landing_lines", "report_requests", "store_listing", "request_sessions"]
 
 
 def duck_connection(data_dir: str) -> duckdb.DuckDBPyConnection:
