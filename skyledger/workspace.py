@@ -46,6 +46,13 @@ def is_committed(spark: SparkSession, folder: str) -> bool:
     return bool(fs.exists(path))
 
 
+def last_committed(spark: SparkSession, parent: str) -> str | None:
+    """The last folder by name under ``parent`` whose Spark write job finished; None if there is none."""
+    fs, path = _filesystem(spark, parent)
+    names = sorted((status.getPath().getName() for status in fs.listStatus(path)), reverse=True) if fs.exists(path) else []
+    return next((f"{parent}/{name}" for name in names if is_committed(spark, f"{parent}/{name}")), None)
+
+
 def remove_own_folder(spark: SparkSession, folder: str) -> None:
     """Delete a folder this process wrote itself earlier in the same run."""
     fs, path = _filesystem(spark, folder)
