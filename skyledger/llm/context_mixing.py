@@ -46,7 +46,7 @@ HELD_WINDOWS = 3_000_000
 BUCKET_BYTES = 4_000_000
 FREQUENT_WINDOWS = 3_000_000
 FREQUENT_TOKENS = 300_000
-LOOKUP_BITS = 23
+LOOKUP_BITS = 20
 START_TRUST, MOST_TRUST = 2.0, 8.0
 END = b"\n"
 HELD_OUT = 2
@@ -331,10 +331,15 @@ def window_costs(table: DataFrame) -> DataFrame:
     return spark.read.parquet(folder)
 
 
-def frequent_windows(costs: DataFrame, most: int = FREQUENT_WINDOWS) -> tuple[np.ndarray, np.ndarray]:
-    """At most ``most`` windows, ascending, and their two costs: all that occur at least some number of times.
+def _place(windows: np.ndarray) -> np.ndarray:
+    return (windows * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - LOOKUP_BITS)).astype(np.int32)
 
-    One more window, which no text holds, comes last and stands for all that are not here.
+
+def frequent_windows(costs: DataFrame, most: int = FREQUENT_WINDOWS) -> tuple[int, np.ndarray, np.ndarray]:
+    """At most ``most`` windows with their two costs: all that occur at least some number of times.
+
+    First come those found by their hashed place, then the others, ascending; the number of the first is
+    returned too. One more window, which no text holds, comes last and stands for all that are not here.
     """
     size = F.floor(4 * F.log2("n"))
     sizes = costs.groupBy(size.alias("size")).agg(F.count(F.lit(1)).alias("windows")).orderBy(F.desc("size")).collect()
@@ -344,31 +349,34 @@ def frequent_windows(costs: DataFrame, most: int = FREQUENT_WINDOWS) -> tuple[np
         if left < 0:
             break
         least = row["size"]
-    found = costs.where(size >= F.lit(float(least))).select("window", "mix", "short").toArrow()
-    order = np.argsort(found["window"].to_numpy())
-    windows = np.append(found["window"].to_numpy()[order], np.int64(-1)).view(np.uint64)
-    return windows, np.stack([np.append(found[c].to_numpy()[order], np.float32(0)) for c in ("mix", "short")])
+    found = costs.where(size >= F.lit(float(least))).select("window", "n", "mix", "short").toArrow()
+    windows, n = found["window"].to_numpy().view(np.uint64), found["n"].to_numpy()
+    # Of the windows that share a place, the most frequent has it.
+    places, upwards = np.full(1 << LOOKUP_BITS, -1), np.lexsort((windows, n))
+    places[_place(windows[upwards])] = upwards
+    placed = places[places >= 0]
+    placed = placed[np.argsort(-n[placed], kind="stable")]
+    others = np.setdiff1d(np.arange(len(windows)), placed)
+    order = np.concatenate((placed, others[np.argsort(windows[others])]))
+    both = np.stack([found[c].to_numpy()[order] for c in ("mix", "short")])
+    return len(placed), np.append(windows[order], np.uint64(-1 % (1 << 64))), np.append(both, np.zeros((2, 1), np.float32), axis=1)
 
 
 class Lookup:
-    """Costs of the frequent windows, by a table of hashed places that is right for most and a search for the rest."""
+    """Costs of the frequent windows: most are found at their hashed place, which stays in the processor's cache, the rest by a search."""
 
-    def __init__(self, windows: np.ndarray, costs: np.ndarray):
-        self.windows, self.costs = windows, costs
+    def __init__(self, placed: int, windows: np.ndarray, costs: np.ndarray):
+        self.windows, self.costs, self.placed = windows, costs, placed
         self.places = np.full(1 << LOOKUP_BITS, len(windows) - 1, np.int32)
-        for k in range(0, len(windows) - 1, PIECE):
-            part = windows[k : min(k + PIECE, len(windows) - 1)]
-            self.places[self._place(part)] = np.arange(k, k + len(part), dtype=np.int32)
-
-    def _place(self, windows: np.ndarray) -> np.ndarray:
-        return (windows * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - LOOKUP_BITS)).astype(np.int64)
+        self.places[_place(windows[:placed])] = np.arange(placed, dtype=np.int32)
 
     def find(self, windows: np.ndarray) -> np.ndarray:
-        at = self.places[self._place(windows)]
+        at = self.places[_place(windows)]
         other = np.flatnonzero(self.windows[at] != windows)
         if len(other):
-            near = np.searchsorted(self.windows[:-1], windows[other])
-            at[other] = np.where(self.windows[near] == windows[other], near, len(self.windows) - 1)
+            wanted, own = np.unique(windows[other], return_inverse=True)
+            near = np.searchsorted(self.windows[self.placed :], wanted) + self.placed
+            at[other] = np.where(self.windows[near] == wanted, near, len(self.windows) - 1)[own]
         return at
 
     def blocks(self, texts: Iterable[bytes]) -> tuple[list[np.ndarray], list[list[dict]]]:
@@ -379,7 +387,7 @@ class Lookup:
             at = self.find(windows)
             starts = ends - [len(run) for run in runs]
             edges = np.concatenate([np.arange(a, b, BLOCK) for a, b in zip(starts, ends)])
-            costs = np.add.reduceat(self.costs[:, at], edges, axis=1, dtype=np.float64)
+            costs = np.stack([np.add.reduceat(own[at], edges, dtype=np.float64) for own in self.costs])
             cuts = np.searchsorted(edges, [*starts, ends[-1]])
             absent = np.flatnonzero(at == len(self.windows) - 1)
             split = np.searchsorted(absent, [*starts, ends[-1]])

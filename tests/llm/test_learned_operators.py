@@ -144,7 +144,7 @@ def test_blocks_of_texts_longer_than_a_run(monkeypatch):
     texts = [b"", b"ab " * 700, b"one two"]
     windows = np.unique(np.concatenate([context_mixing.byte_windows(runs) for runs, _ in context_mixing._runs(texts)])).view(np.int64)
     known = np.append(windows[1:], np.int64(-1)).view(np.uint64)
-    sent = context_mixing.Lookup(known, np.append(np.full((2, len(windows) - 1), -1, np.float32), np.zeros((2, 1), np.float32), axis=1))
+    sent = context_mixing.Lookup(0, known, np.append(np.full((2, len(windows) - 1), -1, np.float32), np.zeros((2, 1), np.float32), axis=1))
     sums, missing = sent.blocks(texts)
     absent = [len(m) for m in missing]
     assert [int(-s[0].sum()) + m for s, m in zip(sums, absent)] == [1, 2100, 8] and sum(absent) > 0
