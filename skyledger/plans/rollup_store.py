@@ -35,9 +35,12 @@ def latest_build(spark: SparkSession, folder: str) -> tuple[str, str] | None:
 
 
 def is_fresh(spark: SparkSession, build: str, source: str) -> bool:
-    """True if the build has all four rollups and none is older than the newest source file."""
+    """True if the build has all four rollups, none older than the newest source file, and was made from the very files there now."""
     built = read_or_empty_listing(spark, f"{build}/rollups").withColumn("role", F.regexp_extract("path", "rollup=([^/]+)/", 1))
-    listing = list_files(spark, source).withColumn("role", F.lit("source")).unionByName(built)
+    current, used = list_files(spark, source), spark.read.parquet(f"{build}/manifest").select("path", "size_bytes", "modified_at")
+    if not current.exceptAll(used).isEmpty() or not used.exceptAll(current).isEmpty():
+        return False
+    listing = current.withColumn("role", F.lit("source")).unionByName(built)
     decided = store.rollup_refresh(listing.withColumn("dataset", F.lit(source))).first()
     return decided is not None and decided["decision"] == "reuse"
 
