@@ -23,6 +23,7 @@ from ..operators import (
     risk_model,
     rollups,
     selection,
+    similar_routes,
     sketches,
     store,
     usage,
@@ -462,6 +463,10 @@ def delay_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     return disruptions.delay_level_shifts(analysis(spark, data_dir))
 
 
+def alike_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return similar_routes.alike_routes(similar_routes.delay_profiles(rollup_rows(spark, data_dir)))
+
+
 # ---------------------------------------------------------------- store and landing
 
 def rollup_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
