@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from skyledger.operators import batch_reports, clean, rollups
+from skyledger.operators import batch_reports, clean, rollups, usage
 from skyledger.plans import jobs
 from skyledger.schema import FLIGHT_KEY
 from skyledger.sources import landing, tables
@@ -158,3 +158,9 @@ def test_request_stream_matches_batch_answers(spark, data_root, tmp_path):
     got = job.answers(spark)
     assert sorted(got.columns) == sorted(want.columns)
     assert _rows(got, want.columns) == _rows(want, want.columns)
+
+    # The log holds one answer for each request, also after the replay, and tells the waiting times.
+    log = job.answer_log(spark)
+    assert sorted(r["request_id"] for r in log.collect()) == ids and log.select("answer_id").distinct().count() == len(ids)
+    waits = {r["batch_id"]: (r["requests"], r["repeats"]) for r in usage.request_answer_latency(requests, log).collect()}
+    assert waits == {0: (len(ids) // 2, 0), 1: (len(ids) - len(ids) // 2, 0)}
