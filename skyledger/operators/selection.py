@@ -8,13 +8,12 @@ not read as everything. Matching is exact and case-sensitive.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from dataclasses import dataclass, fields
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..schema import DEFAULT_MIN_ROUTE_VOLUME, SEGMENT
+from ..schema import DEFAULT_MIN_ROUTE_VOLUME
 
 ALL = "ALL"
 

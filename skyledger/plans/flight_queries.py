@@ -20,7 +20,6 @@ from ..operators import (
     journeys,
     network,
     reports,
-    risk_model,
     rollups,
     selection,
     similar_routes,

@@ -128,9 +128,6 @@ MONTH_LABELS = {
     7: "Jul", 8: "Aug", 9: "Sep", 10: "Oct", 11: "Nov", 12: "Dec",
 }
 
-# Cancellation reason codes: carrier, weather, national airspace system, security.
-CANCELLATION_CODES = {"A": "carrier", "B": "weather", "C": "airspace system", "D": "security"}
-
 UNKNOWN = "Unknown"
 DEFAULT_MIN_ROUTE_VOLUME = 500
 TOP_ROUTES = 15
