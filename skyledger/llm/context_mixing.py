@@ -44,7 +44,7 @@ PIECE = 1 << 20
 BLOCK = 256
 HELD_WINDOWS = 3_000_000
 BUCKET_BYTES = 4_000_000
-FREQUENT_WINDOWS = 3_000_000
+FREQUENT_WINDOWS = 2_000_000
 FREQUENT_TOKENS = 300_000
 LOOKUP_BITS = 20
 START_TRUST, MOST_TRUST = 2.0, 8.0
@@ -349,10 +349,10 @@ def frequent_windows(costs: DataFrame, most: int = FREQUENT_WINDOWS) -> tuple[in
         if left < 0:
             break
         least = row["size"]
-    found = costs.where(size >= F.lit(float(least))).select("window", "n", "mix", "short").toArrow()
-    windows, n = found["window"].to_numpy().view(np.uint64), found["n"].to_numpy()
-    # Of the windows that share a place, the most frequent has it.
-    places, upwards = np.full(1 << LOOKUP_BITS, -1), np.lexsort((windows, n))
+    found = costs.where(size >= F.lit(float(least))).select("window", size.cast("short").alias("size"), "mix", "short").toArrow()
+    windows, n = found["window"].to_numpy().view(np.uint64), found["size"].to_numpy()
+    # Of the windows that share a place, one of the most frequent has it.
+    places, upwards = np.full(1 << LOOKUP_BITS, -1, np.int32), np.argsort(n, kind="stable").astype(np.int32)
     places[_place(windows[upwards])] = upwards
     placed = places[places >= 0]
     placed = placed[np.argsort(-n[placed], kind="stable")]
