@@ -4,16 +4,14 @@ A model that reads the moved text left to right learns to fill a gap from both o
 prefix, suffix and middle are each led by a mark. Two orders exist: ``psm`` puts the prefix first and
 ``spm`` the suffix; a text may also stay ``plain``.
 
-All texts of an Arrow batch are one row of bytes. Moving a part gives all of its bytes the same
-displacement, so only the places where the displacement changes are noted, in a difference array. Its
-running sum is every byte's displacement, and one scatter writes the whole batch. Going back, the
-marks found in the moved texts give the displacements again, and one gather reads the original bytes.
+Words and marks are found in all texts of an Arrow batch at once, as one row of bytes. The moved texts
+are then joined from slices of that row, and so are the texts restored from them: no byte is looked at
+to move it.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +25,8 @@ MOVED_PERCENT = 50
 SUFFIX_FIRST_PERCENT = 80
 MARK_LETTERS = b"PSM"
 MARK_BYTES = 3
-# Displacements are worked out for this many bytes at a time, however long a text is.
-WINDOW = 1 << 20
+# Words are looked for in this many bytes at a time, which fit a processor's cache, however long a text is.
+WINDOW = 1 << 18
 
 
 def _joined(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -41,17 +39,23 @@ def _joined(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[at[0] : at[-1]], at - at[0]
 
 
-def _texts(data: np.ndarray, at: np.ndarray) -> pa.Array:
+def _texts(data: bytes, at: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_string(), len(at) - 1, [None, pa.py_buffer(at), pa.py_buffer(data)]).cast(pa.string())
 
 
 def _token_ends(data: np.ndarray, at: np.ndarray) -> np.ndarray:
     """Where tokens end: a word with the white space before it, or white space that ends a text."""
-    space = (data == 32) | (data >= 9) & (data <= 13)
-    end = ~space
-    end[:-1] &= space[1:]
-    end[at[1:][np.diff(at) > 0] - 1] = True
-    return np.flatnonzero(end) + 1
+    text_ends, found = at[1:][np.diff(at) > 0] - 1, [np.zeros(0, np.int64)]
+    for lo in range(0, len(data), WINDOW):
+        # One byte more than the window shows whether its last word goes on.
+        seen = data[lo : lo + WINDOW + 1]
+        word = (seen != 32) & (seen - np.uint8(9) > 4)
+        end = np.zeros(min(WINDOW, len(data) - lo), bool)
+        end[: len(word) - 1] = word[:-1] & ~word[1:]
+        first, last = np.searchsorted(text_ends, (lo, lo + WINDOW))
+        end[text_ends[first:last] - lo] = True
+        found.append(np.flatnonzero(end) + lo + 1)
+    return np.concatenate(found)
 
 
 def _marks(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -63,24 +67,6 @@ def _marks(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return found[inside], text[inside]
 
 
-def _displacements(starts: np.ndarray, shifts: np.ndarray, size: int) -> Iterator[tuple[int, int, np.ndarray]]:
-    """For each window its bounds and the place every byte moves to; part k starts at ``starts[k]`` and moves by ``shifts[k]``."""
-    change, carry = np.diff(shifts, prepend=0), 0
-    for first in range(0, size, WINDOW):
-        last = min(first + WINDOW, size)
-        lo, hi = np.searchsorted(starts, (first, last))
-        moved = np.zeros(last - first, np.int64)
-        np.add.at(moved, starts[lo:hi] - first, change[lo:hi])
-        moved[0] += carry
-        np.cumsum(moved, out=moved)
-        carry = moved[-1]
-        yield first, last, moved + np.arange(first, last)
-
-
-def _interleaved(*columns: np.ndarray) -> np.ndarray:
-    return np.stack(columns, axis=1).ravel()
-
-
 def _mover(seed: int, moved_percent: int, suffix_first_percent: int):
     """A function of a batch that cuts its texts and moves their parts."""
 
@@ -100,35 +86,29 @@ def _mover(seed: int, moved_percent: int, suffix_first_percent: int):
         plain = (start == stop) | (draws[:, 2] % 100 >= moved_percent)
         plain[_marks(data, at)[1]] = True
         suffix_first = ~plain & (draws[:, 3] % 100 < suffix_first_percent)
-        prefix, middle, suffix = first - start, second - first, stop - second
-        mark = np.where(plain, 0, MARK_BYTES)
-        out_at = np.concatenate(([0], np.cumsum(stop - start + 3 * mark)))
-        begin = out_at[:-1]
-        to_prefix = begin + mark + np.where(suffix_first, suffix + mark, 0)
-        to_suffix = begin + mark + np.where(suffix_first, 0, prefix + mark)
-        to_middle = begin + 3 * mark + prefix + suffix
-        to_middle, to_suffix = np.where(plain, begin + prefix, to_middle), np.where(plain, begin + prefix + middle, to_suffix)
-
-        out = np.empty(out_at[-1], np.uint8)
-        shifts = _interleaved(to_prefix - start, to_middle - first, to_suffix - second)
-        for lo, hi, places in _displacements(_interleaved(start, first, second), shifts, len(data)):
-            out[places] = data[lo:hi]
-        for letter, places in zip(MARK_LETTERS, (to_prefix, to_suffix, to_middle)):
-            for k, byte in enumerate((ord("<"), letter, ord(">"))):
-                out[places[~plain] - MARK_BYTES + k] = byte
-
-        later_bytes = np.flatnonzero(data & 0xC0 == 0x80)
+        form = np.where(plain, "plain", np.where(suffix_first, "spm", "psm")).tolist()
+        view, pieces = memoryview(data), []
+        for kind, a, b, c, d in zip(form, start.tolist(), first.tolist(), second.tolist(), stop.tolist()):
+            if kind == "plain":
+                pieces.append(view[a:d])
+            elif kind == "spm":
+                pieces += b"<S>", view[c:d], b"<P>", view[a:b], b"<M>", view[b:c]
+            else:
+                pieces += b"<P>", view[a:b], b"<S>", view[c:d], b"<M>", view[b:c]
+        out_at = np.concatenate(([0], np.cumsum(stop - start + np.where(plain, 0, 3 * MARK_BYTES))))
+
+        later_bytes = np.flatnonzero(data.view(np.int8) < -64)
         characters = lambda a, b: pa.array(b - a - np.searchsorted(later_bytes, b) + np.searchsorted(later_bytes, a), mask=plain)
-        form = np.where(plain, "plain", np.where(suffix_first, "spm", "psm"))
         return [
-            _texts(out, out_at), pa.array(form.tolist(), pa.string()), pa.array(n, pa.int64()), characters(start, first), characters(first, second),
+            _texts(b"".join(pieces), out_at), pa.array(form, pa.string()), pa.array(n, pa.int64()), characters(start, first), characters(first, second),
         ]
 
     return move
 
 
 def move_middles(
-    docs: DataFrame, seed: int = SEED, moved_percent: int = MOVED_PERCENT, suffix_first_percent: int = SUFFIX_FIRST_PERCENT
+    docs: DataFrame, seed: int = SEED, moved_percent: int = MOVED_PERCENT, suffix_first_percent: int = SUFFIX_FIRST_PERCENT,
+    drop: tuple[str, ...] = (),
 ) -> DataFrame:
     """``docs`` with ``moved_text``, its ``form``, ``n_tokens``, ``prefix_chars`` and ``middle_chars``.
 
@@ -136,10 +116,11 @@ def move_middles(
     first. A text's cuts and form depend on the seed and its ``doc_id`` only, so reruns and repeated
     rows agree. Empty texts and texts that hold a mark themselves stay plain, with null lengths. A null
     text counts as empty and a null ``doc_id`` as an empty one. Input columns with the new names are replaced.
+    Columns in ``drop`` are left out, such as the original texts when only the moved ones are needed.
     """
     return add_columns(
         docs, lambda: _mover(seed, moved_percent, suffix_first_percent),
-        "moved_text string, form string, n_tokens long, prefix_chars long, middle_chars long",
+        "moved_text string, form string, n_tokens long, prefix_chars long, middle_chars long", drop,
     )
 
 
@@ -152,24 +133,19 @@ def _restore(batch: pa.RecordBatch) -> list[pa.Array]:
     places, text = places[moved[text]], text[moved[text]]
     if not np.array_equal(np.bincount(text, minlength=len(begin)), 3 * moved):
         raise ValueError("a moved text must hold exactly three marks")
-    marks = np.repeat(begin[:, None], 3, axis=1)
-    marks[moved] = places.reshape(-1, 3)
-    skip = np.where(moved, MARK_BYTES, 0)
-    one, two, three = (marks[:, k] + skip for k in range(3))
-    first_length, second_length = two - skip - one, three - skip - two
-    suffix_first = form == "spm"
-    prefix = np.where(moved, np.where(suffix_first, second_length, first_length), end - begin)
-    middle = np.where(moved, end - three, 0)
-    restored_at = np.concatenate(([0], np.cumsum(end - begin - 3 * skip)))
-    to = restored_at[:-1]
-    starts = _interleaved(to, to + prefix, to + prefix + middle)
-    sources = _interleaved(np.where(suffix_first, two, one), three, np.where(suffix_first, one, two))
-    out = np.empty(restored_at[-1], np.uint8)
-    for lo, hi, places in _displacements(starts, sources - starts, len(out)):
-        out[lo:hi] = data[places]
-    return [_texts(out, restored_at)]
-
-
-def restore_texts(moved: DataFrame) -> DataFrame:
-    """``moved`` with ``restored_text``, the original text rebuilt from ``moved_text`` and ``form`` alone."""
-    return add_columns(moved, lambda: _restore, "restored_text string")
+    view, pieces, marks = memoryview(data), [], iter(places.tolist())
+    for kind, a, d in zip(form, begin.tolist(), end.tolist()):
+        if kind not in ("psm", "spm"):
+            pieces.append(view[a:d])
+            continue
+        one, two, three = next(marks), next(marks), next(marks)
+        first, second = view[one + MARK_BYTES : two], view[two + MARK_BYTES : three]
+        prefix, suffix = (second, first) if kind == "spm" else (first, second)
+        pieces += prefix, view[three + MARK_BYTES : d], suffix
+    restored_at = np.concatenate(([0], np.cumsum(end - begin - np.where(moved, 3 * MARK_BYTES, 0))))
+    return [_texts(b"".join(pieces), restored_at)]
+
+
+def restore_texts(moved: DataFrame, drop: tuple[str, ...] = ()) -> DataFrame:
+    """``moved`` without ``drop``, with ``restored_text``, the original text rebuilt from ``moved_text`` and ``form`` alone."""
+    return add_columns(moved, lambda: _restore, "restored_text string", drop)

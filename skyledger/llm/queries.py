@@ -89,9 +89,10 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def moved_middles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Form and part lengths of every document's fill-in-the-middle text, with digests of it and of the text restored from it."""
-    moved = fill_in_middle.move_middles(read_table(spark, data_dir, "documents").select("doc_id", "text"))
-    return fill_in_middle.restore_texts(moved).select(
-        "doc_id", F.col("n_tokens").alias("n"), "form", "prefix_chars", "middle_chars",
-        F.sha2(F.col("moved_text").cast("binary"), 256).alias("output_sha256"),
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    # Each text is digested as soon as it is made, so that a row never carries more than one of its three texts on.
+    moved = fill_in_middle.move_middles(docs, drop=("text",)).withColumn("output_sha256", F.sha2(F.col("moved_text").cast("binary"), 256))
+    return fill_in_middle.restore_texts(moved, drop=("moved_text",)).select(
+        "doc_id", F.col("n_tokens").alias("n"), "form", "prefix_chars", "middle_chars", "output_sha256",
         F.sha2(F.col("restored_text").cast("binary"), 256).alias("restored_sha256"),
     )

@@ -64,6 +64,15 @@ def test_middles_on_spark(spark, texts):
     assert fill_in_middle.restore_texts(fill_in_middle.move_middles(rows.where("false"))).collect() == []
 
 
+def test_texts_no_longer_needed_are_left_out(spark, texts):
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    moved = fill_in_middle.move_middles(rows, drop=("text",))
+    assert "text" not in moved.columns
+    restored = fill_in_middle.restore_texts(moved, drop=("moved_text",))
+    assert "moved_text" not in restored.columns
+    assert {r["doc_id"]: r["restored_text"] for r in restored.collect()} == {k: t or "" for k, t in enumerate(texts)}
+
+
 def plain_tree(leaves):
     """Root and, for each leaf, the (left, right) hashes beside its way up."""
     nodes, below, proofs = list(leaves), [[k] for k in range(len(leaves))], [[] for _ in leaves]
