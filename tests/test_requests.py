@@ -62,6 +62,19 @@ def test_reports_of_all_requests(flights, requests, monkeypatch):
         assert sorted(repr(tuple(x)) for x in one) == sorted(repr(tuple(x)[1:]) for x in answers if x["request_id"] == r["request_id"])
 
 
+def test_selections_are_not_sent_whole_to_every_task(flights, requests, monkeypatch):
+    """Neither the join keys nor the answers; popular selections are, since they are few."""
+    monkeypatch.setattr(batch_reports, "POPULAR", 2)
+    stacked = rollups.build_rollups(flights).cache()
+    many = requests.withColumn("request_id", F.explode(F.sequence(F.col("request_id") * 100, F.col("request_id") * 100 + F.col("request_id"))))
+    answers = batch_reports.request_reports(stacked, many)
+    plan = answers._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("SortMergeJoin") == 3 and plan.count("BroadcastHashJoin") == 2
+    key = lambda r, k: (k, *map(str, tuple(r)[1:]))
+    want = [key(r, r["request_id"] * 100 + i) for r in batch_reports.request_reports(stacked, requests).collect() for i in range(r["request_id"] + 1)]
+    assert sorted(key(r, r["request_id"]) for r in answers.collect()) == sorted(want)
+
+
 def test_answers_from_stored_sketches(flights, requests, tmp_path):
     sketches.segment_sketches(flights, by=("load",)).write.partitionBy("load").parquet(str(tmp_path / "sketches"))
     stored = flights.sparkSession.read.parquet(str(tmp_path / "sketches"))
