@@ -62,6 +62,19 @@ def test_reports_of_all_requests(flights, requests, monkeypatch):
         assert sorted(repr(tuple(x)) for x in one) == sorted(repr(tuple(x)[1:]) for x in answers if x["request_id"] == r["request_id"])
 
 
+def test_routes_too_small_for_every_request_are_left_out_before_the_join(flights, requests):
+    """A route may be small in each segment and still reach the volume in all of them together."""
+    stacked = rollups.build_rollups(flights.withColumn("Route", F.when(F.rand(1) < 0.01, "rare").otherwise(F.col("Route")))).cache()
+    total = stacked.where("Route = 'rare'").agg(F.sum("flights")).first()[0]
+    for volume, kept in ((total, True), (total + 1, False)):
+        asked = requests.withColumn("min_route_volume", F.lit(volume))
+        rows = batch_reports.answer_rows(stacked, batch_reports.distinct_selections(asked)[1])
+        assert rows.where("Route = 'rare'").isEmpty() != kept
+        assert not rows.where("Route = 'r1'").isEmpty() and rows.where("result != 'route'").select("result").distinct().count() == 3
+        listed = batch_reports.request_top_routes(stacked, asked).where("request_id = 4 AND Route = 'rare'").count()
+        assert listed == int(kept)
+
+
 def test_selections_are_not_sent_whole_to_every_task(flights, requests, monkeypatch):
     """Neither the join keys nor the answers; popular selections are, since they are few."""
     monkeypatch.setattr(batch_reports, "POPULAR", 2)
