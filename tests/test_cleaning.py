@@ -37,3 +37,17 @@ def test_repeats_are_dropped_among_typed_rows(spark):
     window = cleaned._jdf.queryExecution().optimizedPlan().toString().split("Window [", 1)
     assert "try_cast" not in window[0].lower() and " as double" not in window[0].lower()
     assert [r["row_id"] for r in cleaned.collect()] == [0]
+
+
+def test_whole_rows_are_not_sorted_before_the_shuffle(spark):
+    """A flight with very many copies is cut to its first row before the shuffle, and the result is that of the plain way."""
+    key = "FlightDate string, Reporting_Airline string, Flight_Number_Reporting_Airline double, Origin string, Dest string, CRSDepTime double"
+    flights = [("2024-01-01", "AA", 1.0, "JFK", "LAX", 900.0), (None,) * 6, ("2024-01-01", None, 1.0, "JFK", "LAX", None)]
+    rows = [(i, "analysis" if i % 5 else "cancelled", *flights[i % 3 if i < 30 else 1]) for i in range(200)]
+    df = spark.createDataFrame(rows, f"row_id long, status string, {key}").repartition(4)
+    expected = sorted(map(tuple, clean.keep_first(df).collect()), key=str)
+    for crowded in (0, 10, 1000):
+        found = clean.keep_first_whole(df, crowded=crowded)
+        assert sorted(map(tuple, found.collect()), key=str) == expected
+        assert "WindowGroupLimit" not in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, clean.keep_first_whole(df, ("Origin", "row_id")).collect()), key=str) == expected
