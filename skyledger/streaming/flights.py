@@ -18,7 +18,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -26,7 +25,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from ..operators import clean, rollups
 from ..schema import FLIGHT_KEY
-from .storage import CLASS_PARTITIONS, KeyedTotals, batch_name, read_or_empty, touching, with_flight_month, write_batch_partition
+from .storage import CLASS_PARTITIONS, KeyedTotals, batch_name, flight_months, read_or_empty, touching, with_flight_month, write_batch_partition
 
 TOTALS = ("rollups", "airport_hours")
 
@@ -83,33 +82,20 @@ class FlightStream:
 
     # ------------------------------------------------------------------ per batch
 
-    def _stored_keys(self, spark: SparkSession, typed: DataFrame, load: str) -> DataFrame:
-        schema = StructType([*typed.schema.fields, StructField("load", StringType())])
-        stored = read_or_empty(spark, self.class_folder, schema)
-        months = [r[0] for r in typed.select("flight_month").distinct().collect()]
-        return stored.where((F.col("load") != load) & touching("flight_month", months)).select("status", *FLIGHT_KEY)
-
-    def _fresh_rows(self, typed: DataFrame, load: str) -> DataFrame:
-        keys = typed.select("status", *FLIGHT_KEY)
-        stored = self._stored_keys(typed.sparkSession, typed, load)
-        match = None
-        for c in ["status", *FLIGHT_KEY]:
-            cond = stored[c].eqNullSafe(keys[c])
-            match = cond if match is None else match & cond
-        taken = stored.join(keys, match, "left_semi")
-        fresh = typed.join(taken, [typed[c].eqNullSafe(taken[c]) for c in ["status", *FLIGHT_KEY]], "left_anti")
-        return fresh.withColumn("load", F.lit(load))
+    def _stored_keys(self, batch: DataFrame, load: str) -> DataFrame:
+        """Class and key of the flights that other batches stored, in the months of this one."""
+        types = {f.name: f.dataType for f in clean.type_fields(batch).schema.fields}
+        schema = StructType([StructField(c, types[c]) for c in ["status", *FLIGHT_KEY]] + [StructField(c, StringType()) for c in ("flight_month", "load")])
+        stored = read_or_empty(batch.sparkSession, self.class_folder, schema)
+        return stored.where((F.col("load") != load) & touching("flight_month", flight_months(batch))).select("status", *FLIGHT_KEY)
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         load = batch_name(batch_id)
-        # The typed batch feeds the list of months, the key probe and the write; it is kept for this batch only (recomputed from the source if lost).
-        typed = with_flight_month(clean.clean_flights(batch, self.order)).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            fresh = self._fresh_rows(typed, load)
-            write_batch_partition(fresh.sortWithinPartitions("FlightDate"), self.class_folder, CLASS_PARTITIONS)
-        finally:
-            typed.unpersist()
+        # Stored flights take part in dropping the batch's repeats, so its rows are shuffled once.
+        fresh = with_flight_month(clean.clean_flights(batch, self.order, whole_rows=True, taken=self._stored_keys(batch, load)))
+        fresh = fresh.withColumn("load", F.lit(load))
+        write_batch_partition(fresh.sortWithinPartitions("FlightDate"), self.class_folder, CLASS_PARTITIONS)
         if not self.totals:
             return
         written = spark.read.parquet(self.class_folder).where(

@@ -51,3 +51,15 @@ def test_whole_rows_are_not_sorted_before_the_shuffle(spark):
         assert sorted(map(tuple, found.collect()), key=str) == expected
         assert "WindowGroupLimit" not in found._jdf.queryExecution().executedPlan().toString()
     assert sorted(map(tuple, clean.keep_first_whole(df, ("Origin", "row_id")).collect()), key=str) == expected
+
+
+def test_flights_of_earlier_loads_are_left_out_in_the_same_shuffle(spark):
+    key = "status string, FlightDate string, Reporting_Airline string, Flight_Number_Reporting_Airline double, Origin string, Dest string, CRSDepTime double"
+    flight, blank = ("2024-01-01", "AA", 1.0, "JFK", "LAX", 900.0), (None,) * 6
+    rows = [(1, "analysis", *flight), (2, "cancelled", *flight), (3, "analysis", *blank), (4, "cancelled", *flight), (5, "diverted", *blank)]
+    df = spark.createDataFrame(rows, f"row_id long, {key}")
+    taken = spark.createDataFrame([("analysis", *flight), ("analysis", *blank), ("analysis", *blank)], key)
+    fresh = clean.keep_first_whole(df, taken=taken)
+    assert fresh.columns == df.columns
+    assert sorted(r["row_id"] for r in fresh.collect()) == [2, 5]
+    assert "SortMergeJoin" not in fresh._jdf.queryExecution().executedPlan().toString()
